@@ -10,6 +10,9 @@ from catqueue.operators import graph, holdings, local_fields, routing, summary
 from catqueue.plans import treemap
 from catqueue.plans.inputs import AS_OF, Inputs
 from catqueue.sources import sinks
+from catqueue.plans.sql_common import (
+    BACKLOG_CTE, CANDIDATES_CTE, GROUPS_CTE, MARKED_CTE, TREEMAP_BACKLOG_CTE, with_ctes,
+)
 from catqueue.workspace import run_dir
 
 
@@ -130,3 +133,84 @@ def bound_with_items(spark: SparkSession, base: str) -> DataFrame:
 def bound_with_groups(spark: SparkSession, base: str) -> DataFrame:
     """Bound-with clusters: connected bibs and holdings records."""
     return graph.bound_with_groups(Inputs(spark, base).cat.bib_mfhd)
+
+
+# --- reference SQL (DuckDB) stating what the queries above return ----------
+
+
+_FIRST_904 = """
+f904 AS (SELECT bib_id, nullif(arg_min(value, seq), '') AS v FROM bib_field
+         WHERE tag = '904' AND code = 'e' GROUP BY bib_id)"""
+
+BACKLOG_BY_LANGUAGE_SQL = with_ctes(TREEMAP_BACKLOG_CTE, _FIRST_904) + """
+SELECT tb.language AS lang, count(*) AS total, max(f.v) AS max904, min(f.v) AS min904,
+       strftime(min(tb.create_date), '%Y%m%d') AS mincre, '20240201' AS today,
+       CAST(date_diff('day', CAST(min(tb.create_date) AS DATE), DATE '2024-02-01') AS INTEGER) AS max_age_in_days,
+       CAST(min(tb.create_date) AS DATE) AS maxdate
+FROM tb LEFT JOIN f904 f ON f.bib_id = tb.bib_id
+GROUP BY tb.language
+"""
+
+BACKLOG_AGE_SQL = with_ctes(TREEMAP_BACKLOG_CTE) + """
+SELECT lang, maxdate, strftime(maxdate, '%Y%m%d') AS mincre, age_days,
+       CAST(floor(age_days / 365.0) AS INTEGER) AS age_years
+FROM (SELECT language AS lang, CAST(min(create_date) AS DATE) AS maxdate,
+             CAST(date_diff('day', CAST(min(create_date) AS DATE), DATE '2024-02-01') AS INTEGER) AS age_days
+      FROM tb GROUP BY language)
+"""
+
+LANGUAGE_GROUP_LEAVES_SQL = with_ctes(TREEMAP_BACKLOG_CTE, GROUPS_CTE) + """
+SELECT count(*) AS value, tb.language AS lang, g.grp AS "group",
+       CAST(floor(date_diff('day', CAST(min(tb.create_date) AS DATE), DATE '2024-02-01') / 365.0) AS INTEGER) AS age,
+       strftime(CAST(min(tb.create_date) AS DATE), '%Y-%m-%d') AS maxdate
+FROM tb JOIN groups g ON g.lang = tb.language
+GROUP BY tb.language, g.grp
+"""
+
+TREEMAP_ROLLUP_SQL = with_ctes(TREEMAP_BACKLOG_CTE, GROUPS_CTE) + """,
+leaves AS (
+  SELECT count(*) AS value, tb.language AS lang, g.grp AS grp,
+         CAST(floor(date_diff('day', CAST(min(tb.create_date) AS DATE), DATE '2024-02-01') / 365.0) AS INTEGER) AS age
+  FROM tb JOIN groups g ON g.lang = tb.language GROUP BY tb.language, g.grp
+)
+SELECT 'lang' AS level, grp AS "group", lang, value, age FROM leaves
+UNION ALL
+SELECT 'group', grp, NULL, sum(value)::BIGINT, max(age) FROM leaves GROUP BY grp
+"""
+
+BACKLOG_AGE_BY_PROFILE_SQL = with_ctes(CANDIDATES_CTE) + """
+SELECT p.profile, count(c.item_id) AS rows, count(DISTINCT c.item_id) AS items,
+       min(c.create_date) AS oldest, max(c.create_date) AS newest,
+       CAST(date_diff('day', CAST(min(c.create_date) AS DATE), DATE '2024-02-01') AS INTEGER) AS oldest_days
+FROM hold_profile p LEFT JOIN cand c ON c.profile = p.profile
+GROUP BY p.profile
+"""
+
+BACKLOG_LOCATION_SUMMARY_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT location_id, min(location_name) AS location_name, count(*) AS rows,
+       count(DISTINCT item_id) AS items, count(DISTINCT bib_id) AS bibs, min(create_date) AS oldest
+FROM backlog GROUP BY location_id
+"""
+
+MISSING_902_SQL = with_ctes(BACKLOG_CTE, MARKED_CTE) + """
+SELECT language,
+       sum(CASE WHEN bib_id IN (SELECT bib_id FROM marked) THEN 0 ELSE 1 END)::BIGINT AS rows,
+       sum(CASE WHEN bib_id IN (SELECT bib_id FROM marked) THEN 1 ELSE 0 END)::BIGINT AS marked_rows
+FROM backlog GROUP BY language
+"""
+
+BARCODE_ANOMALIES_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT i.item_id, count(b.item_id) AS barcodes,
+       sum(CASE WHEN b.barcode_status = 2 THEN 1 ELSE 0 END)::BIGINT AS inactive
+FROM (SELECT DISTINCT item_id FROM backlog) i
+LEFT JOIN item_barcode b ON b.item_id = i.item_id
+GROUP BY i.item_id HAVING count(b.item_id) <> 1
+"""
+
+BOUND_WITH_ITEMS_SQL = with_ctes(BACKLOG_CTE) + """,
+links AS (SELECT mfhd_id, count(*) AS bibs, min(bib_id) AS min_bib_id FROM bib_mfhd
+          GROUP BY mfhd_id HAVING count(*) >= 2)
+SELECT b.item_id, b.mfhd_id, l.bibs, count(*) AS rows, l.min_bib_id
+FROM backlog b JOIN links l ON l.mfhd_id = b.mfhd_id
+GROUP BY b.item_id, b.mfhd_id, l.bibs, l.min_bib_id
+"""

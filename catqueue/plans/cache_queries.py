@@ -9,6 +9,7 @@ from catqueue.operators import cache as cache_ops
 from catqueue.operators import classify, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import sinks
+from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
 from catqueue.workspace import run_dir
 
 
@@ -75,3 +76,44 @@ def cache_upsert(spark: SparkSession, base: str) -> DataFrame:
 def stale_cache_report(spark: SparkSession, base: str) -> DataFrame:
     """Cache rows by rule, freshness and future dating at the run date."""
     return cache_ops.cache_report(Inputs(spark, base).cache, AS_OF, MAX_AGE)
+
+
+# --- reference SQL (DuckDB) stating what the queries above return ----------
+
+_MARKED_CAND = """,
+vc AS (SELECT DISTINCT ON (item_id, isbn, rule) * FROM verdict_cache),
+mk AS (
+  SELECT c.*, coalesce(c.clean_isbn, 'none') AS cache_isbn, v.guess AS c_guess, v.date AS c_date,
+         CASE WHEN v.item_id IS NULL THEN 'new'
+              WHEN abs(date_diff('day', v.date, DATE '2024-02-01')) >= 30 THEN 'stale'
+              ELSE 'fresh' END AS state
+  FROM cand c LEFT JOIN vc v
+    ON v.item_id = c.item_id AND v.isbn = coalesce(c.clean_isbn, 'none') AND v.rule = c.rule
+)"""
+
+CACHE_FRESHNESS_SQL = with_ctes(CANDIDATES_CTE, _MARKED_CAND[1:]) + """
+SELECT profile, item_id, bib_id, state, CASE WHEN state = 'fresh' THEN c_guess END AS cached_guess,
+       c_date AS cache_date
+FROM mk
+"""
+
+LOOKUP_WORKLIST_SQL = with_ctes(CANDIDATES_CTE, _MARKED_CAND[1:]) + """
+SELECT DISTINCT id_type, clean_isbn AS id FROM mk
+WHERE state IN ('new', 'stale') AND clean_isbn IS NOT NULL
+"""
+
+CACHE_STATE_MIX_SQL = with_ctes(CANDIDATES_CTE, _MARKED_CAND[1:]) + """
+SELECT profile, state, count(*) AS rows, count(DISTINCT (item_id, cache_isbn)) AS keys,
+       count(clean_isbn) AS with_isbn
+FROM mk GROUP BY profile, state
+"""
+
+STALE_CACHE_REPORT_SQL = """
+SELECT rule, state, future, count(*) AS rows, count(DISTINCT item_id) AS items,
+       sum(CASE WHEN guess = '' THEN 1 ELSE 0 END)::BIGINT AS unknown
+FROM (SELECT *, date_diff('day', DATE '2024-02-01', date) AS d,
+             CASE WHEN abs(date_diff('day', DATE '2024-02-01', date)) < 30 THEN 'fresh' ELSE 'stale' END AS state,
+             date_diff('day', DATE '2024-02-01', date) > 0 AS future
+      FROM verdict_cache)
+GROUP BY rule, state, future
+"""

@@ -42,3 +42,20 @@ def catalog_link_check(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL (DuckDB) stating what the query above returns -----------
+
+CATALOG_LINK_CHECK_SQL = """
+SELECT 'item_without_mfhd' AS "check", count(*) AS rows FROM item WHERE mfhd_id NOT IN (SELECT mfhd_id FROM mfhd_master)
+UNION ALL SELECT 'link_without_bib', count(*) FROM bib_mfhd WHERE bib_id NOT IN (SELECT bib_id FROM bib_text)
+UNION ALL SELECT 'link_without_mfhd', count(*) FROM bib_mfhd WHERE mfhd_id NOT IN (SELECT mfhd_id FROM mfhd_master)
+UNION ALL SELECT 'mfhd_without_link', count(*) FROM mfhd_master WHERE mfhd_id NOT IN (SELECT mfhd_id FROM bib_mfhd)
+UNION ALL SELECT 'status_without_item', count(*) FROM item_status WHERE item_id NOT IN (SELECT item_id FROM item)
+UNION ALL SELECT 'barcode_without_item', count(*) FROM item_barcode WHERE item_id NOT IN (SELECT item_id FROM item)
+UNION ALL SELECT 'item_without_status', count(*) FROM item WHERE item_id NOT IN (SELECT item_id FROM item_status)
+UNION ALL SELECT 'item_without_barcode', count(*) FROM item WHERE item_id NOT IN (SELECT item_id FROM item_barcode)
+UNION ALL SELECT 'order_without_bib', count(*) FROM order_line WHERE bib_id NOT IN (SELECT bib_id FROM bib_text)
+UNION ALL SELECT 'field_without_bib', count(*) FROM bib_field WHERE bib_id NOT IN (SELECT bib_id FROM bib_text)
+UNION ALL SELECT 'bound_with_mfhd', count(*) FROM (SELECT mfhd_id FROM bib_mfhd GROUP BY mfhd_id HAVING count(DISTINCT bib_id) >= 2)
+"""

@@ -11,6 +11,7 @@ from catqueue.functions.text import repair_title, spreadsheet_text as spreadshee
 from catqueue.operators import holdings, local_fields, ordering, routing
 from catqueue.plans import picklists
 from catqueue.plans.inputs import AS_OF, Inputs
+from catqueue.plans.sql_common import BACKLOG_CTE, CANDIDATES_CTE, CLEAN_ISBN, MARKED_CTE, with_ctes
 
 
 def holdings_join(spark: SparkSession, base: str) -> DataFrame:
@@ -160,3 +161,124 @@ def vendor_backlog(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("bib_id").alias("bibs"), F.min("create_date").alias("oldest"),
     )
     return agg.withColumn("oldest_days", days_until(F.col("oldest"), AS_OF))
+
+
+# --- reference SQL (DuckDB) stating what the queries above return ----------
+
+
+HOLDINGS_JOIN_SQL = """
+SELECT s.item_id, s.item_status, i.mfhd_id, bm.bib_id, m.location_id, m.location_name,
+       m.normalized_call_no, i.create_date, b.language, b.isbn, b.bib_format, b.suppress_in_opac
+FROM item_status s
+JOIN item i ON i.item_id = s.item_id
+JOIN mfhd_master m ON m.mfhd_id = i.mfhd_id
+JOIN bib_mfhd bm ON bm.mfhd_id = m.mfhd_id
+JOIN bib_text b ON b.bib_id = bm.bib_id
+"""
+
+IN_PROCESS_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT item_id, bib_id, mfhd_id, location_id, create_date, language FROM backlog
+"""
+
+UNSUPPRESSED_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT item_id, bib_id, suppress_in_opac FROM backlog WHERE suppress_in_opac = 'N'
+"""
+
+LANGUAGE_FILTER_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT p.profile, b.item_id, b.bib_id, b.language
+FROM backlog b, hold_profile p
+WHERE b.language IS NOT NULL
+  AND CASE WHEN p.negate THEN NOT list_contains(p.languages, b.language)
+           ELSE list_contains(p.languages, b.language) END
+"""
+
+LOCATION_FILTER_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT p.profile, b.item_id, b.bib_id, b.location_id, b.location_name
+FROM backlog b JOIN hold_profile p ON list_contains(p.locations, b.location_id)
+"""
+
+ISBN_POLICY_FILTER_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT profile, item_id, bib_id, isbn, clean_isbn FROM (
+  SELECT p.profile, b.item_id, b.bib_id, b.isbn, """ + CLEAN_ISBN.format(c="b.isbn") + """ AS clean_isbn, p.isbn_policy
+  FROM backlog b, hold_profile p
+) WHERE CASE WHEN isbn_policy = 'clean' THEN clean_isbn IS NOT NULL
+             WHEN isbn_policy = 'raw' THEN isbn IS NOT NULL AND isbn <> ''
+             ELSE isbn_policy = 'any' END
+"""
+
+FORMAT_FILTER_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT p.profile, b.item_id, b.bib_id, b.bib_format
+FROM backlog b JOIN hold_profile p ON p.format_prefix IS NOT NULL
+WHERE starts_with(b.bib_format, p.format_prefix)
+"""
+
+ITEM_RANGE_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT item_id, bib_id FROM backlog WHERE item_id BETWEEN 5000000 AND 5200000
+"""
+
+BARCODE_JOIN_SQL = with_ctes(BACKLOG_CTE) + """
+SELECT b.item_id, b.bib_id, ib.item_barcode FROM backlog b JOIN item_barcode ib ON ib.item_id = b.item_id
+"""
+
+PROFILE_ROUTING_SQL = with_ctes(CANDIDATES_CTE) + """
+SELECT profile, item_id, bib_id, item_barcode, line_item_id FROM cand
+"""
+
+VENDOR_JOIN_SQL = with_ctes(CANDIDATES_CTE) + """
+SELECT profile, item_id, bib_id, item_barcode, line_item_id, po_id, vendor_code FROM cand WHERE with_vendor
+"""
+
+CANDIDATE_PROJECTION_SQL = with_ctes(CANDIDATES_CTE) + """,
+place AS (SELECT bib_id, substr(arg_min(value, seq), 16, 3) AS pub_place FROM bib_field
+          WHERE tag = '008' AND code IS NULL GROUP BY bib_id)
+SELECT c.profile, c.language, c.item_id, c.bib_id, c.clean_isbn AS isbn, c.title_brief, c.location_name,
+       c.create_date, c.bib_format,
+       CASE WHEN c.with_vendor THEN pl.pub_place END AS pub_place,
+       CASE WHEN c.with_vendor THEN c.vendor_code END AS vendor_code
+FROM cand c LEFT JOIN place pl ON pl.bib_id = c.bib_id
+"""
+
+CANDIDATE_ORDER_SQL = with_ctes(CANDIDATES_CTE) + """
+SELECT profile,
+       row_number() OVER (PARTITION BY profile ORDER BY language NULLS FIRST, item_id, bib_id,
+                          vendor_code NULLS FIRST) AS row_no,
+       language, item_id, bib_id, vendor_code
+FROM cand
+"""
+
+SUBFIELD_904E_SQL = """
+SELECT b.bib_id, nullif(f.v, '') AS value
+FROM bib_text b LEFT JOIN (
+  SELECT bib_id, arg_min(value, seq) AS v FROM bib_field WHERE tag = '904' AND code = 'e' GROUP BY bib_id
+) f ON f.bib_id = b.bib_id
+"""
+
+PUBLICATION_PLACE_SQL = """
+SELECT b.bib_id, substr(f.v, 16, 3) AS pub_place
+FROM bib_text b LEFT JOIN (
+  SELECT bib_id, arg_min(value, seq) AS v FROM bib_field WHERE tag = '008' AND code IS NULL GROUP BY bib_id
+) f ON f.bib_id = b.bib_id
+"""
+
+ISBN_CLEAN_SQL = "SELECT bib_id, isbn, " + CLEAN_ISBN.format(c="isbn") + " AS clean_isbn FROM bib_text"
+
+SPREADSHEET_TEXT_SQL = """
+SELECT item_id, rule,
+       '="' || CASE WHEN isbn IS NULL OR isbn = '' THEN 'none' ELSE isbn END || '"' AS isbn_text,
+       '="' || coalesce(oclcnum, '') || '"' AS oclc_text
+FROM verdict_cache
+"""
+
+SHARED_ISBN_ITEMS_SQL = with_ctes(CANDIDATES_CTE) + """
+SELECT id_type, clean_isbn AS id, count(DISTINCT item_id) AS items, count(DISTINCT bib_id) AS bibs,
+       count(DISTINCT profile) AS profiles, count(*) AS rows
+FROM cand WHERE clean_isbn IS NOT NULL
+GROUP BY id_type, clean_isbn HAVING count(DISTINCT item_id) >= 2
+"""
+
+VENDOR_BACKLOG_SQL = with_ctes(CANDIDATES_CTE) + """
+SELECT profile, vendor_code, count(*) AS rows, count(DISTINCT item_id) AS items,
+       count(DISTINCT bib_id) AS bibs, min(create_date) AS oldest,
+       CAST(date_diff('day', CAST(min(create_date) AS DATE), DATE '2024-02-01') AS INTEGER) AS oldest_days
+FROM cand WHERE with_vendor GROUP BY profile, vendor_code
+"""

@@ -44,3 +44,24 @@ def trend_refresh(spark: SparkSession, base: str) -> DataFrame:
     store = _store(spark, inp)
     counts = picklist_queries.picklist_counts(spark, base)
     return refresh_trends(store, counts, AS_OF)
+
+
+# --- reference SQL (DuckDB) stating what the queries above return ----------
+
+TREND_SCALE_SQL = """
+SELECT h.profile, h.date, h.count, h.run_seq,
+       CASE WHEN b.d1 = b.d0 THEN 0.0
+            ELSE 38.0 * date_diff('day', b.d0, h.date) / date_diff('day', b.d0, b.d1) END AS x,
+       CASE WHEN b.c1 = b.c0 THEN 6.0
+            ELSE 6.0 - 6.0 * (h.count - b.c0) / (b.c1 - b.c0) END AS y
+FROM count_history h
+JOIN (SELECT profile, min(date) AS d0, max(date) AS d1, min(count) AS c0, max(count) AS c1
+      FROM count_history GROUP BY profile) b ON b.profile = h.profile
+"""
+
+TREND_LATEST_SQL = """
+SELECT profile, date, count, run_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY profile ORDER BY date DESC, run_seq DESC) AS rn
+  FROM count_history
+) WHERE rn = 1
+"""
