@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catqueue.operators import classify, routing
 from catqueue.plans.inputs import Inputs
+from catqueue.plans.sql_common import COLD_VERDICT_CTE, with_ctes
 from catqueue.sources import responses as resp
 from catqueue.workspace import run_dir
 
@@ -198,3 +199,39 @@ def pcc_lc_copy_share(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.when(pcc & lc, 1).otherwise(0)).cast("long").alias("both"),
     )
 
+
+
+# --- reference SQL (DuckDB, with a response_facts view) --------------------
+
+COPY_VERDICT_SQL = with_ctes(COLD_VERDICT_CTE) + """
+SELECT profile, item_id, bib_id, outcome, guess, pcc_v AS pcc, lc_copy_v AS lc_copy FROM verdict
+"""
+
+ENCODING_LEVEL_MIX_SQL = with_ctes(COLD_VERDICT_CTE) + """
+SELECT profile, r_elvi AS elvi, count(*) AS rows, count(DISTINCT item_id) AS items,
+       sum(CASE WHEN guess = 'member' THEN 1 ELSE 0 END)::BIGINT AS members
+FROM verdict WHERE outcome = 'found' GROUP BY profile, r_elvi
+"""
+
+MEMBER_RATE_SQL = with_ctes(COLD_VERDICT_CTE) + """,
+agg AS (
+  SELECT profile, count(*) AS rows,
+         sum(CASE WHEN outcome = 'found' THEN 1 ELSE 0 END)::BIGINT AS found,
+         sum(CASE WHEN outcome = 'not_found' THEN 1 ELSE 0 END)::BIGINT AS not_found,
+         sum(CASE WHEN outcome IN ('no_isbn', 'failed', 'malformed') THEN 1 ELSE 0 END)::BIGINT AS unknown,
+         sum(CASE WHEN guess = 'member' THEN 1 ELSE 0 END)::BIGINT AS members
+  FROM verdict GROUP BY profile
+)
+SELECT p.profile, coalesce(a.rows, 0)::BIGINT, coalesce(a.found, 0)::BIGINT, coalesce(a.not_found, 0)::BIGINT,
+       coalesce(a.unknown, 0)::BIGINT, coalesce(a.members, 0)::BIGINT,
+       CASE WHEN coalesce(a.found, 0) > 0 THEN a.members::DOUBLE / a.found END AS member_rate
+FROM hold_profile p LEFT JOIN agg a ON a.profile = p.profile
+"""
+
+PCC_LC_COPY_SHARE_SQL = with_ctes(COLD_VERDICT_CTE) + """
+SELECT profile, count(*) AS found,
+       sum(CASE WHEN pcc_v = '042 pcc' THEN 1 ELSE 0 END)::BIGINT AS pcc,
+       sum(CASE WHEN lc_copy_v = '050 00' THEN 1 ELSE 0 END)::BIGINT AS lc_copy,
+       sum(CASE WHEN pcc_v = '042 pcc' AND lc_copy_v = '050 00' THEN 1 ELSE 0 END)::BIGINT AS both
+FROM verdict WHERE outcome = 'found' GROUP BY profile
+"""

@@ -10,6 +10,7 @@ from catqueue.operators import classify, routing, trends
 from catqueue.operators import picklist as pick
 from catqueue.plans import picklists
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
+from catqueue.plans.sql_common import COLD_VERDICT_CTE, POLICY_KEEPS, WARM_VERDICT_CTE, with_ctes
 from catqueue.workspace import run_dir
 
 
@@ -95,3 +96,70 @@ def staged_lookup_run(spark: SparkSession, base: str) -> DataFrame:
         spark, stage, inp.profiles, inp.responses, inp.cache, AS_OF, run_dir(spark, "picklists")
     )
     return run.picklist
+
+
+# --- reference SQL (DuckDB, with a response_facts view) --------------------
+
+_COLD_KEEPS = POLICY_KEEPS.format(guess="guess", elvi="elvi_v")
+_WARM_KEEPS = POLICY_KEEPS.format(guess="w_guess", elvi="w_elvi")
+
+PICKLIST_POLICY_SQL = with_ctes(COLD_VERDICT_CTE) + """
+SELECT profile, item_id, bib_id, guess, elvi_v AS elvi FROM verdict WHERE """ + _COLD_KEEPS
+
+COLD_PICKLIST_COUNTS_SQL = with_ctes(COLD_VERDICT_CTE) + """,
+agg AS (
+  SELECT profile, count(*) AS candidates,
+         sum(CASE WHEN """ + _COLD_KEEPS + """ THEN 1 ELSE 0 END)::BIGINT AS picklist,
+         sum(CASE WHEN (""" + _COLD_KEEPS + """) AND guess = 'member' THEN 1 ELSE 0 END)::BIGINT AS members
+  FROM verdict GROUP BY profile
+)
+SELECT p.profile, coalesce(candidates, 0)::BIGINT, coalesce(picklist, 0)::BIGINT, coalesce(members, 0)::BIGINT
+FROM hold_profile p LEFT JOIN agg a ON a.profile = p.profile
+"""
+
+WARM_PICKLIST_COUNTS_SQL = with_ctes(WARM_VERDICT_CTE) + """,
+kept AS (SELECT profile FROM final WHERE """ + _WARM_KEEPS + """)
+SELECT p.profile, count(k.profile) AS count
+FROM hold_profile p LEFT JOIN kept k ON k.profile = p.profile GROUP BY p.profile
+"""
+
+# The report rows without the title (decoded from cut bytes, which SQL here
+# does not repair).
+PICKLIST_RUN_UNTITLED_SQL = with_ctes(WARM_VERDICT_CTE) + """,
+place AS (SELECT bib_id, substr(arg_min(value, seq), 16, 3) AS pub_place FROM bib_field
+          WHERE tag = '008' AND code IS NULL GROUP BY bib_id)
+SELECT f.profile, w_lang AS lang, w_cat_lang AS cat_lang, f.item_id, f.bib_id, cache_isbn AS isbn,
+       w_oclcnum AS oclcnum, w_elvi AS elvi, w_callno AS callno, location_name AS loc,
+       create_date AS item_created, w_lc_copy AS lc_copy, w_pcc AS pcc,
+       CASE WHEN with_vendor THEN pl.pub_place END AS place,
+       CASE WHEN with_vendor THEN vendor_code END AS vendor
+FROM final f LEFT JOIN place pl ON pl.bib_id = f.bib_id
+WHERE """ + _WARM_KEEPS + "\n"
+
+VERDICT_UNION_SQL = with_ctes(WARM_VERDICT_CTE) + """
+SELECT profile, item_id, bib_id, source, w_guess AS guess FROM final
+"""
+
+CACHE_UPSERT_SQL = with_ctes(WARM_VERDICT_CTE) + """,
+todays AS (
+  SELECT item_id, cache_isbn AS isbn, rule,
+         min(struct_pack(
+           lang := CASE WHEN outcome = 'found' THEN coalesce(r_lang, '') ELSE '' END,
+           guess := coalesce(guess, ''),
+           elvi := CASE WHEN outcome = 'found' THEN coalesce(r_elvi, '') ELSE '' END,
+           lit := CASE WHEN outcome = 'found' THEN coalesce(r_lit, '') ELSE '' END,
+           oclcnum := CASE WHEN outcome = 'found' THEN coalesce(r_oclcnum, '') ELSE '' END,
+           callno := CASE WHEN outcome = 'found' THEN coalesce(r_callno, '') ELSE '' END,
+           pcc := pcc_v, lc_copy := lc_copy_v,
+           cat_lang := CASE WHEN outcome = 'found' THEN coalesce(r_cat_lang, '') ELSE '' END)) AS v
+  FROM final
+  WHERE state IN ('new', 'stale') AND outcome IN ('found', 'not_found', 'no_isbn')
+  GROUP BY item_id, cache_isbn, rule
+)
+SELECT item_id, lang, guess, isbn, elvi, lit, oclcnum, date, callno, pcc, lc_copy, rule, cat_lang
+FROM vc WHERE (item_id, isbn, rule) NOT IN (SELECT (item_id, isbn, rule) FROM todays)
+UNION ALL
+SELECT item_id, v.lang, v.guess, isbn, v.elvi, v.lit, v.oclcnum, DATE '2024-02-01', v.callno, v.pcc,
+       v.lc_copy, rule, v.cat_lang
+FROM todays
+"""
