@@ -184,18 +184,19 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 _SNAPSHOT_DIR = re.compile(r"^v=(\d+)$")
 
 
-class CacheStore:
-    """Verdict-cache snapshots under one root: ``v=000001``, ``v=000002``, …
+class SnapshotStore:
+    """Versioned snapshots of one table under a root: ``v=000001``, …
 
-    Each write goes to a new folder, so a run never overwrites the snapshot
-    it is reading; the newest complete snapshot is the current cache.
-    The folder listing uses the Hadoop file system of the session, so the
-    root may be on any shared storage Spark can write.
+    Each write goes to its own folder, so a job never overwrites the snapshot
+    it is reading, and the newest complete snapshot (one with a _SUCCESS
+    marker) is the current table. Folder listing uses the session's Hadoop
+    file system, so the root may be on any shared storage Spark writes to.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -214,25 +215,40 @@ class CacheStore:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def newest_below(self, version: int) -> int | None:
+        below = [v for v in self.versions() if v < version]
+        return below[-1] if below else None
+
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
-    def write(self, cache: DataFrame, version: int | None = None) -> str:
-        """Write a snapshot; ``version`` defaults to one past the newest."""
+    def write(self, df: DataFrame, version: int | None = None) -> str:
+        """Write a snapshot; ``version`` defaults to one past the newest.
+        Rewriting a given version replaces it (a replayed step)."""
         if version is None:
             vs = self.versions()
             version = (vs[-1] + 1) if vs else 1
         target = self.path(version)
-        cache.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").parquet(target)
         return target
 
     def read(self, version: int | None = None) -> DataFrame:
-        vs = self.versions()
         if version is None:
+            vs = self.versions()
             if not vs:
-                raise FileNotFoundError(f"no cache snapshot under {self.root}")
+                raise FileNotFoundError(f"no snapshot under {self.root}")
             version = vs[-1]
-        return self.spark.read.schema(schemas.VERDICT_CACHE).parquet(self.path(version))
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(self.path(version))
+
+
+class CacheStore(SnapshotStore):
+    """Verdict-cache snapshots."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, schemas.VERDICT_CACHE)
 
 
 def local_path(path: str) -> str:
