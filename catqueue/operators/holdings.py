@@ -35,12 +35,16 @@ def no_call_number(c: Column) -> Column:
 
 
 def holdings_join(cat: Catalog, status: int | None = None, uncataloged: bool = False,
-                  mfhd: DataFrame | None = None, bibs: DataFrame | None = None) -> DataFrame:
+                  mfhd: DataFrame | None = None, bibs: DataFrame | None = None,
+                  barcodes: bool = False) -> DataFrame:
     """item_status → item → mfhd_master → bib_mfhd → bib_text, inner joins.
 
     ``status`` and ``uncataloged`` filter the item-status and holdings sides
     before the joins (the backlog); ``mfhd``/``bibs`` replace those inputs
-    with pre-filtered versions. All columns are copied unchanged.
+    with pre-filtered versions. ``barcodes`` also requires a barcode, one
+    row per barcode; it is joined on the item side, where the three
+    ``item_id`` joins share one partitioning. All columns are copied
+    unchanged.
     """
     st = cat.item_status.select("item_id", "item_status")
     if status is not None:
@@ -51,7 +55,11 @@ def holdings_join(cat: Catalog, status: int | None = None, uncataloged: bool = F
     bt = bibs if bibs is not None else cat.bib_text
     holdings_bibs = mf.join(cat.bib_mfhd, "mfhd_id").join(bt, "bib_id")
     items = st.join(cat.item.select("item_id", "mfhd_id", "create_date"), "item_id")
-    return items.join(holdings_bibs, "mfhd_id").select(*HOLDINGS_COLUMNS)
+    cols = list(HOLDINGS_COLUMNS)
+    if barcodes:
+        items = items.join(cat.item_barcode.select("item_id", "item_barcode"), "item_id")
+        cols.append("item_barcode")
+    return items.join(holdings_bibs, "mfhd_id").select(*cols)
 
 
 def backlog_rows(cat: Catalog, **kw) -> DataFrame:
@@ -87,5 +95,4 @@ def candidate_base(cat: Catalog, locations: DataFrame | None = None) -> DataFram
     if locations is not None:
         mf = mf.join(locations, "location_id", "left_semi")
     bibs = local_fields.drop_marked(unsuppressed(cat.bib_text), cat.bib_field)
-    rows = backlog_rows(cat, mfhd=mf, bibs=bibs)
-    return barcode_join(rows, cat.item_barcode)
+    return backlog_rows(cat, mfhd=mf, bibs=bibs, barcodes=True)

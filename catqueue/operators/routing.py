@@ -54,51 +54,85 @@ def profile_locations(profiles: DataFrame) -> DataFrame:
     )
 
 
-def route(rows: DataFrame, profiles: DataFrame, tests: tuple[str, ...] = ("language", "location", "isbn", "format")) -> DataFrame:
+MAX_PROFILES = 10_000
+
+
+def _profile_literals(profiles: DataFrame) -> Column:
+    """The profile table as one literal array of structs (a bounded config table)."""
+    rows = profiles.limit(MAX_PROFILES + 1).collect()
+    if len(rows) > MAX_PROFILES:
+        raise ValueError(f"more than {MAX_PROFILES} profiles")
+    items = []
+    for r in rows:
+        items.append(F.struct(
+            F.lit(r["profile"]).alias("profile"),
+            F.array(*[F.lit(x) for x in (r["languages"] or [])]).cast("array<string>").alias("languages"),
+            F.lit(r["negate"]).alias("negate"),
+            F.lit(r["isbn_policy"]).alias("isbn_policy"),
+            F.lit(r["format_prefix"]).cast("string").alias("format_prefix"),
+            F.lit(r["rule"]).alias("rule"),
+            F.lit(r["policy"]).alias("policy"),
+            F.lit(r["with_vendor"]).alias("with_vendor"),
+            F.lit(r["id_type"]).alias("id_type"),
+        ))
+    return F.array(*items)
+
+
+def _conditions(tests, language, isbn, clean, bib_format, p) -> Column:
+    cond = F.lit(True)
+    if "language" in tests:
+        cond = cond & language_test(language, p["languages"], p["negate"])
+    if "isbn" in tests:
+        cond = cond & isbn_test(p["isbn_policy"], isbn, clean)
+    if "format" in tests:
+        cond = cond & format_test(p["format_prefix"], bib_format)
+    return cond
+
+
+def route(rows: DataFrame, profiles: DataFrame,
+          tests: tuple[str, ...] = ("language", "location", "isbn", "format")) -> DataFrame:
     """Tag rows with every profile whose ``tests`` they pass.
 
     ``rows`` needs location_id, language, isbn and bib_format. Adds
-    ``clean_isbn`` and the profile's settings. Tests not named are skipped;
-    without the location test the profile table is crossed with the rows
-    only through a broadcast of at most the profile count.
+    ``clean_isbn`` and the profile's settings. With the location test the
+    profiles are exploded per location, broadcast after a size check, and
+    equi-joined on ``location_id``, the other tests being the residual
+    condition. Without it, each row carries the (size-checked) profile list
+    as a literal and emits the profiles it passes: a per-row generator, not
+    a join.
     """
     rows = rows.withColumn("clean_isbn", clean_isbn(F.col("isbn")))
     if "location" in tests:
         side = broadcast_if_small(profile_locations(profiles))
         joined = rows.join(side, "location_id")
-    else:
-        side = broadcast_if_small(profiles.drop("locations"))
-        joined = rows.join(side, how="inner")
-    conds = []
-    if "language" in tests:
-        conds.append(language_test(F.col("language"), F.col("languages"), F.col("negate")))
-    if "isbn" in tests:
-        conds.append(isbn_test(F.col("isbn_policy"), F.col("isbn"), F.col("clean_isbn")))
-    if "format" in tests:
-        conds.append(format_test(F.col("format_prefix"), F.col("bib_format")))
-    for c in conds:
-        joined = joined.where(c)
-    return joined.drop("languages", "negate", "isbn_policy", "format_prefix")
+        cond = _conditions(tests, F.col("language"), F.col("isbn"), F.col("clean_isbn"),
+                           F.col("bib_format"), {c: F.col(c) for c in side.columns})
+        return joined.where(cond).drop("languages", "negate", "isbn_policy", "format_prefix")
+    passed = F.filter(
+        _profile_literals(profiles),
+        lambda p: _conditions(tests, F.col("language"), F.col("isbn"), F.col("clean_isbn"),
+                              F.col("bib_format"), p),
+    )
+    out = rows.select("*", F.explode(passed).alias("_p"))
+    return out.select(*rows.columns, *[F.col(f"_p.{c}").alias(c) for c in PROFILE_ATTRS])
 
 
 def with_vendor_lines(routed: DataFrame, order_line: DataFrame, bib_field: DataFrame) -> DataFrame:
     """Attach order lines (one row per line) and the publication place to rows
     of profiles that ask for them; bibs without order lines drop from those
-    profiles. Other profiles get NULL line columns."""
-    lines = order_line.select("bib_id", "line_item_id", "po_id", "vendor_code")
-    vendor = (
-        routed.where(F.col("with_vendor"))
-        .join(lines, "bib_id")
-        .join(local_fields.publication_place(bib_field), "bib_id", "left")
-    )
-    plain = routed.where(~F.col("with_vendor")).select(
-        "*",
-        F.lit(None).cast("long").alias("line_item_id"),
-        F.lit(None).cast("long").alias("po_id"),
-        F.lit(None).cast("string").alias("vendor_code"),
-        F.lit(None).cast("string").alias("pub_place"),
+    profiles. Other profiles get NULL line columns.
+
+    One left join whose condition includes the profile's ``with_vendor``
+    flag, so the candidate plan is computed once for all profiles.
+    ``line_item_id`` is never NULL in the extract, so a vendor row left
+    without a line is exactly a bib without order lines.
+    """
+    lines = order_line.select(
+        F.col("bib_id").alias("_ol_bib"), "line_item_id", "po_id", "vendor_code"
     )
-    return plain.unionByName(vendor)
+    joined = routed.join(lines, (F.col("bib_id") == F.col("_ol_bib")) & F.col("with_vendor"), "left")
+    kept = joined.where(~F.col("with_vendor") | F.col("line_item_id").isNotNull()).drop("_ol_bib")
+    return kept.join(local_fields.publication_place(bib_field), "bib_id", "left")
 
 
 def candidates(cat: Catalog, profiles: DataFrame) -> DataFrame:

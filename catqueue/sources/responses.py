@@ -30,8 +30,23 @@ RECORD_FACTS = [
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed responses (a Parquet table or folder) with the declared schema."""
-    return spark.read.schema(schemas.LOOKUP_RESPONSE).parquet(path)
+    """Scan landed responses (a Parquet table or folder) with the declared schema.
+
+    Parsing bodies is the costliest step per row, so a scan that yields
+    fewer splits than the cluster has cores (one large file with a single
+    row group, say) is spread round-robin before parsing. A scan of many
+    files already has enough splits and is left alone.
+    """
+    df = spark.read.schema(schemas.LOOKUP_RESPONSE).parquet(path)
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores if it has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
