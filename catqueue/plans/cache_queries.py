@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqueue.operators import cache as cache_ops
-from catqueue.operators import classify, routing
+from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import sinks
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
@@ -117,3 +117,23 @@ FROM (SELECT *, date_diff('day', DATE '2024-02-01', date) AS d,
       FROM verdict_cache)
 GROUP BY rule, state, future
 """
+
+
+def member_copy_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates needing a lookup, ranked per profile by estimated member chance."""
+    inp = Inputs(spark, base)
+    cands = likelihood.candidate_features(routing.candidates(inp.cat, inp.profiles), AS_OF)
+    marked = cache_ops.mark_freshness(cands, inp.cache, AS_OF, MAX_AGE)
+    prior, tables = likelihood.fit(likelihood.labelled_examples(marked))
+    need = marked.where(F.col("state").isin("new", "stale") & F.col("clean_isbn").isNotNull())
+    need = need.select(
+        "profile", "item_id", "bib_id", "id_type", F.col("clean_isbn").alias("id"), "state",
+        *[f"f_{f}" for f in likelihood.FEATURES],
+    ).dropDuplicates(["profile", "item_id", "bib_id", "id"])
+    scored = likelihood.score(need, prior, tables)
+    ranked = ordering.number_rows(
+        scored, ["profile"],
+        [F.col("p_member").desc(), F.col("item_id").asc(), F.col("bib_id").asc(), F.col("id").asc()],
+        name="rank",
+    )
+    return ranked.select("profile", "rank", "item_id", "bib_id", "id_type", "id", "state", "p_member")
