@@ -87,7 +87,11 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     ``marc`` (the first record: leader, controlfields, datafields; arrays are
     empty, never NULL) to a table of response bodies."""
     x = F.from_xml(F.col(body), XML_SCHEMA, XML_OPTIONS)
-    parsed = df.withColumn("_x", x)
+    # The parse is produced by a one-element generator: a later filter on
+    # anything derived from it (an outcome test, say) then stays above it.
+    # Pushed through a plain projection, such a filter would inline the
+    # parse into every reference and parse each body many times.
+    parsed = df.select("*", F.explode(F.array(x)).alias("_x"))
     top_has = F.coalesce(F.size(F.col("_x.leader")), F.lit(-1)) > 0
     first = F.get(F.col("_x.record"), 0)
     leader = F.when(top_has, F.get(F.col("_x.leader"), 0)).otherwise(F.get(first["leader"], 0))
@@ -107,6 +111,20 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+# Data fields the classifier reads: 040, 042, 050, 090 and the 6xx subjects.
+FACT_TAGS = ("040", "042", "050", "090")
+
+
+def fact_fields(m: Column) -> Column:
+    """The record with only the data fields its facts read (same shape)."""
+    keep = F.filter(
+        m["datafields"],
+        lambda d: F.coalesce(d["tag"].isin(*FACT_TAGS) | d["tag"].startswith("6"), F.lit(False)),
+    )
+    return F.struct(m["leader"].alias("leader"), m["controlfields"].alias("controlfields"),
+                    keep.alias("datafields"))
+
+
 # --- facts of one record (``m`` is the ``marc`` struct) -------------------
 
 def controlfield(m: Column, tag: str) -> Column:

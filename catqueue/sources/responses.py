@@ -65,7 +65,10 @@ def response_facts(responses: DataFrame) -> DataFrame:
     malformed reason, body length and, for found records, the record facts
     the classifier needs (NULL otherwise)."""
     p = parsed_responses(responses)
-    m = F.col("marc")
+    # Narrow each record once to the fields its facts read; the generator
+    # keeps the narrowed record from being re-derived for every fact.
+    p = p.select("*", F.explode(F.array(marc.fact_fields(F.col("marc")))).alias("_m"))
+    m = F.col("_m")
     found = F.col("outcome") == "found"
     facts = {
         **marc.fixed_fields(m),
