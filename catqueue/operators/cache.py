@@ -71,25 +71,27 @@ def warm_verdicts(marked: DataFrame, latest: DataFrame) -> DataFrame:
     Fresh candidates take the cached verdict and record columns ('' read as
     unknown) with ``source`` 'cache'; new and stale ones are classified from
     their newest response with ``source`` 'lookup'. Only new and stale
-    candidates are joined to the responses. The verdict's record columns
-    are ``v_lang``, ``v_cat_lang``, ``v_elvi``, ``v_oclcnum``, ``v_callno``,
-    ``v_lit``, ``v_pcc`` and ``v_lc_copy``.
+    candidates are matched to responses, in a single join. The verdict's
+    record columns are ``v_lang``, ``v_cat_lang``, ``v_elvi``,
+    ``v_oclcnum``, ``v_callno``, ``v_lit``, ``v_pcc`` and ``v_lc_copy``.
     """
-    fresh = marked.where(F.col("state") == "fresh").select(
-        "*",
-        F.lit("cache").alias("source"),
-        empty_to_null(F.col("c_guess")).alias("guess"),
-        *[empty_to_null(F.col(f"c_{c}")).alias(f"v_{c}") for c in [*RECORD_COLUMNS, "lit"]],
-    )
-    looked = lookup_verdicts(marked.where(F.col("state") != "fresh"), latest)
-    return looked.unionByName(fresh, allowMissingColumns=True)
-
-
-def lookup_verdicts(cands: DataFrame, latest: DataFrame) -> DataFrame:
+    fresh = F.col("state") == "fresh"
+    looked = lookup_verdicts(marked, latest, lookup=~fresh)
+    cached = {c: empty_to_null(F.col(f"c_{c}")) for c in [*RECORD_COLUMNS, "lit"]}
+    out = looked.withColumn("source", F.when(fresh, F.lit("cache")).otherwise(F.lit("lookup")))
+    out = out.withColumn("outcome", F.when(~fresh, F.col("outcome")))
+    out = out.withColumn("guess", F.when(fresh, empty_to_null(F.col("c_guess"))).otherwise(F.col("guess")))
+    for c, expr in cached.items():
+        out = out.withColumn(f"v_{c}", F.when(fresh, expr).otherwise(F.col(f"v_{c}")))
+    return out
+
+
+def lookup_verdicts(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) -> DataFrame:
     """Candidates classified from their newest response, with ``source``
     'lookup' and the verdict's record columns ``v_*`` (NULL without a found
-    record; pcc and lc_copy are 'no' then)."""
-    looked = classify.verdict(classify.enrich(cands, latest))
+    record; pcc and lc_copy are 'no' then). ``lookup`` limits which rows
+    are matched to responses (see :func:`classify.enrich`)."""
+    looked = classify.verdict(classify.enrich(cands, latest, lookup))
     found = F.col("outcome") == "found"
     return looked.select(
         "*",

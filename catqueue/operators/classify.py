@@ -16,7 +16,7 @@ member' or 'not found in oclc', and NULL when nothing is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catqueue.sources import responses as resp
@@ -34,26 +34,31 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return resp.latest_by_id(resp.with_members(resp.response_facts(responses)))
 
 
-def enrich(cands: DataFrame, latest: DataFrame) -> DataFrame:
+def enrich(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) -> DataFrame:
     """Left-join each candidate to the newest response of its identifier.
 
-    Candidates without a cleaned ISBN bypass the join: they would all share
-    the NULL key and land in one task.
+    Only rows where ``lookup`` holds (default: every row with a cleaned
+    ISBN) are matched; the others get NULL response columns. Those rows
+    join on a per-item key that matches nothing instead of a NULL key, so
+    they spread over tasks by item rather than collecting in the one task
+    that NULL keys hash to. One join, so the candidate plan runs once.
     """
+    wanted = F.col("clean_isbn").isNotNull()
+    if lookup is not None:
+        wanted = wanted & lookup
     right = latest.select(
         F.col("id_type").alias("_id_type"), F.col("id").alias("_id"),
         *[F.col(c).alias(f"r_{c}") for c in _LATEST_COLS],
     )
-    keyed = cands.where(F.col("clean_isbn").isNotNull())
+    # U+0000 never occurs in an identifier, so these keys match no response.
+    key = F.when(wanted, F.col("clean_isbn")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("item_id").cast("string"))
+    )
+    keyed = cands.withColumn("_key", key)
     joined = keyed.join(
-        right,
-        (keyed["id_type"] == right["_id_type"]) & (keyed["clean_isbn"] == right["_id"]),
-        "left",
-    ).drop("_id_type", "_id")
-    missing = cands.where(F.col("clean_isbn").isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[f"r_{c}"].dataType).alias(f"r_{c}") for c in _LATEST_COLS]
+        right, (keyed["id_type"] == right["_id_type"]) & (keyed["_key"] == right["_id"]), "left"
     )
-    return joined.unionByName(missing)
+    return joined.drop("_id_type", "_id", "_key")
 
 
 def verdict(enriched: DataFrame) -> DataFrame:
