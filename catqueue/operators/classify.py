@@ -31,7 +31,7 @@ _LATEST_COLS = ["status", "fetched_at", "outcome", *resp.RECORD_FACTS,
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Newest fetch per identifier with outcome, record facts and verdicts."""
-    return resp.latest_by_id(resp.with_members(resp.response_facts(responses)))
+    return resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False)))
 
 
 def enrich(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) -> DataFrame:

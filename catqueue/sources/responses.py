@@ -60,10 +60,14 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_facts(responses: DataFrame) -> DataFrame:
+def response_facts(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """One compact row per distinct fetch: key, status, landed_at, outcome,
     malformed reason, body length and, for found records, the record facts
-    the classifier needs (NULL otherwise)."""
+    the classifier needs (NULL otherwise).
+
+    ``distinct=False`` keeps redelivered copies (one row per delivery) for
+    callers that reduce by identifier anyway, saving a shuffle.
+    """
     p = parsed_responses(responses)
     # Narrow each record once to the fields its facts read; the generator
     # keeps the narrowed record from being re-derived for every fact.
@@ -80,10 +84,11 @@ def response_facts(responses: DataFrame) -> DataFrame:
         **marc.subject_flags(m),
     }
     cols = [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
-    return p.select(
+    facts = p.select(
         *RESPONSE_KEY, "status", "landed_at", "outcome", "reason",
         F.length("body").alias("body_chars"), *cols,
-    ).dropDuplicates(RESPONSE_KEY)
+    )
+    return facts.dropDuplicates(RESPONSE_KEY) if distinct else facts
 
 
 def with_members(facts: DataFrame) -> DataFrame:
@@ -101,7 +106,8 @@ def latest_by_id(facts: DataFrame) -> DataFrame:
     """The newest fetch of each (id_type, id), by fetched_at; landed_at is ignored.
 
     A partial (map-side) ``max_by`` aggregate: each task reduces its share of
-    a hot identifier before the shuffle.
+    a hot identifier before the shuffle. Redelivered copies of a fetch are
+    identical, so they need not be removed first.
     """
     value_cols = [c for c in facts.columns if c not in LOOKUP_KEY]
     latest = F.max_by(F.struct(*value_cols), F.col("fetched_at")).alias("r")
