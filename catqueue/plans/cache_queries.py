@@ -137,3 +137,23 @@ def member_copy_likelihood(spark: SparkSession, base: str) -> DataFrame:
         name="rank",
     )
     return ranked.select("profile", "rank", "item_id", "bib_id", "id_type", "id", "state", "p_member")
+
+
+def cache_churn(spark: SparkSession, base: str) -> DataFrame:
+    """How today's run changes the cache, per rule: keys added, keys whose
+    verdict was overturned, re-verdicted unchanged, and kept as they were."""
+    inp, m = _marked(spark, base)
+    looked = classify.verdict(
+        classify.enrich(m.where(F.col("state") != "fresh"), classify.latest_responses(inp.responses))
+    )
+    todays = cache_ops.upsert_rows(looked, AS_OF)
+    old = cache_ops.distinct_cache(inp.cache).select(*cache_ops.CACHE_KEY, F.col("guess").alias("old_guess"))
+    new = todays.select(*cache_ops.CACHE_KEY, F.col("guess").alias("new_guess"))
+    j = old.join(new, cache_ops.CACHE_KEY, "full")
+    change = (
+        F.when(F.col("old_guess").isNull(), F.lit("added"))
+        .when(F.col("new_guess").isNull(), F.lit("kept"))
+        .when(F.col("old_guess") != F.col("new_guess"), F.lit("overturned"))
+        .otherwise(F.lit("confirmed"))
+    )
+    return j.groupBy("rule", change.alias("change")).agg(F.count(F.lit(1)).alias("keys"))

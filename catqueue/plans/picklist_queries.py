@@ -163,3 +163,12 @@ SELECT item_id, v.lang, v.guess, isbn, v.elvi, v.lit, v.oclcnum, DATE '2024-02-0
        v.lc_copy, rule, v.cat_lang
 FROM todays
 """
+
+CACHE_CHURN_SQL = CACHE_UPSERT_SQL.split("SELECT item_id, lang, guess, isbn")[0] + """
+SELECT coalesce(o.rule, t.rule) AS rule,
+       CASE WHEN o.item_id IS NULL THEN 'added' WHEN t.item_id IS NULL THEN 'kept'
+            WHEN o.guess <> t.v.guess THEN 'overturned' ELSE 'confirmed' END AS change,
+       count(*) AS keys
+FROM vc o FULL JOIN todays t ON o.item_id = t.item_id AND o.isbn = t.isbn AND o.rule = t.rule
+GROUP BY 1, 2
+"""

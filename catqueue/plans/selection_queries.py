@@ -282,3 +282,27 @@ SELECT profile, vendor_code, count(*) AS rows, count(DISTINCT item_id) AS items,
        CAST(date_diff('day', CAST(min(create_date) AS DATE), DATE '2024-02-01') AS INTEGER) AS oldest_days
 FROM cand WHERE with_vendor GROUP BY profile, vendor_code
 """
+
+
+def profile_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Candidate (item, bib) pairs routed to several profiles, per set of
+    profiles: how many pairs share that set and how many distinct rules the
+    set spans (more than one rule means separate cached verdicts)."""
+    inp = Inputs(spark, base)
+    c = routing.candidates(inp.cat, inp.profiles).select("item_id", "bib_id", "profile", "rule").distinct()
+    # a pair's profile set is bounded by the profile count
+    sets = c.groupBy("item_id", "bib_id").agg(
+        F.array_sort(F.collect_set("profile")).alias("profiles"),
+        F.countDistinct("rule").alias("rules"),
+    ).where(F.size("profiles") >= 2)
+    return sets.groupBy(F.array_join("profiles", ",").alias("profiles"), "rules").agg(
+        F.count(F.lit(1)).alias("pairs")
+    )
+
+PROFILE_OVERLAP_SQL = with_ctes(CANDIDATES_CTE) + """,
+pairs AS (
+  SELECT item_id, bib_id, list_sort(list(DISTINCT profile)) AS ps, count(DISTINCT rule) AS rules
+  FROM cand GROUP BY item_id, bib_id HAVING count(DISTINCT profile) >= 2
+)
+SELECT array_to_string(ps, ',') AS profiles, rules, count(*) AS pairs FROM pairs GROUP BY ps, rules
+"""

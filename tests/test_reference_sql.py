@@ -49,6 +49,7 @@ CASES = [
     (sq.spreadsheet_text, sq.SPREADSHEET_TEXT_SQL),
     (sq.shared_isbn_items, sq.SHARED_ISBN_ITEMS_SQL),
     (sq.vendor_backlog, sq.VENDOR_BACKLOG_SQL),
+    (sq.profile_overlap, sq.PROFILE_OVERLAP_SQL),
     (cq.cache_freshness, cq.CACHE_FRESHNESS_SQL),
     (cq.lookup_worklist, cq.LOOKUP_WORKLIST_SQL),
     (cq.cache_state_mix, cq.CACHE_STATE_MIX_SQL),

@@ -46,6 +46,7 @@ CASES = [
     (pq.picklist_counts, pq.WARM_PICKLIST_COUNTS_SQL),
     (cq.verdict_union, pq.VERDICT_UNION_SQL),
     (cq.cache_upsert, pq.CACHE_UPSERT_SQL),
+    (cq.cache_churn, pq.CACHE_CHURN_SQL),
 ]
 
 
