@@ -77,13 +77,14 @@ def warm_verdicts(marked: DataFrame, latest: DataFrame) -> DataFrame:
     """
     fresh = F.col("state") == "fresh"
     looked = lookup_verdicts(marked, latest, lookup=~fresh)
-    cached = {c: empty_to_null(F.col(f"c_{c}")) for c in [*RECORD_COLUMNS, "lit"]}
-    out = looked.withColumn("source", F.when(fresh, F.lit("cache")).otherwise(F.lit("lookup")))
-    out = out.withColumn("outcome", F.when(~fresh, F.col("outcome")))
-    out = out.withColumn("guess", F.when(fresh, empty_to_null(F.col("c_guess"))).otherwise(F.col("guess")))
-    for c, expr in cached.items():
-        out = out.withColumn(f"v_{c}", F.when(fresh, expr).otherwise(F.col(f"v_{c}")))
-    return out
+    replaced = {
+        "source": F.when(fresh, F.lit("cache")).otherwise(F.lit("lookup")),
+        "outcome": F.when(~fresh, F.col("outcome")),
+        "guess": F.when(fresh, empty_to_null(F.col("c_guess"))).otherwise(F.col("guess")),
+        **{f"v_{c}": F.when(fresh, empty_to_null(F.col(f"c_{c}"))).otherwise(F.col(f"v_{c}"))
+           for c in [*RECORD_COLUMNS, "lit"]},
+    }
+    return looked.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in looked.columns])
 
 
 def lookup_verdicts(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) -> DataFrame:

@@ -73,17 +73,19 @@ def verdict(enriched: DataFrame) -> DataFrame:
         .when(F.col("rule") == "dvd", F.col("r_member_dvd"))
         .when(F.col("rule") == "recap", F.col("r_member_recap"))
     )
-    found = F.col("outcome") == "found"
+    found = outcome == "found"
     guess = (
         F.when(found & F.coalesce(member, F.lit(False)), F.lit(MEMBER))
         .when(found, F.lit(NOT_MEMBER))
-        .when(F.col("outcome") == "not_found", F.lit(NOT_FOUND))
+        .when(outcome == "not_found", F.lit(NOT_FOUND))
     )
-    return (
-        enriched.withColumn("outcome", outcome)
-        .withColumn("guess", guess)
-        .withColumn("pcc", F.when(found, F.col("r_pcc")).otherwise(F.lit("no")))
-        .withColumn("lc_copy", F.when(found, F.col("r_lc_copy")).otherwise(F.lit("no")))
+    keep = [c for c in enriched.columns if c not in ("outcome", "guess", "pcc", "lc_copy")]
+    return enriched.select(
+        *keep,
+        outcome.alias("outcome"),
+        guess.alias("guess"),
+        F.when(found, F.col("r_pcc")).otherwise(F.lit("no")).alias("pcc"),
+        F.when(found, F.col("r_lc_copy")).otherwise(F.lit("no")).alias("lc_copy"),
     )
 
 

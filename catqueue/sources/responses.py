@@ -55,9 +55,8 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     m = F.col("marc")
     diag = F.col("well_formed") & (F.col("root") == "diagnostics")
     reason = F.when((F.col("status") == 200) & ~diag, marc.malformed_reason(F.col("well_formed"), m))
-    return p.withColumn("reason", reason).withColumn(
-        "outcome", marc.outcome(F.col("status"), F.col("root"), F.col("well_formed"), F.col("reason"))
-    )
+    outcome = marc.outcome(F.col("status"), F.col("root"), F.col("well_formed"), reason)
+    return p.select("*", reason.alias("reason"), outcome.alias("outcome"))
 
 
 def response_facts(responses: DataFrame, distinct: bool = True) -> DataFrame:
