@@ -4,9 +4,9 @@
 single task, and one profile may hold a third of all rows. Here the rows
 are globally range-sorted (balanced across tasks by sampling), materialized
 with a reliable checkpoint so every use sees the same order, and numbered
-by adding each partition's offset (a table of one row per partition) and
-subtracting each group's first index (one row per group). Both side tables
-are bounded by the partition and group counts, not by the data.
+from a table of one row per (partition, group): the group's rows in
+earlier partitions and its first position in this one. That table is
+bounded by the partition and group counts, not by the data.
 """
 
 from __future__ import annotations
@@ -28,21 +28,22 @@ def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    shift = F.shiftleft(F.col("_pid").cast("long"), 33)
-    ranked = ranked.withColumn("_pos", F.col("_mid") - shift)
-    per_part = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    indexed = ranked.join(broadcast_if_small(offsets), "_pid").withColumn(
-        "_idx", F.col("_off") + F.col("_pos")
-    )
-    firsts = indexed.groupBy(*group).agg(F.min("_idx").alias("_first"))
-    out = indexed.join(broadcast_if_small(firsts), [indexed[g].eqNullSafe(firsts[g]) for g in group])
-    for g in group:
-        out = out.drop(firsts[g])
-    return out.withColumn(name, F.col("_idx") - F.col("_first") + 1).drop(
-        "_pid", "_mid", "_pos", "_off", "_idx", "_first"
+    # position of each row inside its (sorted) partition
+    ranked = ranked.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # one row per (partition, group): a group's rows are contiguous in the
+    # global order, so this table has at most partitions + groups rows
+    runs = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        F.col("_pid").alias("_rpid"), *[F.col(g).alias(f"_rg{i}") for i, g in enumerate(group)], "_p0",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
     )
+    runs = broadcast_if_small(runs)
+    cond = F.col("_pid") == F.col("_rpid")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_rg{i}"))
+    out = ranked.join(runs, cond)
+    return out.select(*df.columns, (F.col("_off") + F.col("_pos") - F.col("_p0") + 1).alias(name))
 
 
 def report_order() -> list[Column]:
