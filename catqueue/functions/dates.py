@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
-
-
 def days_until(day: Column, as_of: dt.date) -> Column:
     """Whole days from ``day`` (a date or timestamp) to the run date."""
     return F.datediff(F.lit(as_of), F.to_date(day)).cast("int")

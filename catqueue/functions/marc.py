@@ -49,13 +49,6 @@ XML_OPTIONS = {
 _ROOT_NAME = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 _DECLARES_MARC = r"xmlns(?::[A-Za-z_][\w.\-]*)?\s*=\s*[\"']http://www\.loc\.gov/MARC21/slim[\"']"
 
-RECORD_TYPE = (
-    "struct<leader:string,controlfields:array<struct<tag:string,value:string>>,"
-    "datafields:array<struct<tag:string,ind1:string,ind2:string,"
-    "subfields:array<struct<code:string,value:string>>>>>"
-)
-
-
 def _norm_controlfields(arr: Column) -> Column:
     return F.transform(
         F.coalesce(arr, F.array()),
@@ -273,11 +266,3 @@ def member_dvd() -> Column:
 def member_recap() -> Column:
     """Offsite storage: no call-number field at all, but LC-indicated subjects."""
     return ~F.col("has_050") & ~F.col("has_090") & F.col("has_subject") & F.col("has_lcsh")
-
-
-def member_by_rule(rule: Column) -> Column:
-    return (
-        F.when(rule == "standard", member_standard())
-        .when(rule == "dvd", member_dvd())
-        .when(rule == "recap", member_recap())
-    )

@@ -11,7 +11,7 @@ from catqueue.functions.text import repair_title, spreadsheet_text as spreadshee
 from catqueue.operators import holdings, local_fields, ordering, routing
 from catqueue.plans import picklists
 from catqueue.plans.inputs import AS_OF, Inputs
-from catqueue.plans.sql_common import BACKLOG_CTE, CANDIDATES_CTE, CLEAN_ISBN, MARKED_CTE, with_ctes
+from catqueue.plans.sql_common import BACKLOG_CTE, CANDIDATES_CTE, CLEAN_ISBN, with_ctes
 
 
 def holdings_join(spark: SparkSession, base: str) -> DataFrame:

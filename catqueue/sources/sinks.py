@@ -16,7 +16,6 @@ name order make up the profile's file); small profiles land in one file.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +83,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read picklist files back as (profile, line), one row per CR LF line."""
-    return spark.read.option("lineSep", CRLF).text(path).select(
-        "profile", F.col("value").alias("line")
-    )
-
-
 # --- backlog snapshot -------------------------------------------------------
 
 SNAPSHOT_SCHEMA = (
@@ -254,7 +246,3 @@ class CacheStore(SnapshotStore):
 def local_path(path: str) -> str:
     """Strip a file: scheme so Python can open a local path."""
     return re.sub(r"^file:(//)?", "", path) if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -17,9 +17,13 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh temporary folder if unset."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return (sc.getCheckpointDir() or named).rstrip("/")
     base = tempfile.mkdtemp(prefix="catqueue-")
     sc.setCheckpointDir(base)
     return (sc.getCheckpointDir() or base).rstrip("/")
