@@ -149,7 +149,7 @@ def test_title_repair_matches_python_decoding(spark, folder):
     got = {r.bib_id: r.title for r in sq.title_repair(spark, base).collect()}
     df = pd.read_parquet(f"{base}/bib_text.parquet")
     for b, t in zip(df.bib_id, df.title_brief):
-        want = None if t is None else bytes(t).decode("utf-8", "ignore").replace("�", "")
+        want = None if t is None else bytes(t).decode("utf-8", "ignore").replace("\ufffd", "")
         assert got[b] == want, b
 
 
@@ -157,7 +157,7 @@ def test_title_repair_on_cut_bytes(spark):
     from catqueue.functions.text import repair_title
 
     # made-up titles: a cut euro sign, a stray continuation byte, a present U+FFFD
-    cases = [b"Caf\xc3", b"Caf\xc3\xa9 \xe2\x82", b"a\x80b", "x�y".encode(), b" Plain & blank ", None]
+    cases = [b"Caf\xc3", b"Caf\xc3\xa9 \xe2\x82", b"a\x80b", "x\ufffdy".encode(), b" Plain & blank ", None]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, t binary")
     got = [r.title for r in df.select("i", repair_title(F.col("t")).alias("title")).orderBy("i").collect()]
     assert got == ["Caf", "Café ", "ab", "xy", " Plain & blank ", None]
