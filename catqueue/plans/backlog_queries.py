@@ -135,7 +135,7 @@ def bound_with_groups(spark: SparkSession, base: str) -> DataFrame:
     return graph.bound_with_groups(Inputs(spark, base).cat.bib_mfhd)
 
 
-# --- reference SQL (DuckDB) stating what the queries above return ----------
+# --- result SQL (DuckDB) stating what the queries above return ----------
 
 
 _FIRST_904 = """

@@ -78,7 +78,7 @@ def stale_cache_report(spark: SparkSession, base: str) -> DataFrame:
     return cache_ops.cache_report(Inputs(spark, base).cache, AS_OF, MAX_AGE)
 
 
-# --- reference SQL (DuckDB) stating what the queries above return ----------
+# --- result SQL (DuckDB) stating what the queries above return ----------
 
 _MARKED_CAND = """,
 vc AS (SELECT DISTINCT ON (item_id, isbn, rule) * FROM verdict_cache),

@@ -44,7 +44,7 @@ def catalog_link_check(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-# --- reference SQL (DuckDB) stating what the query above returns -----------
+# --- result SQL (DuckDB) stating what the query above returns -----------
 
 CATALOG_LINK_CHECK_SQL = """
 SELECT 'item_without_mfhd' AS "check", count(*) AS rows FROM item WHERE mfhd_id NOT IN (SELECT mfhd_id FROM mfhd_master)

@@ -201,7 +201,7 @@ def pcc_lc_copy_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB, with a response_facts view) --------------------
+# --- result SQL (DuckDB, with a response_facts view) --------------------
 
 COPY_VERDICT_SQL = with_ctes(COLD_VERDICT_CTE) + """
 SELECT profile, item_id, bib_id, outcome, guess, pcc_v AS pcc, lc_copy_v AS lc_copy FROM verdict

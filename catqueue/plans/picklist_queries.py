@@ -98,7 +98,7 @@ def staged_lookup_run(spark: SparkSession, base: str) -> DataFrame:
     return run.picklist
 
 
-# --- reference SQL (DuckDB, with a response_facts view) --------------------
+# --- result SQL (DuckDB, with a response_facts view) --------------------
 
 _COLD_KEEPS = POLICY_KEEPS.format(guess="guess", elvi="elvi_v")
 _WARM_KEEPS = POLICY_KEEPS.format(guess="w_guess", elvi="w_elvi")

@@ -163,7 +163,7 @@ def vendor_backlog(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("oldest_days", days_until(F.col("oldest"), AS_OF))
 
 
-# --- reference SQL (DuckDB) stating what the queries above return ----------
+# --- result SQL (DuckDB) stating what the queries above return ----------
 
 
 HOLDINGS_JOIN_SQL = """

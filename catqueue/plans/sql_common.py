@@ -1,6 +1,6 @@
-"""SQL building blocks (DuckDB dialect) for the reference SQL of the queries.
+"""SQL building blocks (DuckDB dialect) for the result SQL of the queries.
 
-The named queries' reference SQL states each result directly over the
+The named queries' result SQL states each result directly over the
 extract tables (registered as views under their names). The test suite uses
 it to check the DataFrame plans; the jobs never run it.
 """

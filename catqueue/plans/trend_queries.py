@@ -46,7 +46,7 @@ def trend_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh_trends(store, counts, AS_OF)
 
 
-# --- reference SQL (DuckDB) stating what the queries above return ----------
+# --- result SQL (DuckDB) stating what the queries above return ----------
 
 TREND_SCALE_SQL = """
 SELECT h.profile, h.date, h.count, h.run_seq,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catqueue.sources import responses as resp
 from tests.conftest import data_dir
-from tests.marc_reference import analyze
+from tests.marc_plain import analyze
 
 FACTS = [
     "outcome", "reason", "elvi", "record_type", "form_of_item", "lit_form", "rec_lang", "oclcnum",

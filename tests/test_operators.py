@@ -1,4 +1,4 @@
-"""Operators without reference SQL, checked against brute-force versions."""
+"""Operators without result SQL, checked against brute-force versions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query that SQL can state is compared with its reference SQL.
+"""Each query that SQL can state is compared with its result SQL.
 
 The DataFrame plans and the SQL are written independently; both run over
 the same extract tables, including the deliberately dirty ``odd`` copy.
@@ -62,6 +62,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, folder, query, sql):
+def test_query_matches_result_sql(spark, folder, query, sql):
     base = data_dir(folder)
     assert_same_rows(query(spark, base), duck(base), sql)

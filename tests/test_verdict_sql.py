@@ -1,7 +1,7 @@
 """Classification, cache and picklist queries against SQL over plain facts.
 
 The facts of each fetch come from the plain-Python MARC reading in
-``tests.marc_reference``; the verdict, cache and policy logic is then stated
+``tests.marc_plain``; the verdict, cache and policy logic is then stated
 in SQL, independently of the DataFrame plans.
 """
 
@@ -14,7 +14,7 @@ from catqueue.plans import cache_queries as cq
 from catqueue.plans import lookup_queries as lq
 from catqueue.plans import picklist_queries as pq
 from tests.conftest import data_dir
-from tests.marc_reference import analyze
+from tests.marc_plain import analyze
 from tests.support import assert_same_rows, duck
 
 FACT_COLUMNS = [
@@ -52,11 +52,11 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_verdicts_match_reference_sql(spark, folder, query, sql):
+def test_verdicts_match_result_sql(spark, folder, query, sql):
     assert_same_rows(query(spark, data_dir(folder)), duck_with_facts(folder), sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_picklist_run_rows_match_reference_sql(spark, folder):
+def test_picklist_run_rows_match_result_sql(spark, folder):
     rows = pq.picklist_run(spark, data_dir(folder)).drop("title")
     assert_same_rows(rows, duck_with_facts(folder), pq.PICKLIST_RUN_UNTITLED_SQL)
