@@ -34,6 +34,11 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False)))
 
 
+def latest_from_facts(facts: DataFrame) -> DataFrame:
+    """Newest fetch per identifier from stored response facts (no parsing)."""
+    return resp.latest_by_id(facts)
+
+
 def enrich(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) -> DataFrame:
     """Left-join each candidate to the newest response of its identifier.
 

@@ -57,11 +57,16 @@ def picklist_lines(picklist: DataFrame, profiles: DataFrame, as_of: dt.date) ->
 
 
 def run_picklists(spark: SparkSession, cands: DataFrame, profiles: DataFrame,
-                  responses: DataFrame, cache: DataFrame, as_of: dt.date, out: str,
-                  max_age: int = cache_ops.DEFAULT_MAX_AGE) -> PicklistRun:
-    """Classify candidates with the warm cache, write picklists and the next cache."""
+                  responses: DataFrame | None, cache: DataFrame, as_of: dt.date, out: str,
+                  max_age: int = cache_ops.DEFAULT_MAX_AGE, facts: DataFrame | None = None) -> PicklistRun:
+    """Classify candidates with the warm cache, write picklists and the next cache.
+
+    Responses come either raw (``responses``, parsed here) or as facts
+    stored at ingest (``facts``, see ``sources.responses.ingest_responses``).
+    """
+    latest = classify.latest_from_facts(facts) if facts is not None else classify.latest_responses(responses)
     marked = cache_ops.mark_freshness(cands, cache, as_of, max_age)
-    verdicts = cache_ops.warm_verdicts(marked, classify.latest_responses(responses))
+    verdicts = cache_ops.warm_verdicts(marked, latest)
     verdicts.write.mode("overwrite").parquet(f"{out}/verdicts")
     v = spark.read.parquet(f"{out}/verdicts")
 
@@ -78,11 +83,11 @@ def run_picklists(spark: SparkSession, cands: DataFrame, profiles: DataFrame,
 def daily_picklists(spark: SparkSession, cat: Catalog, profiles: DataFrame, responses: DataFrame,
                     cache: DataFrame, as_of: dt.date, out: str, profile: str | None = None,
                     first: int = 0, last: int = 0,
-                    max_age: int = cache_ops.DEFAULT_MAX_AGE) -> PicklistRun:
+                    max_age: int = cache_ops.DEFAULT_MAX_AGE, facts: DataFrame | None = None) -> PicklistRun:
     """The picklist job: all profiles, or one profile and an optional item range."""
     chosen = select_profiles(profiles, profile)
     cands = holdings.in_item_range(routing.candidates(cat, chosen), first, last)
-    return run_picklists(spark, cands, chosen, responses, cache, as_of, out, max_age)
+    return run_picklists(spark, cands, chosen, responses, cache, as_of, out, max_age, facts)
 
 
 # --- extract and lookup as separate runs ------------------------------------

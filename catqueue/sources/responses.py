@@ -59,13 +59,14 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     return p.select("*", reason.alias("reason"), outcome.alias("outcome"))
 
 
-def response_facts(responses: DataFrame, distinct: bool = True) -> DataFrame:
+def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool = False) -> DataFrame:
     """One compact row per distinct fetch: key, status, landed_at, outcome,
     malformed reason, body length and, for found records, the record facts
     the classifier needs (NULL otherwise).
 
     ``distinct=False`` keeps redelivered copies (one row per delivery) for
     callers that reduce by identifier anyway, saving a shuffle.
+    ``keep_body=True`` carries the body along (for storing responses once).
     """
     p = parsed_responses(responses)
     # Narrow each record once to the fields its facts read; the generator
@@ -85,7 +86,7 @@ def response_facts(responses: DataFrame, distinct: bool = True) -> DataFrame:
     cols = [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
     facts = p.select(
         *RESPONSE_KEY, "status", "landed_at", "outcome", "reason",
-        F.length("body").alias("body_chars"), *cols,
+        F.length("body").alias("body_chars"), *cols, *(["body"] if keep_body else []),
     )
     return facts.dropDuplicates(RESPONSE_KEY) if distinct else facts
 
@@ -135,16 +136,27 @@ def quarantine(responses: DataFrame) -> DataFrame:
 
 
 def ingest_responses(responses: DataFrame, out: str) -> DataFrame:
-    """Store deduplicated responses with their outcome, quarantine unusable
-    bodies in their own table, and return the stored rows without bodies."""
-    p = parsed_responses(responses)
-    stored = p.select(*RESPONSE_KEY, "status", "landed_at", "body", "outcome", "reason")
-    stored = stored.dropDuplicates(RESPONSE_KEY)
-    stored.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/responses")
-    back = responses.sparkSession.read.parquet(f"{out}/responses")
+    """Store deduplicated responses, parsed once, and quarantine unusable bodies.
+
+    ``<out>/responses`` holds one row per distinct fetch with its outcome,
+    malformed reason, record facts and body, partitioned by outcome. Later
+    jobs read the fact columns only (:func:`read_stored_facts`), so bodies
+    are neither re-read nor re-parsed. ``<out>/quarantine`` holds the
+    malformed rows with their reason. Returns the stored rows without bodies.
+    """
+    spark = responses.sparkSession
+    facts = with_members(response_facts(responses, keep_body=True))
+    facts.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/responses")
+    back = spark.read.parquet(f"{out}/responses")
     (
         back.where(F.col("outcome") == "malformed")
-        .select(*RESPONSE_KEY, "reason", F.length("body").alias("body_chars"), "body")
+        .select(*RESPONSE_KEY, "reason", "body_chars", "body")
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     )
     return back.select(*RESPONSE_KEY, "status", "landed_at", "outcome")
+
+
+def read_stored_facts(spark: SparkSession, out: str) -> DataFrame:
+    """The fact columns of responses stored by :func:`ingest_responses`."""
+    back = spark.read.parquet(f"{out}/responses")
+    return back.drop("body")

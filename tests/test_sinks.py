@@ -180,3 +180,20 @@ def test_catalog_ingest_counts_and_normalizes_empties(spark, tmp_path):
         norm = spark.read.parquet(f"{tmp_path}/{table}")
         for c in cols:
             assert norm.where(F.col(c) == "").count() == 0
+
+
+def test_picklists_from_stored_facts_equal_raw(spark, tmp_path):
+    from catqueue.sources import responses as resp
+
+    inp = Inputs(spark, data_dir("odd"))
+    stored = resp.ingest_responses(inp.responses, str(tmp_path / "ingest"))
+    assert stored.count() == inp.responses.dropDuplicates(resp.RESPONSE_KEY).count()
+    facts = resp.read_stored_facts(spark, str(tmp_path / "ingest"))
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "body:" not in plan.split("ReadSchema:")[-1]
+    raw = picklists.daily_picklists(spark, inp.cat, inp.profiles, inp.responses, inp.cache, AS_OF,
+                                    str(tmp_path / "raw"))
+    warm = picklists.daily_picklists(spark, inp.cat, inp.profiles, None, inp.cache, AS_OF,
+                                     str(tmp_path / "facts"), facts=facts)
+    assert rows_of_spark(raw.picklist) == rows_of_spark(warm.picklist)
+    assert rows_of_spark(spark.read.parquet(raw.cache_path)) == rows_of_spark(spark.read.parquet(warm.cache_path))
