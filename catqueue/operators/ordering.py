@@ -38,7 +38,8 @@ def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str
         F.col("_pid").alias("_rpid"), *[F.col(g).alias(f"_rg{i}") for i, g in enumerate(group)], "_p0",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
     )
-    runs = broadcast_if_small(runs)
+    # tiny and used twice (size check, join): keep it in memory
+    runs = broadcast_if_small(runs.cache())
     cond = F.col("_pid") == F.col("_rpid")
     for i, g in enumerate(group):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_rg{i}"))

@@ -42,6 +42,35 @@ def read_catalog(spark: SparkSession, base: str) -> Catalog:
     return Catalog(**{name: read_table(spark, base, name) for name in schemas.CATALOG_TABLES})
 
 
+# Column each extract is split on when read over JDBC (its integer key).
+JDBC_SPLIT_COLUMNS = {
+    "bib_text": "bib_id", "bib_mfhd": "bib_id", "mfhd_master": "mfhd_id", "item": "item_id",
+    "item_status": "item_id", "item_barcode": "item_id", "order_line": "line_item_id",
+    "bib_field": "bib_id",
+}
+
+
+def read_table_jdbc(spark: SparkSession, url: str, table: str, source: str,
+                    lower: int, upper: int, partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one extract straight from the catalog database over JDBC.
+
+    ``source`` is the database table or a parenthesized query producing the
+    extract's columns; the read is split into ``partitions`` ranges of the
+    table's key between ``lower`` and ``upper`` (rows outside still load,
+    into the first and last ranges), so each task fetches its own range.
+    The declared column types are applied with ``customSchema``.
+    """
+    schema = schemas.CATALOG_TABLES[table]
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+    df = spark.read.jdbc(
+        url, source, column=JDBC_SPLIT_COLUMNS[table], lowerBound=lower, upperBound=upper,
+        numPartitions=partitions,
+        properties={**(properties or {}), "customSchema": custom},
+    )
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_profiles(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "hold_profile")
 
