@@ -10,12 +10,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from catqueue.operators import summary, trends
+from catqueue.operators import picklist as pick
+from catqueue.operators import routing, summary, trends
 from catqueue.plans import picklists
 from catqueue.plans.inputs import AS_OF, Inputs
 from catqueue.plans.trends import HistoryStore
 from catqueue.sources import catalog as catalog_src
+from catqueue.sources import responses as resp
 from catqueue.sources import sinks
+from catqueue.workspace import run_dir
 from tests.conftest import data_dir
 from tests.support import duck, rows_of_spark
 
@@ -62,8 +65,6 @@ def test_picklist_files_are_spreadsheet_csv(run):
 def test_picklist_bytes_match_python_csv(spark, run):
     inp, r, out = run
     verdict_rows = spark.read.parquet(f"{out}/verdicts")
-    from catqueue.operators import picklist as pick
-
     proj = pick.project(pick.apply_policy(verdict_rows))
     for p in inp.profiles.collect():
         rows = proj.where(F.col("profile") == p.profile).orderBy(
@@ -183,8 +184,6 @@ def test_catalog_ingest_counts_and_normalizes_empties(spark, tmp_path):
 
 
 def test_picklists_from_stored_facts_equal_raw(spark, tmp_path):
-    from catqueue.sources import responses as resp
-
     inp = Inputs(spark, data_dir("odd"))
     stored = resp.ingest_responses(inp.responses, str(tmp_path / "ingest"))
     assert stored.count() == inp.responses.dropDuplicates(resp.RESPONSE_KEY).count()
@@ -197,3 +196,11 @@ def test_picklists_from_stored_facts_equal_raw(spark, tmp_path):
                                      str(tmp_path / "facts"), facts=facts)
     assert rows_of_spark(raw.picklist) == rows_of_spark(warm.picklist)
     assert rows_of_spark(spark.read.parquet(raw.cache_path)) == rows_of_spark(spark.read.parquet(warm.cache_path))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_staged_candidates_equal_direct_projection(spark, folder):
+    inp = Inputs(spark, data_dir(folder))
+    direct = picklists.candidate_projection(routing.candidates(inp.cat, inp.profiles)).drop("title_brief")
+    staged = picklists.extract_candidates(spark, inp.cat, inp.profiles, run_dir(spark, "stage-test"))
+    assert rows_of_spark(staged) == rows_of_spark(direct.select(*staged.columns))
