@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +149,7 @@ def write_stage(staged: DataFrame, profiles: list[str], path: str) -> None:
         .partitionBy("profile")
         .csv(path)
     )
-    present = {r[0] for r in staged.select("profile").distinct().collect()}
+    present = set(_partition_values(spark, path, "profile"))
     for name in profiles:
         if name not in present:
             (
@@ -160,6 +161,19 @@ def write_stage(staged: DataFrame, profiles: list[str], path: str) -> None:
             )
 
 
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders written under ``path`` (a
+    listing of the output, not a pass over the data)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return [unquote(n[len(prefix):]) for n in names if n.startswith(prefix)]
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([*schemas.STAGED_CANDIDATE.fields, T.StructField("profile", T.StringType())])
     raw = spark.read.schema(schema).options(**STAGE_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)

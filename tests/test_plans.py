@@ -16,6 +16,7 @@ from catqueue.plans import (
     selection_queries as sq,
     trend_queries as tq,
 )
+from catqueue.sources import responses as resp
 from tests.conftest import data_dir
 
 LAZY = [
@@ -65,3 +66,15 @@ def test_candidates_are_planned_once_for_all_profiles(spark):
     assert "BroadcastHashJoin" in plan
     assert "Union" not in plan
     assert plan.count("item_status.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [lq.marc_parse, lq.response_outcome, lq.pcc_flag, lq.copy_verdict,
+                                   pq.picklist_policy], ids=lambda q: q.__name__)
+def test_each_body_is_parsed_once(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml(") == 1
+
+
+def test_quarantine_parses_each_body_once(spark):
+    df = resp.quarantine(resp.read_responses(spark, f"{data_dir('sf0.001')}/lookup_response.parquet"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
