@@ -10,7 +10,7 @@ from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import sinks
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
-from catqueue.workspace import run_dir
+from catqueue.workspace import materialize, run_dir
 
 
 def _marked(spark: SparkSession, base: str) -> tuple[Inputs, DataFrame]:
@@ -123,7 +123,8 @@ def member_copy_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Candidates needing a lookup, ranked per profile by estimated member chance."""
     inp = Inputs(spark, base)
     cands = likelihood.candidate_features(routing.candidates(inp.cat, inp.profiles), AS_OF)
-    marked = cache_ops.mark_freshness(cands, inp.cache, AS_OF, MAX_AGE)
+    # read by the prior, every feature table and the scoring: compute once
+    marked = materialize(cache_ops.mark_freshness(cands, inp.cache, AS_OF, MAX_AGE))
     prior, tables = likelihood.fit(likelihood.labelled_examples(marked))
     need = marked.where(F.col("state").isin("new", "stale") & F.col("clean_isbn").isNotNull())
     need = need.select(

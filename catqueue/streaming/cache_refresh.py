@@ -35,6 +35,7 @@ from catqueue.operators import cache as cache_ops
 from catqueue.operators import classify
 from catqueue.sources import responses as resp
 from catqueue.sources import sinks
+from catqueue.workspace import materialize
 
 LOOKUP_KEY = ["id_type", "clean_isbn"]
 
@@ -77,7 +78,8 @@ class CacheRefresh:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: fold one micro-batch of responses into the cache."""
         version = batch_id + 1
-        facts = resp.with_members(resp.response_facts(batch))
+        # parsed once per batch: the facts feed several joins below
+        facts = materialize(resp.with_members(resp.response_facts(batch)))
         prev_v = self.latest.newest_below(version)
         prev = self.latest.read(prev_v) if prev_v is not None else self._empty_latest()
         touched = facts.select(*resp.LOOKUP_KEY).distinct()
