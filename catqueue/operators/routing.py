@@ -26,7 +26,7 @@ PROFILE_ATTRS = ["profile", "rule", "policy", "with_vendor", "id_type"]
 
 def language_test(language: Column, languages: Column, negate: Column) -> Column:
     """Exact membership (or non-membership when negated); NULL passes neither."""
-    inside = F.array_contains(languages, language)
+    inside = F.array_contains(F.array_compact(languages), language)
     return F.coalesce(F.when(negate, ~inside).otherwise(inside), F.lit(False)) & language.isNotNull()
 
 

@@ -57,3 +57,15 @@ def test_isbn_cleaning_matches_plain_rule(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, isbn string")
     got = [r.c for r in df.select("i", clean_isbn(F.col("isbn")).alias("c")).orderBy("i").collect()]
     assert got == [_plain_clean(v) for v in values]
+
+
+def test_language_test_ignores_null_list_entries(spark):
+    from catqueue.operators.routing import language_test
+
+    # made-up profile lists, one with a NULL entry
+    rows = [("eng", ["eng", None], False), ("fre", ["eng", None], True), (None, ["zzz"], True),
+            ("ENG", ["eng"], False), ("spa", [], True)]
+    df = spark.createDataFrame(rows, "language string, languages array<string>, negate boolean")
+    got = [r.ok for r in df.select(language_test(F.col("language"), F.col("languages"), F.col("negate"))
+                                    .alias("ok")).collect()]
+    assert got == [True, True, False, False, True]
