@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catqueue.functions.memo import once
+
 MARC_NAMESPACE = "http://www.loc.gov/MARC21/slim"
 
 # Subject-heading fields that count as "has a subject" (657 is deliberately
@@ -79,12 +81,18 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``root`` (local name of the root element), ``well_formed`` and
     ``marc`` (the first record: leader, controlfields, datafields; arrays are
     empty, never NULL) to a table of response bodies."""
-    x = F.from_xml(F.col(body), XML_SCHEMA, XML_OPTIONS)
+    gen, root, well_formed, record = once(f"parse:{body}", lambda: _parse_columns(body))
     # The parse is produced by a one-element generator: a later filter on
     # anything derived from it (an outcome test, say) then stays above it.
     # Pushed through a plain projection, such a filter would inline the
     # parse into every reference and parse each body many times.
-    parsed = df.select("*", F.explode(F.array(x)).alias("_x"))
+    parsed = df.select("*", gen)
+    return parsed.select(*[F.col(c) for c in df.columns], root, well_formed, record)
+
+
+def _parse_columns(body: str) -> tuple[Column, Column, Column, Column]:
+    x = F.from_xml(F.col(body), XML_SCHEMA, XML_OPTIONS)
+    gen = F.explode(F.array(x)).alias("_x")
     top_has = F.coalesce(F.size(F.col("_x.leader")), F.lit(-1)) > 0
     first = F.get(F.col("_x.record"), 0)
     leader = F.when(top_has, F.get(F.col("_x.leader"), 0)).otherwise(F.get(first["leader"], 0))
@@ -92,16 +100,13 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     dfs = F.when(top_has, F.col("_x.datafield")).otherwise(first["datafield"])
     declares = F.coalesce(F.col(body).rlike(_DECLARES_MARC), F.lit(False))
     well_formed = F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull()
-    return parsed.select(
-        *[F.col(c) for c in df.columns],
-        F.regexp_extract(F.coalesce(F.col(body), F.lit("")), _ROOT_NAME, 1).alias("root"),
-        well_formed.alias("well_formed"),
-        F.struct(
-            F.when(declares, leader).alias("leader"),
-            _norm_controlfields(F.when(declares, cfs)).alias("controlfields"),
-            _norm_datafields(F.when(declares, dfs)).alias("datafields"),
-        ).alias("marc"),
-    )
+    root = F.regexp_extract(F.coalesce(F.col(body), F.lit("")), _ROOT_NAME, 1).alias("root")
+    record = F.struct(
+        F.when(declares, leader).alias("leader"),
+        _norm_controlfields(F.when(declares, cfs)).alias("controlfields"),
+        _norm_datafields(F.when(declares, dfs)).alias("datafields"),
+    ).alias("marc")
+    return gen, root, well_formed.alias("well_formed"), record
 
 
 # Data fields the classifier reads: 040, 042, 050, 090 and the 6xx subjects.

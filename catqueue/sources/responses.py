@@ -12,11 +12,12 @@ task instead of a skewed shuffle of bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqueue import schemas
 from catqueue.functions import marc
+from catqueue.functions.memo import once
 
 RESPONSE_KEY = ["id_type", "id", "fetched_at"]
 LOOKUP_KEY = ["id_type", "id"]
@@ -52,26 +53,21 @@ def spread(df: DataFrame) -> DataFrame:
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``root``, ``well_formed``, ``marc``, ``reason`` and ``outcome``."""
     p = marc.parse_bodies(responses)
+    return p.select("*", *once("outcome", _outcome_columns))
+
+
+def _outcome_columns() -> list[Column]:
     m = F.col("marc")
     diag = F.col("well_formed") & (F.col("root") == "diagnostics")
     reason = F.when((F.col("status") == 200) & ~diag, marc.malformed_reason(F.col("well_formed"), m))
     outcome = marc.outcome(F.col("status"), F.col("root"), F.col("well_formed"), reason)
-    return p.select("*", reason.alias("reason"), outcome.alias("outcome"))
+    return [reason.alias("reason"), outcome.alias("outcome")]
 
 
-def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool = False) -> DataFrame:
-    """One compact row per distinct fetch: key, status, landed_at, outcome,
-    malformed reason, body length and, for found records, the record facts
-    the classifier needs (NULL otherwise).
-
-    ``distinct=False`` keeps redelivered copies (one row per delivery) for
-    callers that reduce by identifier anyway, saving a shuffle.
-    ``keep_body=True`` carries the body along (for storing responses once).
-    """
-    p = parsed_responses(responses)
+def _fact_columns() -> tuple[Column, list[Column]]:
     # Narrow each record once to the fields its facts read; the generator
     # keeps the narrowed record from being re-derived for every fact.
-    p = p.select("*", F.explode(F.array(marc.fact_fields(F.col("marc")))).alias("_m"))
+    gen = F.explode(F.array(marc.fact_fields(F.col("marc")))).alias("_m")
     m = F.col("_m")
     found = F.col("outcome") == "found"
     facts = {
@@ -83,7 +79,20 @@ def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool
         **marc.call_number_flags(m),
         **marc.subject_flags(m),
     }
-    cols = [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
+    return gen, [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
+
+
+def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool = False) -> DataFrame:
+    """One compact row per distinct fetch: key, status, landed_at, outcome,
+    malformed reason, body length and, for found records, the record facts
+    the classifier needs (NULL otherwise).
+
+    ``distinct=False`` keeps redelivered copies (one row per delivery) for
+    callers that reduce by identifier anyway, saving a shuffle.
+    ``keep_body=True`` carries the body along (for storing responses once).
+    """
+    gen, cols = once("facts", _fact_columns)
+    p = parsed_responses(responses).select("*", gen)
     facts = p.select(
         *RESPONSE_KEY, "status", "landed_at", "outcome", "reason",
         F.length("body").alias("body_chars"), *cols, *(["body"] if keep_body else []),
@@ -93,13 +102,16 @@ def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool
 
 def with_members(facts: DataFrame) -> DataFrame:
     """Add the three member-copy verdicts to found-record facts (NULL otherwise)."""
+    return facts.select("*", *once("members", _member_columns))
+
+
+def _member_columns() -> list[Column]:
     found = F.col("outcome") == "found"
-    return facts.select(
-        "*",
+    return [
         F.when(found, marc.member_standard()).alias("member_standard"),
         F.when(found, marc.member_dvd()).alias("member_dvd"),
         F.when(found, marc.member_recap()).alias("member_recap"),
-    )
+    ]
 
 
 def latest_by_id(facts: DataFrame) -> DataFrame:
