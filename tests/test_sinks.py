@@ -204,3 +204,15 @@ def test_staged_candidates_equal_direct_projection(spark, folder):
     direct = picklists.candidate_projection(routing.candidates(inp.cat, inp.profiles)).drop("title_brief")
     staged = picklists.extract_candidates(spark, inp.cat, inp.profiles, run_dir(spark, "stage-test"))
     assert rows_of_spark(staged) == rows_of_spark(direct.select(*staged.columns))
+
+
+def test_empty_item_range_writes_header_only_file(spark, tmp_path):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    run = picklists.daily_picklists(spark, inp.cat, inp.profiles, inp.responses, inp.cache, AS_OF,
+                                    str(tmp_path), profile="recap", first=5, last=0)
+    assert run.picklist.count() == 0
+    data = profile_file(run.csv_path, "recap")
+    assert data.decode("utf-8").split("\r\n") == [
+        "\ufefflang,cat_lang,item_id,bib_id,isbn,oclc num,elvi,title,callno,loc,item created,lc_copy,pcc,02/01/2024",
+        "",
+    ]
