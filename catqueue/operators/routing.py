@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from catqueue.functions.text import clean_isbn, repair_title
 from catqueue.operators import holdings, local_fields
-from catqueue.operators.sizing import broadcast_if_small
+from catqueue.operators.sizing import broadcast_if_small, is_small
 from catqueue.sources.catalog import Catalog
 
 PROFILE_ATTRS = ["profile", "rule", "policy", "with_vendor", "id_type"]
@@ -90,7 +90,8 @@ def _conditions(tests, language, isbn, clean, bib_format, p) -> Column:
 
 
 def route(rows: DataFrame, profiles: DataFrame,
-          tests: tuple[str, ...] = ("language", "location", "isbn", "format")) -> DataFrame:
+          tests: tuple[str, ...] = ("language", "location", "isbn", "format"),
+          locations: DataFrame | None = None) -> DataFrame:
     """Tag rows with every profile whose ``tests`` they pass.
 
     ``rows`` needs location_id, language, isbn and bib_format. Adds
@@ -103,7 +104,7 @@ def route(rows: DataFrame, profiles: DataFrame,
     """
     rows = rows.withColumn("clean_isbn", clean_isbn(F.col("isbn")))
     if "location" in tests:
-        side = broadcast_if_small(profile_locations(profiles))
+        side = locations if locations is not None else broadcast_if_small(profile_locations(profiles))
         joined = rows.join(side, "location_id")
         cond = _conditions(tests, F.col("language"), F.col("isbn"), F.col("clean_isbn"),
                            F.col("bib_format"), {c: F.col(c) for c in side.columns})
@@ -140,13 +141,16 @@ def candidates(cat: Catalog, profiles: DataFrame) -> DataFrame:
 
     One row per (profile, item status, bib link, barcode[, order line]).
     """
-    locs = broadcast_if_small(
-        profiles.select(F.explode(F.array_distinct("locations")).alias("location_id")).distinct()
-    )
+    # one size check covers both sides: the location set is a projection
+    # of the per-(profile, location) table
+    per_location = profile_locations(profiles)
+    locs = per_location.select("location_id").distinct()
+    if is_small(per_location):
+        per_location, locs = F.broadcast(per_location), F.broadcast(locs)
     base = holdings.candidate_base(cat, locations=locs).withColumn(
         "title", repair_title(F.col("title_brief"))
     )
-    routed = route(base, profiles)
+    routed = route(base, profiles, locations=per_location)
     return with_vendor_lines(routed, cat.order_line, cat.bib_field)
 
 
