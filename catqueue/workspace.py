@@ -1,9 +1,10 @@
 """Where jobs put the tables they write between steps.
 
 Intermediate tables and run outputs live under the shared folder the cluster
-names in ``spark.checkpoint.dir``. Only when a session has none (a laptop or
-a test) is a private temporary folder created and registered as the
-checkpoint folder.
+names in ``spark.checkpoint.dir``. Only a local session without one (a laptop
+or a test) gets a private temporary folder, registered as its checkpoint
+folder; on a cluster a missing setting is an error, because executors could
+not read what the others wrote.
 """
 
 from __future__ import annotations
@@ -15,18 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh temporary folder if unset."""
+    """The session's checkpoint folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     named = spark.conf.get("spark.checkpoint.dir", None)
-    if named:
-        sc.setCheckpointDir(named)
-        return (sc.getCheckpointDir() or named).rstrip("/")
-    base = tempfile.mkdtemp(prefix="catqueue-")
-    sc.setCheckpointDir(base)
-    return (sc.getCheckpointDir() or base).rstrip("/")
+    if not named:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        named = tempfile.mkdtemp(prefix="catqueue-")
+    sc.setCheckpointDir(named)
+    return (sc.getCheckpointDir() or named).rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -40,3 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
     executors do not lose it)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Like ``materialize``, but as Parquet: later steps read only the columns
+    they need, and joins are planned from the table's real size."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
