@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catqueue.operators.sizing import broadcast_if_small
-from catqueue.workspace import shared_dir
+from catqueue.workspace import shared_dir, stored
 
 
 def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str = "row_no") -> DataFrame:
@@ -38,8 +37,7 @@ def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str
         F.col("_pid").alias("_rpid"), *[F.col(g).alias(f"_rg{i}") for i, g in enumerate(group)], "_p0",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
     )
-    # tiny and used twice (size check, join): keep it in memory
-    runs = broadcast_if_small(runs.cache())
+    runs = stored(runs, "runs")
     cond = F.col("_pid") == F.col("_rpid")
     for i, g in enumerate(group):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_rg{i}"))
