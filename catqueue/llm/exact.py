@@ -3,10 +3,7 @@
 Texts are first told apart by their length, then by a hash of their
 beginning, and only texts that still have a possible partner are hashed in
 full. No text is ever shuffled: the documents are scanned again, and rows
-without a partner are left out by a table of at most ``SLOTS`` numbers, which
-is small enough to broadcast at any size of the corpus. Past some hundred
-million open groups that table holds nearly every slot and leaves out little;
-the result is the same.
+without a possible partner are left out before their content is hashed.
 """
 
 from __future__ import annotations
@@ -14,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catqueue.llm.prefilter import possible_matches
 from catqueue.workspace import stored
 
-SLOTS = 1 << 20
 PREFIX = 256
 
 
@@ -27,16 +24,14 @@ def normalized(text: Column | str) -> Column:
 
 def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text_sha256, keep_id, group_size) of every text that two or more rows have."""
-    text = normalized(text_col)
-    measured = docs.select(F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX)).alias("prefix"))
-    measured = stored(measured.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")), "measured")
-    lengths = measured.groupBy("length").agg(F.sum("n").alias("n_length")).where("n_length > 1").drop("n_length")
-    slot = F.pmod(F.xxhash64("length", "prefix"), F.lit(SLOTS)).alias("open_slot")
-    open_slots = stored(measured.where("n > 1").join(lengths, "length", "left_semi").select(slot).distinct(), "open-slots")
-    own_slot = F.pmod(F.xxhash64(F.length("norm"), F.xxhash64(F.substring("norm", 1, PREFIX))), F.lit(SLOTS))
+    texts = docs.select(F.col(id_col).alias("id"), normalized(text_col).alias("norm"))
+    length, prefix = F.length("norm"), F.xxhash64(F.substring("norm", 1, PREFIX))
+    measured = texts.select(length.alias("length"), prefix.alias("prefix")).groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n"))
+    measured = stored(measured, "measured")
+    lengths = measured.groupBy("length").agg(F.sum("n").alias("n_length")).where("n_length > 1")
+    still_open = measured.join(lengths, "length", "left_semi").where("n > 1").select("length", "prefix")
     return (
-        docs.select(F.col(id_col).alias("id"), text.alias("norm"))
-        .join(F.broadcast(open_slots), own_slot == F.col("open_slot"), "left_semi")
+        possible_matches(texts, [length, prefix], still_open)
         .groupBy(F.sha2("norm", 256).alias("text_sha256"))
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     )

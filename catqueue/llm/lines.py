@@ -73,7 +73,7 @@ def drop_boilerplate(
     )
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", F.xxhash64(line)) | (F.length(line) < LEAST_CHARS)), "\n")
     text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(left)
-    joined = docs.join(hits, docs[id_col] == hits["_cleaned"], "left").withColumn(text_col, text)
+    joined = docs.join(hits.hint("merge"), docs[id_col] == hits["_cleaned"], "left").withColumn(text_col, text)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length(text_col)))
     return joined.select(*docs.columns)
