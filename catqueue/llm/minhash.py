@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catqueue.llm.prefilter import possible_matches
 from catqueue.llm.runs import by_group, runs, stars
 from catqueue.llm.shingles import mixed, shingle_sets, slices
 from catqueue.operators.graph import components
@@ -35,7 +36,7 @@ from catqueue.workspace import stored
 BANDS, ROWS = 25, 5
 MINIMA = BANDS * ROWS
 BUCKET_BLOCK = 1024      # classes of a bucket compared with each other at once
-FAMILY_BLOCK = 1 << 18   # shingles of a family held by one block
+FAMILY_BLOCK = 1 << 16   # shingles of a family held by one block
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, bits_a long, bits_b long, bands array<long>"
 
@@ -76,7 +77,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """``docs`` without the documents that have a near copy with a lesser id."""
     dropped = stored(near_duplicates(docs, id_col, text_col, percent).where("NOT kept").select(F.col(id_col).alias("_dropped")), "dropped")
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs[id_col] == dropped["_dropped"], "left_anti")
 
 
 def _signatures(width: int):
@@ -165,7 +166,9 @@ def _links(rows: DataFrame, classes: DataFrame, families: DataFrame, percent: in
         .agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks")), "family-sizes",
     )
     members = stored(members.join(sizes, F.col("component") == F.col("family")).select(F.col("id").alias("member"), "family", "blocks"), "members")
-    texts = rows.join(members, F.col("id") == F.col("member")).drop("member")
+    # texts are large: only possible members are shuffled, and in the same way at every size
+    texts = possible_matches(rows, [F.col("id")], members.select("member"))
+    texts = texts.join(members.hint("merge"), F.col("id") == F.col("member")).drop("member")
     keys = ["family", "block_a", "block_b"]
     return by_group(_in_block_pairs(texts, "family", "blocks"), keys).mapInArrow(_confirmed(keys, percent, width), "a long, b long")
 
