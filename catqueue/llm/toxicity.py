@@ -41,7 +41,7 @@ REPORTS = "said says say wrote writes called calls quoted claims sagte sagt schr
 
 PATTERNS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat")
 #: What each pattern is worth, in log-odds, unless labels say otherwise; first the bias.
-EXPECTED = np.array([-4.0, 4.0, 5.0, 0.5, 0.5, 1.0, 5.0, 0.0, 0.5])
+EXPECTED = np.array([-3.0, 4.0, 5.0, 0.5, 0.5, 1.0, 5.0, 0.0, 0.5])
 _INSULT, _THREAT, _TARGET, _NEGATION, _REPORT, _STOP = "ihtnr|"
 _TOKENS = re.compile(r"\w+|[.!?;:\n]")
 _SCOPE = 4  # words that a negation or a report reaches forward
