@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from catqueue.llm.pieces import SPACE, Pieces, default_model, pieces
 from catqueue.llm.shingles import mixed, slices
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 WIDEST = 16  # characters of a suffix that are sorted; no longer piece is searched
 _ANSWERS = 1 << 21
 

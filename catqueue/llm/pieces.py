@@ -16,6 +16,7 @@ import re
 import sentencepiece
 
 SPACE = "\u2581"
+NEVER = -float("inf")
 
 
 def default_model() -> str:
@@ -73,12 +74,16 @@ class Pieces:
     def merged(self, unit: str) -> list[int]:
         """Merge neighbours, best score first and leftmost first among equals;
         characters without a piece become their UTF-8 bytes."""
-        parts = list(unit)
-        while len(parts) > 1:
-            best, at = max(((self.scores.get(a + b, -float("inf")), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))))
-            if best == -float("inf"):
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(unit), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores and (best := max(scores)) > NEVER:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
         return [i for p in parts for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
 
     def follows(self, left: int, right: int) -> bool:
