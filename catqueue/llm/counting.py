@@ -8,6 +8,7 @@ number of pieces up to it. Words repeat, so their counts are remembered.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from catqueue.llm.pieces import Pieces, default_model, pieces
 
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class Counter(dict):
-    """Piece counts by unit; a missing one is worked out. Forgets all when full."""
+    """Piece counts by unit; a missing one is worked out. Forgets half when full."""
 
     def __init__(self, vocabulary: Pieces):
         self.vocabulary = vocabulary
@@ -31,8 +32,10 @@ class Counter(dict):
         self.matches.make_automaton()
 
     def __missing__(self, unit: str) -> int:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED:  # the words met first are the common ones
+            common = dict(itertools.islice(self.items(), REMEMBERED // 2))
             self.clear()
+            self.update(common)
         spaces, word = self.vocabulary.split(unit)
         if not word:
             count = len(self.vocabulary.spaces(spaces) if spaces else self.vocabulary.merged(unit))

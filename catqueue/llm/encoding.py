@@ -10,6 +10,7 @@ all words together. Words repeat, so their pieces are remembered.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from catqueue.llm.pieces import SPACE, Pieces, default_model, pieces
 from catqueue.llm.shingles import mixed, slices
 
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 WIDEST = 16  # characters of a suffix that are sorted; no longer piece is searched
 _ANSWERS = 1 << 21
 
@@ -46,12 +47,16 @@ class Encoder:
         self.bytes = [t.replace(SPACE, " ").encode() for t in vocabulary.texts]
         for value, i in vocabulary.byte_ids.items():
             self.bytes[i] = bytes([value])
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def _forget(self) -> None:
+        """Keep the half that was met first, which holds the common words."""
+        kept = REMEMBERED // 2
+        self.index = dict(itertools.islice(self.index.items(), kept))
+        self.ends = self.ends[: kept + 1].copy()
+        self.flat = self.flat[: self.ends[-1]].copy()
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, and the offset at which each text's begin."""
         units = [self.vocabulary.units(t) for t in texts]

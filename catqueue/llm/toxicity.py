@@ -31,7 +31,7 @@ from catqueue.workspace import stored
 TOXIC_SAMPLE, CLEAN_SAMPLE = 3000, 6000
 LEAST_SETTINGS = 5   # different surroundings an insult must have been seen in
 LEAST_LOG_ODDS = 3.5
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 # Words of the grammar in English, German, French and Spanish.
 THREATS = "kill hurt shoot stab strangle beat murder töten umbringen schlagen tuer frapper égorger matar golpear disparar"
