@@ -48,14 +48,32 @@ XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-_ROOT_NAME = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
-_DECLARES_MARC = r"xmlns(?::[A-Za-z_][\w.\-]*)?\s*=\s*[\"']http://www\.loc\.gov/MARC21/slim[\"']"
+_NAME = r"[A-Za-z_][\w.\-]*"
+# What may stand before the root element and, without the document type, after it.
+_MISC = r"(?:<\?[\s\S]*?\?>|<!--[\s\S]*?-->|\s+)"
+_PROLOG = rf"^\uFEFF?(?:{_MISC}|<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>)*"
+_ROOT_NAME = rf"{_PROLOG}<(?:{_NAME}:)?({_NAME})"
+# One root element and nothing after it; its first end tag closes it.
+_ONE_ROOT = rf"{_PROLOG}<((?:{_NAME}:)?{_NAME})(?>[^>]*/>|[\s\S]*?</\1\s*>){_MISC}*$"
+_MARC_VALUE = r"\s*=\s*[\"']http://www\.loc\.gov/MARC21/slim[\"']"
+_PREFIXED_LEADER = rf"xmlns:({_NAME}){_MARC_VALUE}[\s\S]*?<\1:leader\b"
+_BEFORE_LEADER = r"^([\s\S]*?)<leader\b"
+_LAST_DEFAULT_NAMESPACE = r"^[\s\S]*\sxmlns\s*=\s*[\"']([^\"']*)[\"']"
+
+# The parser drops text of blanks only, so such text carries a mark through it.
+_BLANK_TEXT = rf"(<(?:{_NAME}:)?(?:leader|controlfield|subfield)\b[^>]*>)(\s+</)"
+_MARK = "\ue000"
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(F.coalesce(text, F.lit("")), F.lit(_MARK), F.lit(""))
+
 
 def _norm_controlfields(arr: Column) -> Column:
     return F.transform(
         F.coalesce(arr, F.array()),
         lambda x: F.struct(
-            x["_tag"].alias("tag"), F.coalesce(x["_VALUE"], F.lit("")).alias("value")
+            x["_tag"].alias("tag"), _unmarked(x["_VALUE"]).alias("value")
         ),
     )
 
@@ -70,7 +88,7 @@ def _norm_datafields(arr: Column) -> Column:
             F.transform(
                 F.coalesce(d["subfield"], F.array()),
                 lambda s: F.struct(
-                    s["_code"].alias("code"), F.coalesce(s["_VALUE"], F.lit("")).alias("value")
+                    s["_code"].alias("code"), _unmarked(s["_VALUE"]).alias("value")
                 ),
             ).alias("subfields"),
         ),
@@ -91,18 +109,20 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def _parse_columns(body: str) -> tuple[Column, Column, Column, Column]:
-    x = F.from_xml(F.col(body), XML_SCHEMA, XML_OPTIONS)
+    x = F.from_xml(F.regexp_replace(body, _BLANK_TEXT, f"$1{_MARK}$2"), XML_SCHEMA, XML_OPTIONS)
     gen = F.explode(F.array(x)).alias("_x")
     top_has = F.coalesce(F.size(F.col("_x.leader")), F.lit(-1)) > 0
     first = F.get(F.col("_x.record"), 0)
     leader = F.when(top_has, F.get(F.col("_x.leader"), 0)).otherwise(F.get(first["leader"], 0))
     cfs = F.when(top_has, F.col("_x.controlfield")).otherwise(first["controlfield"])
     dfs = F.when(top_has, F.col("_x.datafield")).otherwise(first["datafield"])
-    declares = F.coalesce(F.col(body).rlike(_DECLARES_MARC), F.lit(False))
-    well_formed = F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull()
+    # the namespace that applies to the leader: its prefix's, or the nearest default before it
+    default = F.regexp_extract(F.regexp_extract(body, _BEFORE_LEADER, 1), _LAST_DEFAULT_NAMESPACE, 1)
+    declares = F.coalesce((default == MARC_NAMESPACE) | F.col(body).rlike(_PREFIXED_LEADER), F.lit(False))
+    well_formed = F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull() & F.col(body).rlike(_ONE_ROOT)
     root = F.regexp_extract(F.coalesce(F.col(body), F.lit("")), _ROOT_NAME, 1).alias("root")
     record = F.struct(
-        F.when(declares, leader).alias("leader"),
+        F.when(declares & leader.isNotNull(), _unmarked(leader)).alias("leader"),
         _norm_controlfields(F.when(declares, cfs)).alias("controlfields"),
         _norm_datafields(F.when(declares, dfs)).alias("datafields"),
     ).alias("marc")

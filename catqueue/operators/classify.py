@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catqueue.sources import responses as resp
+from catqueue.workspace import stored
 
 MEMBER = "member"
 NOT_MEMBER = "in oclc but not member"
@@ -30,13 +31,17 @@ _LATEST_COLS = ["status", "fetched_at", "outcome", *resp.RECORD_FACTS,
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
-    """Newest fetch per identifier with outcome, record facts and verdicts."""
-    return resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False)))
+    """Newest fetch per identifier with outcome, record facts and verdicts.
+
+    The table is stored, so that a join on the identifier reads it through a
+    plain shuffle, which adaptive execution can split at a hot identifier.
+    """
+    return stored(resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False))), "latest-responses")
 
 
 def latest_from_facts(facts: DataFrame) -> DataFrame:
     """Newest fetch per identifier from stored response facts (no parsing)."""
-    return resp.latest_by_id(facts)
+    return stored(resp.latest_by_id(facts), "latest-responses")
 
 
 def enrich(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) -> DataFrame:

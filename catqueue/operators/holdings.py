@@ -55,7 +55,7 @@ def holdings_join(cat: Catalog, status: int | None = None, uncataloged: bool = F
     bt = bibs if bibs is not None else cat.bib_text
     holdings_bibs = mf.join(cat.bib_mfhd, "mfhd_id").join(bt, "bib_id")
     items = st.join(cat.item.select("item_id", "mfhd_id", "create_date"), "item_id")
-    cols = list(HOLDINGS_COLUMNS)
+    cols = HOLDINGS_COLUMNS + [c for c in bt.columns if c == "pub_place"]
     if barcodes:
         items = items.join(cat.item_barcode.select("item_id", "item_barcode"), "item_id")
         cols.append("item_barcode")

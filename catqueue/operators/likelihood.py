@@ -61,7 +61,7 @@ def _logit(p: Column) -> Column:
 
 def fit(examples: DataFrame, alpha: float = 10.0) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The prior (one row: n, members, p0) and one offset table per feature."""
-    prior = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("members")).select(
+    prior = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("y"), F.lit(0)).alias("members")).select(
         "n", "members",
         ((F.col("members") + F.lit(1.0)) / (F.col("n") + F.lit(2.0))).alias("p0"),
     )

@@ -13,6 +13,8 @@ per (profile, location), broadcast (after a size check), and equi-joined on
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +56,10 @@ def profile_locations(profiles: DataFrame) -> DataFrame:
     )
 
 
-MAX_PROFILES = 10_000
-
-
 def _profile_literals(profiles: DataFrame) -> Column:
-    """The profile table as one literal array of structs (a bounded config table)."""
-    rows = profiles.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} profiles")
+    """The profile table, which is configuration, as one literal array of structs."""
     items = []
-    for r in rows:
+    for r in profiles.collect():
         items.append(F.struct(
             F.lit(r["profile"]).alias("profile"),
             F.array(*[F.lit(x) for x in (r["languages"] or [])]).cast("array<string>").alias("languages"),
@@ -118,10 +114,10 @@ def route(rows: DataFrame, profiles: DataFrame,
     return out.select(*rows.columns, *[F.col(f"_p.{c}").alias(c) for c in PROFILE_ATTRS])
 
 
-def with_vendor_lines(routed: DataFrame, order_line: DataFrame, bib_field: DataFrame) -> DataFrame:
-    """Attach order lines (one row per line) and the publication place to rows
-    of profiles that ask for them; bibs without order lines drop from those
-    profiles. Other profiles get NULL line columns.
+def with_vendor_lines(routed: DataFrame, order_line: DataFrame) -> DataFrame:
+    """Attach order lines (one row per line) to rows of profiles that ask for
+    them; bibs without order lines drop from those profiles. Other profiles get
+    NULL line columns.
 
     One left join whose condition includes the profile's ``with_vendor``
     flag, so the candidate plan is computed once for all profiles.
@@ -132,8 +128,7 @@ def with_vendor_lines(routed: DataFrame, order_line: DataFrame, bib_field: DataF
         F.col("bib_id").alias("_ol_bib"), "line_item_id", "po_id", "vendor_code"
     )
     joined = routed.join(lines, (F.col("bib_id") == F.col("_ol_bib")) & F.col("with_vendor"), "left")
-    kept = joined.where(~F.col("with_vendor") | F.col("line_item_id").isNotNull()).drop("_ol_bib")
-    return kept.join(local_fields.publication_place(bib_field), "bib_id", "left")
+    return joined.where(~F.col("with_vendor") | F.col("line_item_id").isNotNull()).drop("_ol_bib")
 
 
 def candidates(cat: Catalog, profiles: DataFrame) -> DataFrame:
@@ -147,11 +142,14 @@ def candidates(cat: Catalog, profiles: DataFrame) -> DataFrame:
     locs = per_location.select("location_id").distinct()
     if is_small(per_location):
         per_location, locs = F.broadcast(per_location), F.broadcast(locs)
-    base = holdings.candidate_base(cat, locations=locs).withColumn(
+    # the place goes to the bibs, of which there is one row each, and not to
+    # the candidates, of which one bib may hold a third
+    placed = replace(cat, bib_text=cat.bib_text.join(local_fields.publication_place(cat.bib_field), "bib_id", "left"))
+    base = holdings.candidate_base(placed, locations=locs).withColumn(
         "title", repair_title(F.col("title_brief"))
     )
     routed = route(base, profiles, locations=per_location)
-    return with_vendor_lines(routed, cat.order_line, cat.bib_field)
+    return with_vendor_lines(routed, cat.order_line)
 
 
 def backlog_by_profile_test(cat: Catalog, profiles: DataFrame, test: str) -> DataFrame:

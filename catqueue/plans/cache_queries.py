@@ -10,7 +10,7 @@ from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import sinks
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
-from catqueue.workspace import materialize, run_dir
+from catqueue.workspace import materialize, run_dir, stored
 
 
 def _marked(spark: SparkSession, base: str) -> tuple[Inputs, DataFrame]:
@@ -67,7 +67,8 @@ def cache_upsert(spark: SparkSession, base: str) -> DataFrame:
     looked = classify.verdict(
         classify.enrich(m.where(F.col("state") != "fresh"), classify.latest_responses(inp.responses))
     )
-    nxt = cache_ops.upsert(inp.cache, cache_ops.upsert_rows(looked, AS_OF))
+    today = stored(cache_ops.upsert_rows(looked, AS_OF), "verdicts")  # read as replacements and as new rows
+    nxt = cache_ops.upsert(inp.cache, today)
     store = sinks.CacheStore(spark, run_dir(spark, "cache"))
     store.write(nxt)
     return store.read()

@@ -19,8 +19,15 @@ from catqueue import schemas
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(schemas.ALL_TABLES[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """Read ``<base>/<name>.parquet``; a declared column that the file lacks or
+    has in another type is an error."""
+    found = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    types = {f.name: f.dataType for f in found.schema}
+    wrong = [f"{f.name}: {types[f.name].simpleString() if f.name in types else 'missing'}, not {f.dataType.simpleString()}"
+             for f in schemas.ALL_TABLES[name] if types.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{name} differs from its schema: {'; '.join(wrong)}")
+    return found.select(*schemas.ALL_TABLES[name].names)
 
 
 @dataclass(frozen=True)

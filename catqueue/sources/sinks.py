@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from catqueue import schemas
 from catqueue.functions.text import csv_field, spreadsheet_text
+from catqueue.workspace import stored
 
 BOM = "\ufeff"
 CRLF = "\r\n"
@@ -141,15 +142,16 @@ def write_stage(staged: DataFrame, profiles: list[str], path: str) -> None:
     profile the run covered has a folder and its previous stage is replaced.
     """
     spark = staged.sparkSession
+    staged = stored(staged.select("profile", *STAGE_COLUMNS), "stage")
+    present = {r.profile for r in staged.select("profile").distinct().collect()}
     (
-        staged.select("profile", *STAGE_COLUMNS)
+        staged
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**STAGE_OPTIONS)
         .partitionBy("profile")
         .csv(path)
     )
-    present = set(_partition_values(spark, path, "profile"))
     for name in profiles:
         if name not in present:
             (
@@ -161,19 +163,6 @@ def write_stage(staged: DataFrame, profiles: list[str], path: str) -> None:
             )
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders written under ``path`` (a
-    listing of the output, not a pass over the data)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    prefix = f"{column}="
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return [unquote(n[len(prefix):]) for n in names if n.startswith(prefix)]
-
-
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([*schemas.STAGED_CANDIDATE.fields, T.StructField("profile", T.StringType())])
     raw = spark.read.schema(schema).options(**STAGE_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)

@@ -132,3 +132,31 @@ def test_outcomes_of_damaged_bodies(spark):
     for k, (_s, b, outcome, reason) in bodies.items():
         assert got[k] == (outcome, reason), k
         assert analyze(_s, b)["outcome"] == outcome, k
+
+
+MARC = 'xmlns="http://www.loc.gov/MARC21/slim"'
+FIELDS = (
+    "<leader>00000cam a2200000 a 4500</leader><controlfield tag='001'>ocm1</controlfield>"
+    "<controlfield tag='008'>" + "x" * 40 + "</controlfield>"
+    "<datafield tag='050' ind1=' ' ind2='0'><subfield code='a'> </subfield><subfield code='b'>.A1</subfield></datafield>"
+)
+# Bodies made up for the test: what surrounds a record decides whether it counts.
+SURROUNDED = {
+    f"<record {MARC}>{FIELDS}</record><!-- end --> ": "found",
+    f"<record {MARC}>{FIELDS}</record>text after it": "malformed",
+    f"<record {MARC}>{FIELDS}</record><record/>": "malformed",
+    f"<record xmlns='urn:other' xmlns:m='http://www.loc.gov/MARC21/slim'>{FIELDS}</record>": "malformed",
+    f"<collection xmlns='urn:other'><record {MARC}>{FIELDS}</record></collection>": "found",
+    "<!DOCTYPE diagnostics><?note a?><!-- b --><diagnostics><message/></diagnostics>": "not_found",
+}
+
+
+def test_what_surrounds_a_record_decides_its_outcome(spark):
+    rows = [(str(i), 200, body) for i, body in enumerate(SURROUNDED)]
+    parsed = resp.parsed_responses(spark.createDataFrame(rows, "id string, status int, body string"))
+    assert {r.body: r.outcome for r in parsed.collect()} == SURROUNDED
+
+
+def test_text_of_blanks_is_kept(spark):
+    row = resp.parsed_responses(spark.createDataFrame([(200, next(iter(SURROUNDED)))], "status int, body string")).first()
+    assert [s.value for s in row.marc.datafields[0].subfields] == [" ", ".A1"]

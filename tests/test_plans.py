@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from catqueue.operators import classify
 from catqueue.plans import (
     backlog_queries as bq,
     cache_queries as cq,
@@ -17,6 +18,7 @@ from catqueue.plans import (
     trend_queries as tq,
 )
 from catqueue.sources import responses as resp
+from catqueue.workspace import stored
 from tests.conftest import data_dir
 
 LAZY = [
@@ -68,13 +70,20 @@ def test_candidates_are_planned_once_for_all_profiles(spark):
     assert plan.count("item_status.parquet") == 1
 
 
-@pytest.mark.parametrize("query", [lq.marc_parse, lq.response_outcome, lq.pcc_flag, lq.copy_verdict,
-                                   pq.picklist_policy], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [lq.marc_parse, lq.response_outcome, lq.pcc_flag], ids=lambda q: q.__name__)
 def test_each_body_is_parsed_once(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml(") == 1
 
 
+@pytest.mark.parametrize("query", [lq.copy_verdict, pq.picklist_policy], ids=lambda q: q.__name__)
+def test_classification_parses_each_body_once_and_reads_the_stored_facts(spark, query, monkeypatch):
+    plans = []
+    monkeypatch.setattr(classify, "stored", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df, name))
+    assert "from_xml(" not in query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count("from_xml(") for plan in plans] == [1]
+
+
 def test_quarantine_parses_each_body_once(spark):
     df = resp.quarantine(resp.read_responses(spark, f"{data_dir('sf0.001')}/lookup_response.parquet"))
     assert df._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
