@@ -31,6 +31,9 @@ MARC_NAMESPACE = "http://www.loc.gov/MARC21/slim"
 # absent and 677 present, as in the catalog's established rule).
 SUBJECT_TAGS = ("600", "610", "611", "650", "651", "654", "655", "656", "658", "677")
 
+# The subject tags as the selection policy documents them: 65x without 653.
+DOCUMENTED_SUBJECT_TAGS = ("600", "610", "611", "650", "651", "652", "654", "655", "656", "657", "658", "659")
+
 # Encoding levels the members_by_level policy reports (' ' is full level).
 REPORTED_LEVELS = ("I", "L", "4", " ")
 
@@ -220,6 +223,12 @@ def subject_flags(m: Column, subject_tags: tuple[str, ...] = SUBJECT_TAGS) -> di
     }
 
 
+def subject_fields(m: Column) -> Column:
+    """The distinct tags of the record's 6xx fields."""
+    subjects = F.filter(m["datafields"], lambda d: F.coalesce(d["tag"].startswith("6"), F.lit(False)))
+    return F.array_distinct(F.transform(subjects, lambda d: d["tag"]))
+
+
 def call_number_list(m: Column) -> Column:
     """Every 050$a, then every 090$a, joined with '|'."""
     return F.array_join(F.concat(subfield_values(m, "050", "a"), subfield_values(m, "090", "a")), "|")

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catqueue import schemas
 from catqueue.functions.text import empty_to_null, isbn_key
 from catqueue.operators import classify
+from catqueue.operators.holdings import IN_PROCESS, no_call_number
+from catqueue.sources.catalog import Catalog
 
 CACHE_KEY = ["item_id", "isbn", "rule"]
 CACHE_COLUMNS = [f.name for f in schemas.VERDICT_CACHE.fields]
@@ -103,8 +105,9 @@ def lookup_verdicts(cands: DataFrame, latest: DataFrame, lookup: Column | None =
     )
 
 
-def upsert_rows(classified: DataFrame, as_of: dt.date) -> DataFrame:
+def upsert_rows(classified: DataFrame, as_of: dt.date | Column) -> DataFrame:
     """Today's cache rows: one per new or stale key whose outcome is known.
+    ``as_of`` dates the verdicts.
 
     ``classified`` are new/stale candidates after :func:`classify.verdict`.
     Failed and malformed keys produce no row, so their old row survives.
@@ -127,13 +130,14 @@ def upsert_rows(classified: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("pcc").alias("pcc"),
         F.col("lc_copy").alias("lc_copy"),
         rec("r_cat_lang").alias("cat_lang"),
+        F.lit(as_of).alias("date"),
     )
     rows = known.select(
         "item_id", F.col("cache_isbn").alias("isbn"), "rule", values.alias("v")
     ).groupBy(*CACHE_KEY).agg(F.min("v").alias("v"))
     return rows.select(
         "item_id", "v.lang", "v.guess", "isbn", "v.elvi", "v.lit", "v.oclcnum",
-        F.lit(as_of).alias("date"), "v.callno", "v.pcc", "v.lc_copy", "rule", "v.cat_lang",
+        "v.date", "v.callno", "v.pcc", "v.lc_copy", "rule", "v.cat_lang",
     )
 
 
@@ -159,3 +163,39 @@ def cache_report(cache: DataFrame, as_of: dt.date, max_age: int = DEFAULT_MAX_AG
             F.sum(F.when(F.col("guess") == "", 1).otherwise(0)).cast("long").alias("unknown"),
         )
     )
+
+
+def rebuilt_rows(cands: DataFrame, facts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Cache rows made anew from landed responses, for a cache that was lost.
+
+    Each candidate key with an ISBN takes its newest response up to ``as_of``
+    that was found or not found, dated by its fetch; later failures do not hide
+    it. Keys without such a response get no row.
+    """
+    usable = facts.where(F.col("outcome").isin("found", "not_found") & (F.to_date("fetched_at") <= F.lit(as_of)))
+    keys = cands.where(F.col("clean_isbn").isNotNull()).select("item_id", "clean_isbn", "rule", "id_type").distinct()
+    answered = classify.enrich(keys, classify.latest_from_facts(usable)).where(F.col("r_outcome").isNotNull())
+    # a key has one row per id type that its profiles look it up by
+    newest = Window.partitionBy("item_id", "clean_isbn", "rule").orderBy(F.desc("r_fetched_at"), "id_type")
+    answered = answered.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+    judged = classify.verdict(answered).withColumns({"state": F.lit("new"), "cache_isbn": F.col("clean_isbn")})
+    return upsert_rows(judged, F.to_date("r_fetched_at"))
+
+
+def verdict_yield(cache: DataFrame, cat: Catalog) -> DataFrame:
+    """What became of the items of cached verdicts, per rule and guess: gone,
+    cataloged, still waiting (In Process) or moved on without a call number."""
+    items = cat.item.select("item_id", "mfhd_id").join(
+        cat.mfhd_master.select("mfhd_id", no_call_number(F.col("normalized_call_no")).alias("open")), "mfhd_id")
+    waiting = cat.item_status.where(F.col("item_status") == IN_PROCESS).select("item_id", F.lit(True).alias("waits")).distinct()
+    # few verdicts an item: counted per item before the catalog joins
+    verdicts = cache.groupBy("item_id", "rule", "guess").agg(F.count(F.lit(1)).alias("n"))
+    fate = (
+        F.when(F.col("open").isNull(), "gone").when(~F.col("open"), "cataloged")
+        .when(F.col("waits"), "waiting").otherwise("moved")
+    )
+    followed = verdicts.join(items, "item_id", "left").join(waiting, "item_id", "left").withColumn("fate", fate)
+    counts = [F.sum(F.when(F.col("fate") == f, F.col("n")).otherwise(0)).alias(f) for f in ("gone", "cataloged", "waiting", "moved")]
+    decided = F.col("cataloged") + F.col("waiting")
+    return followed.groupBy("rule", "guess").agg(F.sum("n").alias("verdicts"), *counts).withColumn(
+        "cataloged_rate", F.when(decided > 0, F.col("cataloged") / decided))

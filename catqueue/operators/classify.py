@@ -30,13 +30,14 @@ _LATEST_COLS = ["status", "fetched_at", "outcome", *resp.RECORD_FACTS,
                 "member_standard", "member_dvd", "member_recap"]
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Newest fetch per identifier with outcome, record facts and verdicts.
+def latest_responses(responses: DataFrame, subject_tags: tuple[str, ...] | None = None) -> DataFrame:
+    """Newest fetch per identifier with outcome, record facts and verdicts
+    (``subject_tags`` as in :func:`catqueue.sources.responses.with_members`).
 
     The table is stored, so that a join on the identifier reads it through a
     plain shuffle, which adaptive execution can split at a hot identifier.
     """
-    return stored(resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False))), "latest-responses")
+    return stored(resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False), subject_tags)), "latest-responses")
 
 
 def latest_from_facts(facts: DataFrame) -> DataFrame:
@@ -71,6 +72,15 @@ def enrich(cands: DataFrame, latest: DataFrame, lookup: Column | None = None) ->
     return joined.drop("_id_type", "_id", "_key")
 
 
+def _by_rule(prefix: str) -> Column:
+    rule = F.col("rule")
+    return (
+        F.when(rule == "standard", F.col(f"{prefix}standard"))
+        .when(rule == "dvd", F.col(f"{prefix}dvd"))
+        .when(rule == "recap", F.col(f"{prefix}recap"))
+    )
+
+
 def verdict(enriched: DataFrame) -> DataFrame:
     """Add ``outcome``, ``guess``, ``pcc`` and ``lc_copy`` under each row's rule."""
     outcome = (
@@ -78,11 +88,7 @@ def verdict(enriched: DataFrame) -> DataFrame:
         .when(F.col("r_outcome").isNull(), F.lit("failed"))
         .otherwise(F.col("r_outcome"))
     )
-    member = (
-        F.when(F.col("rule") == "standard", F.col("r_member_standard"))
-        .when(F.col("rule") == "dvd", F.col("r_member_dvd"))
-        .when(F.col("rule") == "recap", F.col("r_member_recap"))
-    )
+    member = _by_rule("r_member_")
     found = outcome == "found"
     guess = (
         F.when(found & F.coalesce(member, F.lit(False)), F.lit(MEMBER))
@@ -102,3 +108,41 @@ def verdict(enriched: DataFrame) -> DataFrame:
 def classify(cands: DataFrame, responses: DataFrame) -> DataFrame:
     """Candidates with outcome and verdict from their newest response (no cache)."""
     return verdict(enrich(cands, latest_responses(responses)))
+
+
+def subject_list_change(cands: DataFrame, profiles: DataFrame, latest: DataFrame, subject_tags: tuple[str, ...]) -> DataFrame:
+    """Per profile, the candidate rows that are member copy before and after
+    ``subject_tags`` replace the tags that ``latest`` was judged by, with the
+    rows gained and lost. Candidates are counted per identifier before the join.
+    """
+    before = latest.where(F.col("outcome") == "found").withColumnsRenamed(
+        {f"member_{rule}": f"before_{rule}" for rule in ("standard", "dvd", "recap")})
+    both = resp.with_members(before, subject_tags)
+    wanted = cands.groupBy("profile", "rule", "id_type", F.col("clean_isbn").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    was, now = [F.coalesce(_by_rule(prefix), F.lit(False)) for prefix in ("before_", "member_")]
+    judged = wanted.join(both, ["id_type", "id"]).select("profile", "rows", was.alias("was"), now.alias("now"))
+    counts = {"members_before": "was", "members_after": "now", "gained": "now AND NOT was", "lost": "was AND NOT now"}
+    sums = judged.groupBy("profile").agg(*[F.sum(F.when(F.expr(test), F.col("rows"))).alias(name) for name, test in counts.items()])
+    return profiles.select("profile").join(sums, "profile", "left").select(
+        "profile", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts])
+
+
+def record_mismatches(cands: DataFrame, latest: DataFrame) -> DataFrame:
+    """Bibs whose newest found record has another language or record type.
+
+    Languages are compared when both are codes of a single language, types
+    when the bib has a format.
+    """
+    bibs = cands.where(F.col("clean_isbn").isNotNull()).groupBy(
+        "bib_id", "id_type", F.col("clean_isbn").alias("id"), "language", "bib_format"
+    ).agg(F.countDistinct("item_id").alias("items"))
+    records = latest.where(F.col("outcome") == "found").select("id_type", "id", "rec_lang", "record_type", "oclcnum")
+    ours, theirs = [F.lower(F.trim(F.col(c))) for c in ("language", "rec_lang")]
+    language = ours != theirs
+    for code in (ours, theirs):
+        language = language & code.rlike(r"^[a-z]{3}\z") & ~code.isin("und", "mul", "zxx")
+    kind = (F.col("bib_format") != "") & (F.substring("bib_format", 1, 1) != F.col("record_type"))
+    return bibs.join(records, ["id_type", "id"]).select(
+        "bib_id", "id_type", "id", "items", "language", "rec_lang", "bib_format", "record_type", "oclcnum",
+        F.coalesce(language, F.lit(False)).alias("language_differs"), F.coalesce(kind, F.lit(False)).alias("type_differs"),
+    ).where("language_differs OR type_differs")

@@ -28,9 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catqueue.functions.dates import days_until, whole_years
+from catqueue.operators import ordering
 from catqueue.operators.classify import MEMBER, NOT_MEMBER
 from catqueue.operators.sizing import broadcast_if_small
+from catqueue.workspace import stored
 
+# Facts of a bib and its identifier, known for every logged lookup.
+LOG_FEATURES = ["rule", "language", "bib_format", "pub_place", "isbn_block"]
 FEATURES = ["rule", "language", "bib_format", "location_id", "pub_place", "isbn_block", "age_years"]
 
 
@@ -59,7 +63,7 @@ def _logit(p: Column) -> Column:
     return F.log(p / (F.lit(1.0) - p))
 
 
-def fit(examples: DataFrame, alpha: float = 10.0) -> tuple[DataFrame, dict[str, DataFrame]]:
+def fit(examples: DataFrame, alpha: float = 10.0, features: list[str] = FEATURES) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The prior (one row: n, members, p0) and one offset table per feature."""
     prior = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("y"), F.lit(0)).alias("members")).select(
         "n", "members",
@@ -67,7 +71,7 @@ def fit(examples: DataFrame, alpha: float = 10.0) -> tuple[DataFrame, dict[str,
     )
     p0 = prior.first()["p0"]
     tables = {}
-    for f in FEATURES:
+    for f in features:
         agg = examples.where(F.col(f"f_{f}").isNotNull()).groupBy(f"f_{f}").agg(
             F.count(F.lit(1)).alias("n"), F.sum("y").alias("m")
         )
@@ -83,9 +87,46 @@ def score(rows: DataFrame, prior: DataFrame, tables: dict[str, DataFrame]) -> Da
     for f, t in tables.items():
         out = out.join(broadcast_if_small(t), f"f_{f}", "left")
     z = F.lit(math.log(p0 / (1.0 - p0)))
-    for f in FEATURES:
+    for f in tables:
         z = z + F.coalesce(F.col(f"w_{f}"), F.lit(0.0))
     return out.withColumn("p_member", F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).drop(
-        *[f"w_{f}" for f in FEATURES]
+        *[f"w_{f}" for f in tables]
     )
 
+
+
+def _log_features(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("isbn_block", F.substring("id", 1, 7))
+    return rows.select("*", *[F.col(f).cast("string").alias(f"f_{f}") for f in LOG_FEATURES])
+
+
+def identifier_likelihood(wanted: DataFrame, log: DataFrame, bibs: DataFrame, as_of: dt.date) -> DataFrame:
+    """(id_type, id, likelihood): the chance that a lookup finds member copy.
+
+    ``wanted`` are candidates to look up (id_type, id and ``LOG_FEATURES`` but
+    the ISBN block), ``log`` earlier verdicts, ``bibs`` the facts of the logged
+    bibs. The estimate from facts counts as much as one earlier verdict on the
+    same identifier. An identifier that was looked up often is one example for
+    each bib and rule, so that it does not outweigh the others.
+    """
+    member = (F.col("guess") == MEMBER).cast("double")
+    known = log.where((F.col("guess") != "") & (F.col("verdict_date") < F.lit(as_of)))
+    examples = known.groupBy("bib_id", "id_type", "id", "rule").agg(F.avg(member).alias("y")).join(bibs, "bib_id", "left")
+    scored = score(_log_features(wanted.distinct()), *fit(stored(_log_features(examples), "examples"), features=LOG_FEATURES))
+    own = known.groupBy("id_type", "id").agg(F.count(F.lit(1)).alias("n"), F.sum(member).alias("members"))
+    expected = scored.groupBy("id_type", "id").agg(F.avg("p_member").alias("p")).join(own, ["id_type", "id"], "left")
+    likelihood = (F.col("p") + F.coalesce("members", F.lit(0.0))) / (F.coalesce("n", F.lit(0)) + 1)
+    return expected.select("id_type", "id", F.round(likelihood, 9).alias("likelihood"))
+
+
+def schedule_lookups(likely: DataFrame, as_of: dt.date, daily_quota: int) -> DataFrame:
+    """Rank identifiers by likelihood and give each a day, ``daily_quota`` a
+    day, from ``as_of`` on. Lookups run from Tuesday to Saturday."""
+    since_tuesday = (as_of.weekday() - 1) % 7
+    if since_tuesday > 4:   # Sunday or Monday: start on the next Tuesday
+        since_tuesday -= 7
+    tuesday, skipped = as_of - dt.timedelta(days=since_tuesday), max(since_tuesday, 0)
+    ranked = ordering.number_rows(likely, [], [F.desc("likelihood"), F.asc("id_type"), F.asc("id")], "priority")
+    day = F.floor((F.col("priority") - 1) / daily_quota) + skipped
+    date = F.date_add(F.lit(tuesday), (F.floor(day / 5) * 7 + day % 5).cast("int"))
+    return ranked.select("priority", "id_type", "id", "likelihood", date.alias("lookup_date"))

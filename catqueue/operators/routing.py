@@ -17,7 +17,9 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from catqueue import schemas
 from catqueue.functions.text import clean_isbn, repair_title
 from catqueue.operators import holdings, local_fields
 from catqueue.operators.sizing import broadcast_if_small, is_small
@@ -56,6 +58,9 @@ def profile_locations(profiles: DataFrame) -> DataFrame:
     )
 
 
+_LITERAL_FIELDS = ["profile", "languages", "negate", "isbn_policy", "format_prefix", "rule", "policy", "with_vendor", "id_type", "locations"]
+
+
 def _profile_literals(profiles: DataFrame) -> Column:
     """The profile table, which is configuration, as one literal array of structs."""
     items = []
@@ -70,8 +75,9 @@ def _profile_literals(profiles: DataFrame) -> Column:
             F.lit(r["policy"]).alias("policy"),
             F.lit(r["with_vendor"]).alias("with_vendor"),
             F.lit(r["id_type"]).alias("id_type"),
+            F.array(*[F.lit(x) for x in (r["locations"] or [])]).cast("array<int>").alias("locations"),
         ))
-    return F.array(*items)
+    return F.array(*items).cast(T.ArrayType(T.StructType([schemas.HOLD_PROFILE[c] for c in _LITERAL_FIELDS])))
 
 
 def _conditions(tests, language, isbn, clean, bib_format, p) -> Column:
@@ -155,3 +161,38 @@ def candidates(cat: Catalog, profiles: DataFrame) -> DataFrame:
 def backlog_by_profile_test(cat: Catalog, profiles: DataFrame, test: str) -> DataFrame:
     """Backlog rows (status 22, no call number) passing one profile test only."""
     return route(holdings.backlog_rows(cat), profiles, tests=(test,))
+
+
+def unrouted_backlog(cat: Catalog, profiles: DataFrame) -> DataFrame:
+    """Backlog (item, bib) pairs that reach no picklist, with the ``reason``:
+    the first test that keeps a row off every profile.
+
+    Tests of the row itself come first (barcode, suppressed, done), then the
+    profiles' tests, each applied to the profiles that passed those before.
+    """
+    rows = holdings.backlog_rows(cat).dropDuplicates(["item_id", "bib_id"])
+    marks = {
+        "barcode": cat.item_barcode.select("item_id").distinct(),
+        "done": local_fields.marked_bibs(cat.bib_field),
+        "ordered": cat.order_line.select("bib_id").distinct(),
+    }
+    for name, having in marks.items():
+        rows = rows.join(having.withColumn(name, F.lit(True)), having.columns, "left")
+    language, isbn, bib_format = F.col("language"), F.col("isbn"), F.col("bib_format")
+    tests = {
+        "location": lambda p: F.array_contains(p["locations"], F.col("location_id")),
+        "language": lambda p: language_test(language, p["languages"], p["negate"]),
+        "format": lambda p: format_test(p["format_prefix"], bib_format),
+        "isbn": lambda p: isbn_test(p["isbn_policy"], isbn, clean_isbn(isbn)),
+        "order": lambda p: ~p["with_vendor"] | F.col("ordered").isNotNull(),
+    }
+    reason = (
+        F.when(F.col("barcode").isNull(), "barcode")
+        .when(~F.col("suppress_in_opac").eqNullSafe("N"), "suppressed")
+        .when(F.col("done").isNotNull(), "done")
+    )
+    passing = _profile_literals(profiles)
+    for name, test in tests.items():
+        passing = F.filter(passing, test)
+        reason = reason.when(F.size(passing) == 0, name)
+    return rows.select("item_id", "bib_id", "language", "location_id", "bib_format", reason.alias("reason")).where("reason IS NOT NULL")

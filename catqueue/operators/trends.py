@@ -68,3 +68,22 @@ def mark_latest(scaled: DataFrame, latest: DataFrame) -> DataFrame:
     return scaled.join(tag, "run_seq", "left").select(
         *scaled.columns, F.coalesce("_latest", F.lit(False)).alias("latest")
     )
+
+
+def quarterly_trends(history: DataFrame) -> DataFrame:
+    """Each profile's last, lowest and highest count per calendar quarter, with
+    its band in the quarter's stack (profiles upon each other by name).
+
+    Every profile has a row for every quarter of the history. Of several counts
+    on one date only the last appended one is a point.
+    """
+    points = history.groupBy("profile", "date").agg(F.max_by("count", "run_seq").alias("n"))
+    seen = points.groupBy("profile", F.trunc("date", "quarter").alias("quarter")).agg(
+        F.max_by("n", "date").alias("count"), F.min("n").alias("low"), F.max("n").alias("high"))
+    span = history.agg(F.trunc(F.min("date"), "quarter").alias("first"), F.trunc(F.max("date"), "quarter").alias("last")).first()
+    quarters = F.sequence(*[F.lit(day).cast("date") for day in span], F.expr("INTERVAL 3 MONTHS"))
+    grid = history.select("profile").distinct().select("profile", F.explode(quarters).alias("quarter"))
+    height = F.coalesce("count", F.lit(0))
+    top = F.sum(height).over(Window.partitionBy("quarter").orderBy("profile"))
+    return grid.join(seen, ["profile", "quarter"], "left").select(
+        "quarter", "profile", "count", "low", "high", (top - height).alias("stack_from"), top.alias("stack_to"))

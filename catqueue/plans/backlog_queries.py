@@ -69,6 +69,12 @@ def backlog_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
     ).select("lang", "rows", "max_days", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
 
 
+def unrouted_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Backlog that no profile picks up, with the test that keeps it off."""
+    inp = Inputs(spark, base)
+    return routing.unrouted_backlog(inp.cat, inp.profiles)
+
+
 def backlog_age_by_profile(spark: SparkSession, base: str) -> DataFrame:
     """Candidate rows, distinct items and oldest/newest item per profile."""
     inp = Inputs(spark, base)
@@ -214,3 +220,25 @@ SELECT b.item_id, b.mfhd_id, l.bibs, count(*) AS rows, l.min_bib_id
 FROM backlog b JOIN links l ON l.mfhd_id = b.mfhd_id
 GROUP BY b.item_id, b.mfhd_id, l.bibs, l.min_bib_id
 """
+
+UNROUTED_BACKLOG_SQL = with_ctes(CANDIDATES_CTE) + """,
+rows AS (
+  SELECT DISTINCT b.item_id, b.bib_id, b.language, b.location_id, b.bib_format, b.isbn, b.suppress_in_opac,
+         regexp_extract(b.isbn, '^(\\S*)', 1) AS clean
+  FROM backlog b ANTI JOIN cand c ON c.item_id = b.item_id AND c.bib_id = b.bib_id
+),
+tested AS (
+  SELECT r.*, list_contains(p.locations, r.location_id) AS t1,
+         t1 AND coalesce(list_contains(p.languages, r.language) <> p.negate, FALSE) AS t2,
+         t2 AND (p.format_prefix IS NULL OR coalesce(starts_with(r.bib_format, p.format_prefix), FALSE)) AS t3,
+         t3 AND (p.isbn_policy = 'any' OR coalesce(CASE p.isbn_policy WHEN 'raw' THEN r.isbn ELSE r.clean END, '') <> '') AS t4
+  FROM rows r CROSS JOIN hold_profile p
+)
+SELECT item_id, bib_id, any_value(language), any_value(location_id), any_value(bib_format),
+       CASE WHEN item_id NOT IN (SELECT item_id FROM item_barcode) THEN 'barcode'
+            WHEN any_value(suppress_in_opac) IS DISTINCT FROM 'N' THEN 'suppressed'
+            WHEN bib_id IN (SELECT bib_id FROM marked) THEN 'done'
+            WHEN NOT bool_or(t1) THEN 'location' WHEN NOT bool_or(t2) THEN 'language'
+            WHEN NOT bool_or(t3) THEN 'format' WHEN NOT bool_or(t4) THEN 'isbn' ELSE 'order' END AS reason
+FROM tested GROUP BY item_id, bib_id
+"""

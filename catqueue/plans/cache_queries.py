@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqueue.operators import cache as cache_ops
-from catqueue.operators import classify, likelihood, ordering, routing
+from catqueue.operators import classify, likelihood, local_fields, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
-from catqueue.sources import sinks
+from catqueue.sources import responses, sinks
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
 from catqueue.workspace import materialize, run_dir, stored
 
+#: An hour of lookups at 2.25 seconds each.
+DAILY_LOOKUPS = 1600
+
 
 def _marked(spark: SparkSession, base: str) -> tuple[Inputs, DataFrame]:
     inp = Inputs(spark, base)
@@ -79,6 +82,32 @@ def stale_cache_report(spark: SparkSession, base: str) -> DataFrame:
     return cache_ops.cache_report(Inputs(spark, base).cache, AS_OF, MAX_AGE)
 
 
+def cache_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """A lost cache made anew from landed lookups, written as a snapshot."""
+    inp = Inputs(spark, base)
+    facts = responses.with_members(responses.response_facts(inp.responses, distinct=False))
+    store = sinks.CacheStore(spark, run_dir(spark, "cache"))
+    store.write(cache_ops.rebuilt_rows(routing.candidates(inp.cat, inp.profiles), facts, AS_OF))
+    return store.read()
+
+
+def picklist_yield(spark: SparkSession, base: str) -> DataFrame:
+    """What became of the items of every cached verdict."""
+    inp = Inputs(spark, base)
+    return cache_ops.verdict_yield(inp.cache, inp.cat)
+
+
+def lookup_priority_worklist(spark: SparkSession, base: str, daily_quota: int = DAILY_LOOKUPS) -> DataFrame:
+    """Every identifier to look up with a run day, likely member copy first."""
+    inp, m = _marked(spark, base)
+    wanted = m.where((F.col("state") != "fresh") & F.col("clean_isbn").isNotNull()).select(
+        "id_type", F.col("clean_isbn").alias("id"), "rule", "language", "bib_format", "pub_place")
+    bibs = inp.cat.bib_text.select("bib_id", "language", "bib_format").join(
+        local_fields.publication_place(inp.cat.bib_field), "bib_id", "left")
+    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log, bibs, AS_OF)
+    return likelihood.schedule_lookups(likely, AS_OF, daily_quota)
+
+
 # --- result SQL (DuckDB) stating what the queries above return ----------
 
 _MARKED_CAND = """,
@@ -119,6 +148,36 @@ FROM (SELECT *, date_diff('day', DATE '2024-02-01', date) AS d,
 GROUP BY rule, state, future
 """
 
+PICKLIST_YIELD_SQL = """
+WITH fates AS (
+  SELECT v.rule, v.guess,
+         CASE WHEN m.mfhd_id IS NULL THEN 'gone' WHEN coalesce(m.normalized_call_no, '') <> '' THEN 'cataloged'
+              WHEN v.item_id IN (SELECT item_id FROM item_status WHERE item_status = 22) THEN 'waiting' ELSE 'moved' END AS fate
+  FROM verdict_cache v LEFT JOIN item i ON i.item_id = v.item_id LEFT JOIN mfhd_master m ON m.mfhd_id = i.mfhd_id
+)
+SELECT rule, guess, count(*), count(*) FILTER (fate = 'gone'), count(*) FILTER (fate = 'cataloged') AS c,
+       count(*) FILTER (fate = 'waiting') AS w, count(*) FILTER (fate = 'moved'), CASE WHEN c + w > 0 THEN c / (c + w) END
+FROM fates GROUP BY rule, guess
+"""
+
+CACHE_REBUILD_SQL = with_ctes(CANDIDATES_CTE) + """,
+usable AS (
+  SELECT DISTINCT ON (c.item_id, c.clean_isbn, c.rule) c.item_id, c.clean_isbn, c.rule, f.*, f.outcome = 'found' AS is_found
+  FROM cand c JOIN response_facts f ON f.id_type = c.id_type AND f.id = c.clean_isbn
+  WHERE f.outcome IN ('found', 'not_found') AND f.fetched_at < DATE '2024-02-02'
+  ORDER BY c.item_id, c.clean_isbn, c.rule, f.fetched_at DESC, c.id_type
+)
+SELECT item_id, CASE WHEN is_found THEN rec_lang ELSE '' END AS lang,
+       CASE WHEN NOT is_found THEN 'not found in oclc'
+            WHEN CASE rule WHEN 'standard' THEN member_standard WHEN 'dvd' THEN member_dvd ELSE member_recap END THEN 'member'
+            ELSE 'in oclc but not member' END AS guess,
+       clean_isbn AS isbn, CASE WHEN is_found THEN elvi ELSE '' END, CASE WHEN is_found THEN lit_form ELSE '' END,
+       CASE WHEN is_found THEN oclcnum ELSE '' END, fetched_at::DATE AS date, CASE WHEN is_found THEN callno ELSE '' END,
+       CASE WHEN is_found THEN pcc ELSE 'no' END, CASE WHEN is_found THEN lc_copy ELSE 'no' END, rule,
+       CASE WHEN is_found THEN cat_lang ELSE '' END
+FROM usable
+"""
+
 
 def member_copy_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Candidates needing a lookup, ranked per profile by estimated member chance."""

@@ -44,6 +44,10 @@ class Inputs:
     def cache(self) -> DataFrame:
         return catalog_src.read_cache(self.spark, self.path("verdict_cache"))
 
+    @cached_property
+    def verdict_log(self) -> DataFrame:
+        return catalog_src.read_table(self.spark, self.base, "verdict_log")
+
     @cached_property
     def history(self) -> DataFrame:
         return catalog_src.read_history(self.spark, self.base)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catqueue.functions import marc
 from catqueue.operators import classify, routing
 from catqueue.plans.inputs import Inputs
 from catqueue.plans.sql_common import COLD_VERDICT_CTE, with_ctes
@@ -138,13 +139,12 @@ def _cold(spark: SparkSession, base: str) -> tuple[Inputs, DataFrame]:
 
 
 def response_enrichment(spark: SparkSession, base: str) -> DataFrame:
-    """Each candidate with the newest response of its identifier, if any."""
+    """Each candidate with its lookup identifier and that one's newest response, if any."""
     inp = Inputs(spark, base)
     e = classify.enrich(routing.candidates(inp.cat, inp.profiles), classify.latest_responses(inp.responses))
-    has = F.col("r_outcome").isNotNull()
     return e.select(
         "profile", "item_id", "bib_id",
-        F.when(has, F.col("id_type")).alias("id_type"), F.when(has, F.col("clean_isbn")).alias("id"),
+        F.when(F.col("clean_isbn").isNotNull(), F.col("id_type")).alias("id_type"), F.col("clean_isbn").alias("id"),
         F.col("r_status").alias("status"), F.col("r_fetched_at").alias("fetched_at"),
     )
 
@@ -200,9 +200,49 @@ def pcc_lc_copy_share(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def subject_list_change(spark: SparkSession, base: str) -> DataFrame:
+    """Members each profile would gain and lose under the documented subject tags."""
+    inp = Inputs(spark, base)
+    return classify.subject_list_change(
+        routing.candidates(inp.cat, inp.profiles), inp.profiles, classify.latest_responses(inp.responses),
+        marc.DOCUMENTED_SUBJECT_TAGS,
+    )
+
+
+def record_match_check(spark: SparkSession, base: str) -> DataFrame:
+    """Bibs whose looked-up record has another language or type."""
+    inp = Inputs(spark, base)
+    return classify.record_mismatches(routing.candidates(inp.cat, inp.profiles), classify.latest_responses(inp.responses))
+
 
 # --- result SQL (DuckDB, with a response_facts view) --------------------
 
+RESPONSE_ENRICHMENT_SQL = with_ctes(COLD_VERDICT_CTE) + """
+SELECT c.profile, c.item_id, c.bib_id, CASE WHEN c.clean_isbn IS NOT NULL THEN c.id_type END AS id_type,
+       c.clean_isbn AS id, r.status, r.fetched_at
+FROM cand c
+LEFT JOIN (SELECT DISTINCT ON (id_type, id) * FROM lookup_response ORDER BY id_type, id, fetched_at DESC) r
+  ON r.id_type = c.id_type AND r.id = c.clean_isbn
+"""
+
+RECORD_MATCH_CHECK_SQL = with_ctes(COLD_VERDICT_CTE) + """,
+pairs AS (
+  SELECT c.bib_id, c.id_type, c.clean_isbn AS id, count(DISTINCT c.item_id) AS items, any_value(c.language) AS language,
+         any_value(l.rec_lang) AS rec_lang, any_value(c.bib_format) AS bib_format,
+         any_value(l.record_type) AS record_type, any_value(l.oclcnum) AS oclcnum
+  FROM cand c JOIN latest l ON l.id_type = c.id_type AND l.id = c.clean_isbn AND l.outcome = 'found'
+  GROUP BY c.bib_id, c.id_type, c.clean_isbn
+),
+compared AS (
+  SELECT *, coalesce(regexp_full_match(lower(trim(language)), '[a-z]{3}') AND regexp_full_match(lower(trim(rec_lang)), '[a-z]{3}')
+                     AND lower(trim(language)) NOT IN ('und', 'mul', 'zxx') AND lower(trim(rec_lang)) NOT IN ('und', 'mul', 'zxx')
+                     AND lower(trim(language)) <> lower(trim(rec_lang)), FALSE) AS language_differs,
+         coalesce(bib_format <> '' AND left(bib_format, 1) <> record_type, FALSE) AS type_differs
+  FROM pairs
+)
+SELECT * FROM compared WHERE language_differs OR type_differs
+"""
+
 COPY_VERDICT_SQL = with_ctes(COLD_VERDICT_CTE) + """
 SELECT profile, item_id, bib_id, outcome, guess, pcc_v AS pcc, lc_copy_v AS lc_copy FROM verdict
 """

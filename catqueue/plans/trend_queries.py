@@ -21,6 +21,11 @@ def trend_latest(spark: SparkSession, base: str) -> DataFrame:
     return trends.trend_latest(Inputs(spark, base).history)
 
 
+def quarterly_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Counts per profile and quarter, stacked."""
+    return trends.quarterly_trends(Inputs(spark, base).history)
+
+
 def _store(spark: SparkSession, inp: Inputs) -> HistoryStore:
     store = HistoryStore(spark, run_dir(spark, "history"))
     store.seed(inp.history)
@@ -65,3 +70,26 @@ SELECT profile, date, count, run_seq FROM (
   FROM count_history
 ) WHERE rn = 1
 """
+
+QUARTERLY_TRENDS_SQL = """
+WITH points AS (
+  SELECT profile, date, arg_max(count, run_seq) AS n FROM count_history GROUP BY profile, date
+),
+seen AS (
+  SELECT profile, date_trunc('quarter', date)::DATE AS quarter, arg_max(n, date) AS count, min(n) AS low, max(n) AS high
+  FROM points GROUP BY ALL
+),
+quarters AS (
+  SELECT unnest(generate_series(date_trunc('quarter', min(date)), date_trunc('quarter', max(date)), INTERVAL 3 MONTH))::DATE AS quarter
+  FROM count_history
+),
+grid AS (
+  SELECT q.quarter, p.profile, s.count, s.low, s.high
+  FROM quarters q CROSS JOIN (SELECT DISTINCT profile FROM count_history) p
+  LEFT JOIN seen s ON s.quarter = q.quarter AND s.profile = p.profile
+)
+SELECT quarter, profile, count, low, high,
+       coalesce(sum(count) OVER (PARTITION BY quarter ORDER BY profile ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT,
+       coalesce(sum(count) OVER (PARTITION BY quarter ORDER BY profile), 0)::BIGINT
+FROM grid
+"""

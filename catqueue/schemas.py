@@ -88,6 +88,16 @@ VERDICT_CACHE = T.StructType([
     T.StructField("cat_lang", T.StringType()),
 ])
 
+VERDICT_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("bib_id", T.LongType()),
+    T.StructField("id_type", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("guess", T.StringType()),
+    T.StructField("verdict_date", T.DateType()),
+])
+
 COUNT_HISTORY = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("count", T.LongType()),
@@ -123,6 +133,7 @@ ALL_TABLES = {
     **CATALOG_TABLES,
     "lookup_response": LOOKUP_RESPONSE,
     "verdict_cache": VERDICT_CACHE,
+    "verdict_log": VERDICT_LOG,
     "count_history": COUNT_HISTORY,
     "hold_profile": HOLD_PROFILE,
 }

@@ -26,7 +26,7 @@ LOOKUP_KEY = ["id_type", "id"]
 RECORD_FACTS = [
     "elvi", "record_type", "form_of_item", "lit_form", "rec_lang", "oclcnum",
     "callno", "cat_lang", "pcc", "lc_copy",
-    "has_050", "usable_050", "has_090", "usable_090", "has_subject", "has_lcsh",
+    "has_050", "usable_050", "has_090", "usable_090", "has_subject", "has_lcsh", "subject_fields",
 ]
 
 
@@ -78,6 +78,7 @@ def _fact_columns() -> tuple[Column, list[Column]]:
         "lc_copy": marc.lc_copy_flag(m),
         **marc.call_number_flags(m),
         **marc.subject_flags(m),
+        "subject_fields": marc.subject_fields(m),
     }
     return gen, [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
 
@@ -100,8 +101,14 @@ def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool
     return facts.dropDuplicates(RESPONSE_KEY) if distinct else facts
 
 
-def with_members(facts: DataFrame) -> DataFrame:
-    """Add the three member-copy verdicts to found-record facts (NULL otherwise)."""
+def with_members(facts: DataFrame, subject_tags: tuple[str, ...] | None = None) -> DataFrame:
+    """Add the three member-copy verdicts to found-record facts (NULL otherwise).
+
+    ``subject_tags`` replaces the tags that count as a subject heading.
+    """
+    if subject_tags is not None:
+        tags = F.array(*[F.lit(t) for t in subject_tags])
+        facts = facts.withColumn("has_subject", F.arrays_overlap("subject_fields", tags))
     return facts.select("*", *once("members", _member_columns))
 
 

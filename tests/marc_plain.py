@@ -18,7 +18,7 @@ def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1]
 
 
-def analyze(status, body) -> dict:
+def analyze(status, body, subjects=SUBJECTS) -> dict:
     out = {"outcome": None, "reason": None}
     if status != 200:
         out["outcome"] = "failed"
@@ -74,7 +74,7 @@ def analyze(status, body) -> dict:
     v090 = pos("090", 0) + pos("090", 1)
     usable050 = has050 and (not v050 or bool(re.search("[0-9]", v050[0])))
     usable090 = has090 and (not v090 or bool(re.search("[0-9]", v090[0])))
-    has_subject = any(t in SUBJECTS for t, *_ in dfs)
+    has_subject = any(t in subjects for t, *_ in dfs)
     has_lcsh = any((t or "").startswith("6") and i2 == "0" for t, _, i2, _ in dfs)
     lit, form = f008[33], f008[23]
     a042 = sub("042", "a")
@@ -89,6 +89,7 @@ def analyze(status, body) -> dict:
         and any(t == "050" and i2 == "0" for t, _, i2, _ in dfs) else "no",
         has_050=has050, usable_050=usable050, has_090=has090, usable_090=usable090,
         has_subject=has_subject, has_lcsh=has_lcsh,
+        subject_fields=list(dict.fromkeys(t for t, *_ in dfs if (t or "").startswith("6"))),
         member_standard=standard,
         member_dvd=(has_subject and has_lcsh) or standard,
         member_recap=(not has050) and (not has090) and has_subject and has_lcsh,

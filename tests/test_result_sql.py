@@ -30,6 +30,7 @@ CASES = [
     (bq.missing_902_join, bq.MISSING_902_SQL),
     (bq.barcode_anomalies, bq.BARCODE_ANOMALIES_SQL),
     (bq.bound_with_items, bq.BOUND_WITH_ITEMS_SQL),
+    (bq.unrouted_backlog, bq.UNROUTED_BACKLOG_SQL),
     (sq.holdings_join, sq.HOLDINGS_JOIN_SQL),
     (sq.in_process_filter, sq.IN_PROCESS_SQL),
     (sq.unsuppressed_filter, sq.UNSUPPRESSED_SQL),
@@ -54,6 +55,8 @@ CASES = [
     (cq.lookup_worklist, cq.LOOKUP_WORKLIST_SQL),
     (cq.cache_state_mix, cq.CACHE_STATE_MIX_SQL),
     (cq.stale_cache_report, cq.STALE_CACHE_REPORT_SQL),
+    (cq.picklist_yield, cq.PICKLIST_YIELD_SQL),
+    (tq.quarterly_trends, tq.QUARTERLY_TRENDS_SQL),
     (tq.trend_scale, tq.TREND_SCALE_SQL),
     (tq.trend_latest, tq.TREND_LATEST_SQL),
     (kq.catalog_link_check, kq.CATALOG_LINK_CHECK_SQL),
