@@ -31,10 +31,11 @@ from catqueue.functions.dates import days_until, whole_years
 from catqueue.operators import ordering
 from catqueue.operators.classify import MEMBER, NOT_MEMBER
 from catqueue.operators.sizing import broadcast_if_small
+from catqueue.sources.catalog import Catalog
 from catqueue.workspace import stored
 
-# Facts of a bib and its identifier, known for every logged lookup.
-LOG_FEATURES = ["rule", "language", "bib_format", "pub_place", "isbn_block"]
+# The rule and what the catalog knows of every bib (see ``bib_facts``).
+LOG_FEATURES = ["rule", "language", "bib_format", "location_id", "first_year"]
 FEATURES = ["rule", "language", "bib_format", "location_id", "pub_place", "isbn_block", "age_years"]
 
 
@@ -95,24 +96,33 @@ def score(rows: DataFrame, prior: DataFrame, tables: dict[str, DataFrame]) -> Da
 
 
 
-def _log_features(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("isbn_block", F.substring("id", 1, 7))
+def bib_facts(cat: Catalog) -> DataFrame:
+    """Each bib's language and format, its first holdings location and the year
+    of its first item."""
+    # one row per holdings record, of which one may hold a third of all items
+    arrived = cat.item.groupBy("mfhd_id").agg(F.year(F.min("create_date")).alias("year"))
+    held = cat.bib_mfhd.join(cat.mfhd_master, "mfhd_id").join(arrived, "mfhd_id", "left").groupBy("bib_id").agg(
+        F.min("location_id").alias("location_id"), F.min("year").alias("first_year"))
+    return cat.bib_text.select("bib_id", "language", "bib_format").join(held, "bib_id", "left")
+
+
+def _with_facts(rows: DataFrame, bibs: DataFrame) -> DataFrame:
+    rows = rows.join(bibs, "bib_id", "left")
     return rows.select("*", *[F.col(f).cast("string").alias(f"f_{f}") for f in LOG_FEATURES])
 
 
 def identifier_likelihood(wanted: DataFrame, log: DataFrame, bibs: DataFrame, as_of: dt.date) -> DataFrame:
     """(id_type, id, likelihood): the chance that a lookup finds member copy.
 
-    ``wanted`` are candidates to look up (id_type, id and ``LOG_FEATURES`` but
-    the ISBN block), ``log`` earlier verdicts, ``bibs`` the facts of the logged
-    bibs. The estimate from facts counts as much as one earlier verdict on the
+    ``wanted`` are candidates to look up (bib_id, id_type, id, rule), ``log``
+    earlier verdicts and ``bibs`` the :func:`bib_facts`. The estimate from facts counts as much as one earlier verdict on the
     same identifier. An identifier that was looked up often is one example for
     each bib and rule, so that it does not outweigh the others.
     """
     member = (F.col("guess") == MEMBER).cast("double")
     known = log.where((F.col("guess") != "") & (F.col("verdict_date") < F.lit(as_of)))
-    examples = known.groupBy("bib_id", "id_type", "id", "rule").agg(F.avg(member).alias("y")).join(bibs, "bib_id", "left")
-    scored = score(_log_features(wanted.distinct()), *fit(stored(_log_features(examples), "examples"), features=LOG_FEATURES))
+    examples = known.groupBy("bib_id", "id_type", "id", "rule").agg(F.avg(member).alias("y"))
+    scored = score(_with_facts(wanted.distinct(), bibs), *fit(stored(_with_facts(examples, bibs), "examples"), features=LOG_FEATURES))
     own = known.groupBy("id_type", "id").agg(F.count(F.lit(1)).alias("n"), F.sum(member).alias("members"))
     expected = scored.groupBy("id_type", "id").agg(F.avg("p_member").alias("p")).join(own, ["id_type", "id"], "left")
     likelihood = (F.col("p") + F.coalesce("members", F.lit(0.0))) / (F.coalesce("n", F.lit(0)) + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqueue.operators import cache as cache_ops
-from catqueue.operators import classify, likelihood, local_fields, ordering, routing
+from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import responses, sinks
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
@@ -101,10 +101,8 @@ def lookup_priority_worklist(spark: SparkSession, base: str, daily_quota: int =
     """Every identifier to look up with a run day, likely member copy first."""
     inp, m = _marked(spark, base)
     wanted = m.where((F.col("state") != "fresh") & F.col("clean_isbn").isNotNull()).select(
-        "id_type", F.col("clean_isbn").alias("id"), "rule", "language", "bib_format", "pub_place")
-    bibs = inp.cat.bib_text.select("bib_id", "language", "bib_format").join(
-        local_fields.publication_place(inp.cat.bib_field), "bib_id", "left")
-    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log, bibs, AS_OF)
+        "bib_id", "id_type", F.col("clean_isbn").alias("id"), "rule")
+    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log, likelihood.bib_facts(inp.cat), AS_OF)
     return likelihood.schedule_lookups(likely, AS_OF, daily_quota)
 
 

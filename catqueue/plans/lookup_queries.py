@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catqueue.functions import marc
 from catqueue.operators import classify, routing
 from catqueue.plans.inputs import Inputs
-from catqueue.plans.sql_common import COLD_VERDICT_CTE, with_ctes
+from catqueue.plans.sql_common import CANDIDATES_CTE, COLD_VERDICT_CTE, with_ctes
 from catqueue.sources import responses as resp
 from catqueue.workspace import run_dir
 
@@ -217,7 +217,7 @@ def record_match_check(spark: SparkSession, base: str) -> DataFrame:
 
 # --- result SQL (DuckDB, with a response_facts view) --------------------
 
-RESPONSE_ENRICHMENT_SQL = with_ctes(COLD_VERDICT_CTE) + """
+RESPONSE_ENRICHMENT_SQL = with_ctes(CANDIDATES_CTE) + """
 SELECT c.profile, c.item_id, c.bib_id, CASE WHEN c.clean_isbn IS NOT NULL THEN c.id_type END AS id_type,
        c.clean_isbn AS id, r.status, r.fetched_at
 FROM cand c

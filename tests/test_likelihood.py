@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from catqueue.operators import likelihood
-from catqueue.operators import local_fields
 from catqueue.plans import cache_queries as cq
 from catqueue.plans.inputs import AS_OF, Inputs
 from tests.conftest import data_dir
@@ -36,24 +35,20 @@ def test_lookups_start_on_a_run_day(spark, as_of, first):
 
 def test_facts_of_bibs_predict_unseen_identifiers(spark):
     inp = Inputs(spark, data_dir("sf0.1"))
-    bibs = inp.cat.bib_text.select("bib_id", "language", "bib_format").join(
-        local_fields.publication_place(inp.cat.bib_field), "bib_id", "left")
     hidden = F.crc32(F.concat("id_type", "id").cast("binary")) % 2 == 0
     past = inp.verdict_log.where(hidden & (F.col("guess") != ""))
     latest = past.groupBy("id_type", "id").agg(F.max_by("guess", "verdict_date").alias("guess"))
-    wanted = past.join(bibs, "bib_id", "left").select("id_type", "id", *[f for f in likelihood.LOG_FEATURES if f != "isbn_block"])
-    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log.where(~hidden), bibs, AS_OF)
+    wanted = past.select("bib_id", "id_type", "id", "rule")
+    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log.where(~hidden), likelihood.bib_facts(inp.cat), AS_OF)
     rows = likely.join(latest, ["id_type", "id"]).toPandas()
     member, rank = rows["guess"] == "member", rows["likelihood"].rank()
     auc = (rank[member].mean() - (member.sum() + 1) / 2) / (~member).sum()
-    assert auc >= 0.7
+    assert auc >= 0.75, auc
 
 
 def test_without_a_log_all_identifiers_are_alike(spark):
     inp = Inputs(spark, data_dir("odd"))
-    bibs = inp.cat.bib_text.select("bib_id", "language", "bib_format").withColumn("pub_place", F.lit("xxu"))
     wanted = spark.createDataFrame(
-        [("isbn", "1", "standard", "eng", "am", None), ("sn", "2", "dvd", None, "gm", "fr ")],
-        "id_type string, id string, rule string, language string, bib_format string, pub_place string")
-    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log.where("false"), bibs, AS_OF)
+        [(1, "isbn", "1", "standard"), (None, "sn", "2", "dvd")], "bib_id long, id_type string, id string, rule string")
+    likely = likelihood.identifier_likelihood(wanted, inp.verdict_log.where("false"), likelihood.bib_facts(inp.cat), AS_OF)
     assert [r.likelihood for r in likely.collect()] == [0.5, 0.5]
