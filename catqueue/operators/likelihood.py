@@ -1,22 +1,14 @@
-"""Which candidates are most likely member copy, before looking them up.
+"""Which identifiers are most likely member copy, before looking them up.
 
-Lookups are rate-limited, so candidates that need one are ranked by their
-estimated chance of member copy. The estimate is a smoothed naive-Bayes
-score learned from the cache: every cached verdict for a found record
-(member or not) is a labelled example, described by catalog facts known
-before any lookup:
-
-* the profile's member rule, catalog language and bib format,
-* the holdings location and the publication place of the local 008,
-* the ISBN's first seven characters (prefix, group and publisher block),
-* the item's age in whole years.
+Lookups are rate-limited, so those that are still needed are ranked by their
+estimated chance of member copy. The estimate is a smoothed naive-Bayes score
+learned from known verdicts, each described by its rule and by what the
+catalog knows of its bib before any lookup (``bib_facts``).
 
 For each feature value the member rate is smoothed toward the overall rate
-(``alpha`` pseudo-examples) and turned into a log-odds offset; a
-candidate's score is the prior log-odds plus its offsets (unseen values add
-nothing). Every table is a grouped aggregate over the labelled examples,
-joined back by value: small ones broadcast after a size check, large ones
-(ISBN blocks) by a shuffle join.
+(``alpha`` pseudo-examples) and turned into a log-odds offset; a score is the
+prior log-odds plus its offsets (unseen values add nothing). Every table is a
+grouped aggregate over the examples, joined back by value.
 """
 
 from __future__ import annotations
@@ -27,44 +19,20 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catqueue.functions.dates import days_until, whole_years
 from catqueue.operators import ordering
-from catqueue.operators.classify import MEMBER, NOT_MEMBER
+from catqueue.operators.classify import MEMBER
 from catqueue.operators.sizing import broadcast_if_small
 from catqueue.sources.catalog import Catalog
 from catqueue.workspace import stored
 
-# The rule and what the catalog knows of every bib (see ``bib_facts``).
-LOG_FEATURES = ["rule", "language", "bib_format", "location_id", "first_year"]
-FEATURES = ["rule", "language", "bib_format", "location_id", "pub_place", "isbn_block", "age_years"]
-
-
-def candidate_features(cands: DataFrame, as_of: dt.date) -> DataFrame:
-    """Add the model's features (as strings) to candidate rows."""
-    return cands.select(
-        "*",
-        F.substring("clean_isbn", 1, 7).alias("isbn_block"),
-        whole_years(days_until(F.col("create_date"), as_of)).alias("age_years"),
-    ).select(*cands.columns, "isbn_block", "age_years", *[
-        F.col(f).cast("string").alias(f"f_{f}") for f in FEATURES
-    ])
-
-
-def labelled_examples(marked: DataFrame) -> DataFrame:
-    """One example per cached key with a found-record verdict: its features
-    and ``y`` (1 member, 0 not). ``marked`` are featured candidates after
-    cache freshness (``c_guess`` is the cached verdict)."""
-    ex = marked.where(F.col("c_guess").isin(MEMBER, NOT_MEMBER))
-    ex = ex.select("item_id", "cache_isbn", "rule", *[f"f_{f}" for f in FEATURES],
-                   (F.col("c_guess") == MEMBER).cast("int").alias("y"))
-    return ex.dropDuplicates(["item_id", "cache_isbn", "rule"])
+FEATURES = ["rule", "language", "bib_format", "location_id", "first_year"]
 
 
 def _logit(p: Column) -> Column:
     return F.log(p / (F.lit(1.0) - p))
 
 
-def fit(examples: DataFrame, alpha: float = 10.0, features: list[str] = FEATURES) -> tuple[DataFrame, dict[str, DataFrame]]:
+def fit(examples: DataFrame, alpha: float = 10.0) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The prior (one row: n, members, p0) and one offset table per feature."""
     prior = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("y"), F.lit(0)).alias("members")).select(
         "n", "members",
@@ -72,7 +40,7 @@ def fit(examples: DataFrame, alpha: float = 10.0, features: list[str] = FEATURES
     )
     p0 = prior.first()["p0"]
     tables = {}
-    for f in features:
+    for f in FEATURES:
         agg = examples.where(F.col(f"f_{f}").isNotNull()).groupBy(f"f_{f}").agg(
             F.count(F.lit(1)).alias("n"), F.sum("y").alias("m")
         )
@@ -106,9 +74,20 @@ def bib_facts(cat: Catalog) -> DataFrame:
     return cat.bib_text.select("bib_id", "language", "bib_format").join(held, "bib_id", "left")
 
 
-def _with_facts(rows: DataFrame, bibs: DataFrame) -> DataFrame:
+def with_facts(rows: DataFrame, bibs: DataFrame) -> DataFrame:
+    """Add the model's features, as strings, to rows with a bib_id and a rule."""
     rows = rows.join(bibs, "bib_id", "left")
-    return rows.select("*", *[F.col(f).cast("string").alias(f"f_{f}") for f in LOG_FEATURES])
+    return rows.select("*", *[F.col(f).cast("string").alias(f"f_{f}") for f in FEATURES])
+
+
+def cached_examples(cache: DataFrame, cat: Catalog, bibs: DataFrame) -> DataFrame:
+    """One example per known verdict of the cache, whatever became of its item:
+    the features and ``y`` (1 member copy, else 0). Of an item's bibs the first counts."""
+    first = cat.bib_mfhd.groupBy("mfhd_id").agg(F.min("bib_id").alias("bib_id"))
+    known = cache.where(F.col("guess") != "").select("item_id", "isbn", "rule", (F.col("guess") == MEMBER).cast("int").alias("y"))
+    known = known.dropDuplicates(["item_id", "isbn", "rule"])
+    placed = known.join(cat.item.select("item_id", "mfhd_id"), "item_id", "left").join(first, "mfhd_id", "left")
+    return with_facts(placed, bibs)
 
 
 def identifier_likelihood(wanted: DataFrame, log: DataFrame, bibs: DataFrame, as_of: dt.date) -> DataFrame:
@@ -122,7 +101,7 @@ def identifier_likelihood(wanted: DataFrame, log: DataFrame, bibs: DataFrame, as
     member = (F.col("guess") == MEMBER).cast("double")
     known = log.where((F.col("guess") != "") & (F.col("verdict_date") < F.lit(as_of)))
     examples = known.groupBy("bib_id", "id_type", "id", "rule").agg(F.avg(member).alias("y"))
-    scored = score(_with_facts(wanted.distinct(), bibs), *fit(stored(_with_facts(examples, bibs), "examples"), features=LOG_FEATURES))
+    scored = score(with_facts(wanted.distinct(), bibs), *fit(stored(with_facts(examples, bibs), "examples")))
     own = known.groupBy("id_type", "id").agg(F.count(F.lit(1)).alias("n"), F.sum(member).alias("members"))
     expected = scored.groupBy("id_type", "id").agg(F.avg("p_member").alias("p")).join(own, ["id_type", "id"], "left")
     likelihood = (F.col("p") + F.coalesce("members", F.lit(0.0))) / (F.coalesce("n", F.lit(0)) + 1)

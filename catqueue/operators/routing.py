@@ -196,3 +196,22 @@ def unrouted_backlog(cat: Catalog, profiles: DataFrame) -> DataFrame:
         passing = F.filter(passing, test)
         reason = reason.when(F.size(passing) == 0, name)
     return rows.select("item_id", "bib_id", "language", "location_id", "bib_format", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def profile_changes(profiles: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Each profile of either table with its ``state`` (same, changed, extra or
+    missing in ``profiles``) and the names of the columns that differ.
+    Languages and locations are sets."""
+    columns = sorted(set(defaults.columns) - {"profile"})
+    as_set = lambda c: F.array_sort(F.array_distinct(c)) if c in ("languages", "locations") else F.col(c)
+    ours, theirs = [
+        t.select("profile", F.struct(*[as_set(c).alias(c) for c in columns]).alias(side))
+        for t, side in ((profiles, "ours"), (defaults, "theirs"))
+    ]
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"ours.{c}").eqNullSafe(F.col(f"theirs.{c}")), c) for c in columns]))
+    state = (
+        F.when(F.col("ours").isNull(), "missing").when(F.col("theirs").isNull(), "extra")
+        .when(F.size(differing) > 0, "changed").otherwise("same")
+    )
+    names = F.when(state == "changed", differing).otherwise(F.array().cast("array<string>"))
+    return ours.join(theirs, "profile", "full").select("profile", state.alias("state"), names.alias("changed"))

@@ -10,7 +10,7 @@ from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import responses, sinks
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
-from catqueue.workspace import materialize, run_dir, stored
+from catqueue.workspace import run_dir, stored
 
 #: An hour of lookups at 2.25 seconds each.
 DAILY_LOOKUPS = 1600
@@ -178,24 +178,19 @@ FROM usable
 
 
 def member_copy_likelihood(spark: SparkSession, base: str) -> DataFrame:
-    """Candidates needing a lookup, ranked per profile by estimated member chance."""
-    inp = Inputs(spark, base)
-    cands = likelihood.candidate_features(routing.candidates(inp.cat, inp.profiles), AS_OF)
-    # read by the prior, every feature table and the scoring: compute once
-    marked = materialize(cache_ops.mark_freshness(cands, inp.cache, AS_OF, MAX_AGE))
-    prior, tables = likelihood.fit(likelihood.labelled_examples(marked))
-    need = marked.where(F.col("state").isin("new", "stale") & F.col("clean_isbn").isNotNull())
-    need = need.select(
-        "profile", "item_id", "bib_id", "id_type", F.col("clean_isbn").alias("id"), "state",
-        *[f"f_{f}" for f in likelihood.FEATURES],
-    ).dropDuplicates(["profile", "item_id", "bib_id", "id"])
-    scored = likelihood.score(need, prior, tables)
+    """Candidates never looked up, ranked per profile by their chance of member copy."""
+    inp, m = _marked(spark, base)
+    bibs = stored(likelihood.bib_facts(inp.cat), "bib-facts")  # describes verdicts and candidates
+    model = likelihood.fit(stored(likelihood.cached_examples(inp.cache, inp.cat, bibs), "examples"))
+    need = m.where((F.col("state") == "new") & F.col("clean_isbn").isNotNull()).select(
+        "profile", "item_id", "bib_id", "id_type", F.col("clean_isbn").alias("id"), "rule").distinct()
+    scored = likelihood.score(likelihood.with_facts(need, bibs), *model)
     ranked = ordering.number_rows(
         scored, ["profile"],
         [F.col("p_member").desc(), F.col("item_id").asc(), F.col("bib_id").asc(), F.col("id").asc()],
         name="rank",
     )
-    return ranked.select("profile", "rank", "item_id", "bib_id", "id_type", "id", "state", "p_member")
+    return ranked.select("profile", "rank", "item_id", "bib_id", "id_type", "id", "p_member")
 
 
 def cache_churn(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from catqueue.operators import holdings, local_fields, ordering, routing
 from catqueue.plans import picklists
 from catqueue.plans.inputs import AS_OF, Inputs
 from catqueue.plans.sql_common import BACKLOG_CTE, CANDIDATES_CTE, CLEAN_ISBN, with_ctes
+from catqueue.sources import catalog
 
 
 def holdings_join(spark: SparkSession, base: str) -> DataFrame:
@@ -76,6 +77,11 @@ def barcode_join(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def default_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """How the profile table departs from the default profiles."""
+    return routing.profile_changes(Inputs(spark, base).profiles, catalog.default_profiles(spark))
+
+
 def profile_routing(spark: SparkSession, base: str) -> DataFrame:
     """Every profile's candidate rows, all profiles in one scan."""
     inp = Inputs(spark, base)

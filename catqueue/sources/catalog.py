@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catqueue import schemas
+from catqueue import params, schemas
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -79,7 +80,17 @@ def read_table_jdbc(spark: SparkSession, url: str, table: str, source: str,
 
 
 def read_profiles(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "hold_profile")
+    """The folder's profile table, or the default profiles if it has none."""
+    try:
+        return read_table(spark, base, "hold_profile")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return default_profiles(spark)
+
+
+def default_profiles(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(params.DEFAULT_PROFILES, schemas.HOLD_PROFILE)
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:

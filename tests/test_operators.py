@@ -114,9 +114,10 @@ def test_lookup_estimate_within_five_percent(spark):
 def test_likelihood_matches_plain_estimate(spark):
     base = data_dir("sf0.01")
     inp = Inputs(spark, base)
-    cands = likelihood.candidate_features(routing.candidates(inp.cat, inp.profiles), AS_OF)
-    marked = cache_ops.mark_freshness(cands, inp.cache, AS_OF, 30)
-    ex = likelihood.labelled_examples(marked).toPandas()
+    bibs = likelihood.bib_facts(inp.cat)
+    ex = likelihood.cached_examples(inp.cache, inp.cat, bibs).toPandas()
+    assert len(ex) == duck(base).execute(
+        "SELECT count(DISTINCT (item_id, isbn, rule)) FROM verdict_cache WHERE guess <> ''").fetchone()[0]
     feats = [f"f_{f}" for f in likelihood.FEATURES]
     p0 = (ex.y.sum() + 1.0) / (len(ex) + 2.0)
     def logit(p):
@@ -127,9 +128,10 @@ def test_likelihood_matches_plain_estimate(spark):
         g = ex.dropna(subset=[f]).groupby(f).y.agg(["count", "sum"])
         weights[f] = {k: logit((s + 10.0 * p0) / (n + 10.0)) - logit(p0) for k, (n, s) in g.iterrows()}
     got = cq.member_copy_likelihood(spark, base).toPandas()
-    need = marked.where(F.col("state").isin("new", "stale") & F.col("clean_isbn").isNotNull()).select(
-        "profile", "item_id", "bib_id", F.col("clean_isbn").alias("id"), *feats).dropDuplicates(
-        ["profile", "item_id", "bib_id", "id"]).toPandas()
+    marked = cache_ops.mark_freshness(routing.candidates(inp.cat, inp.profiles), inp.cache, AS_OF, 30)
+    need = marked.where((F.col("state") == "new") & F.col("clean_isbn").isNotNull()).select(
+        "profile", "item_id", "bib_id", "rule", F.col("clean_isbn").alias("id")).distinct()
+    need = likelihood.with_facts(need, bibs).toPandas()
     want = {}
     for r in need.itertuples(index=False):
         z = logit(p0) + sum(weights[f].get(getattr(r, f), 0.0) for f in feats)
