@@ -188,8 +188,10 @@ class SnapshotStore:
     file system, so the root may be on any shared storage Spark writes to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
+                 partition_by: list[str] | None = None):
         self.spark = spark
+        self.partition_by = partition_by or []
         self.root = root.rstrip("/")
         self.schema = schema
 
@@ -224,7 +226,7 @@ class SnapshotStore:
             vs = self.versions()
             version = (vs[-1] + 1) if vs else 1
         target = self.path(version)
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(target)
         return target
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -239,13 +241,18 @@ class SnapshotStore:
         return reader.parquet(self.path(version))
 
 
+    def changes(self, below: int | None = None) -> DataFrame:
+        """Rows of every version (below ``below``), with their version as ``v``:
+        for a table of which each version holds only what it changed."""
+        paths = [self.path(v) for v in self.versions() if below is None or v < below]
+        schema = T.StructType([*self.schema.fields, T.StructField("v", T.LongType())])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+
+
 class CacheStore(SnapshotStore):
     """Verdict-cache snapshots."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.VERDICT_CACHE)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python can open a local path."""
-    return re.sub(r"^file:(//)?", "", path) if path.startswith("file:") else path

@@ -1,26 +1,29 @@
 """Keep the verdict cache current while lookup responses keep landing.
 
-Responses are read as a stream (``readStream`` over the landing folder, one
-micro-batch per trigger). Each micro-batch is merged with
-``foreachBatch``:
-
-1. the batch's fetches are parsed and reduced to facts (duplicates dropped);
-2. the newest fetch per identifier is updated in a state table (a versioned
-   snapshot): a late fetch with an older ``fetched_at`` never displaces a
-   newer one;
-3. only cache keys whose identifier received a fetch are reclassified. A key's
+Responses are read as a stream (``readStream`` over the landing folder).
+Each micro-batch writes only what it changes, so its cost follows the batch
+and not the size of the cache:
+
+1. the batch's fetches are parsed and reduced to the newest one per
+   identifier, which is added to the log of fetches. The newest fetch of all
+   batches decides, so a late fetch with an older ``fetched_at`` never
+   displaces a newer one;
+2. only cache keys whose identifier received a fetch are reclassified. A key's
    state (new, stale, fresh) is always judged against the *base* cache the
    run started from, and a key whose newest fetch failed falls back to its
    base row, so after the last batch the cache equals the batch upsert over
    all responses at once;
-4. the cache and the state table are written as snapshots named by the batch
-   id. A replayed batch reads the same inputs and rewrites the same
-   snapshots, so replay is harmless; the stream's checkpoint records which
-   files were consumed, so a restart resumes without loss or repetition.
-
-Before the stream starts, :func:`prepare` computes the candidate keys and
-writes snapshot 0: the base cache plus today's rows for keys without an
-ISBN, which need no lookup.
+3. the rows of those keys are added to the cache as the version named by the
+   batch id. The cache at a version is the newest row of each key up to it.
+
+A replayed batch reads the same inputs and replaces the same version, so
+replay is harmless; the stream's checkpoint records which files were consumed,
+so a restart resumes without loss or repetition.
+
+Before the stream starts, :meth:`CacheRefresh.prepare` computes the candidate
+keys and writes version 0: the base cache plus today's rows for keys without
+an ISBN, which need no lookup. Each run date is prepared anew from the last
+cache, which also folds the versions of the date before into one.
 """
 
 from __future__ import annotations
@@ -29,24 +32,35 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catqueue import schemas
 from catqueue.operators import cache as cache_ops
 from catqueue.operators import classify
 from catqueue.sources import responses as resp
 from catqueue.sources import sinks
-from catqueue.workspace import materialize
+from catqueue.workspace import stored
 
 LOOKUP_KEY = ["id_type", "clean_isbn"]
+FILES_PER_BATCH = 1000
+
+# A key that a version leaves without a row has ``held`` NULL.
+_CHANGED = T.StructType([*schemas.VERDICT_CACHE.fields, T.StructField("held", T.BooleanType())])
+
+
+def _newest(responses: DataFrame) -> DataFrame:
+    """The newest fetch per identifier with its facts and verdicts."""
+    return resp.latest_by_id(resp.with_members(resp.response_facts(responses, distinct=False)))
 
 
 class CacheRefresh:
-    """Folders of one refresh: candidate marks, base cache, state and cache."""
+    """Folders of one refresh: candidate marks, base cache, fetches and cache."""
 
     def __init__(self, spark: SparkSession, work: str, as_of: dt.date):
         self.spark, self.work, self.as_of = spark, work.rstrip("/"), as_of
-        self.cache = sinks.CacheStore(spark, f"{self.work}/cache")
-        self.latest = sinks.SnapshotStore(spark, f"{self.work}/latest")
+        self.nothing = _newest(spark.createDataFrame([], schemas.LOOKUP_RESPONSE))
+        self.cache = sinks.SnapshotStore(spark, f"{self.work}/cache", _CHANGED)
+        self.fetches = sinks.SnapshotStore(spark, f"{self.work}/fetches", self.nothing.schema)
 
     @property
     def marked_path(self) -> str:
@@ -58,59 +72,38 @@ class CacheRefresh:
 
     def prepare(self, cands: DataFrame, base_cache: DataFrame,
                 max_age: int = cache_ops.DEFAULT_MAX_AGE) -> None:
-        """Mark candidates against the base cache and write snapshot 0."""
+        """Mark candidates against the base cache and write version 0."""
         base_cache.write.mode("overwrite").parquet(self.base_path)
         base = self.spark.read.schema(schemas.VERDICT_CACHE).parquet(self.base_path)
         marked = cache_ops.mark_freshness(cands, base, self.as_of, max_age)
         keep = ["item_id", "bib_id", "profile", "rule", "id_type", "clean_isbn", "cache_isbn", "state"]
         marked.where(F.col("state") != "fresh").select(*keep).write.mode("overwrite").parquet(self.marked_path)
         pending = self.spark.read.parquet(self.marked_path)
-        no_isbn = classify.verdict(
-            classify.enrich(pending.where(F.col("clean_isbn").isNull()), self._empty_latest())
-        )
-        self.cache.write(cache_ops.upsert(base, cache_ops.upsert_rows(no_isbn, self.as_of)), version=0)
-
-    def _empty_latest(self) -> DataFrame:
-        facts = resp.with_members(resp.response_facts(
-            self.spark.createDataFrame([], schemas.LOOKUP_RESPONSE)))
-        return resp.latest_by_id(facts)
+        no_isbn = classify.verdict(classify.enrich(pending.where(F.col("clean_isbn").isNull()), self.nothing))
+        start = cache_ops.upsert(base, stored(cache_ops.upsert_rows(no_isbn, self.as_of), "no-isbn"))
+        self.cache.write(start.withColumn("held", F.lit(True)), version=0)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: fold one micro-batch of responses into the cache."""
         version = batch_id + 1
-        # parsed once per batch: the facts feed several joins below
-        facts = materialize(resp.with_members(resp.response_facts(batch)))
-        prev_v = self.latest.newest_below(version)
-        prev = self.latest.read(prev_v) if prev_v is not None else self._empty_latest()
-        touched = facts.select(*resp.LOOKUP_KEY).distinct()
-        merged = resp.latest_by_id(
-            prev.join(touched, resp.LOOKUP_KEY, "left_semi").unionByName(facts)
-        )
-        new_latest = prev.join(touched, resp.LOOKUP_KEY, "left_anti").unionByName(merged)
-        self.latest.write(new_latest, version=version)
-        latest = self.latest.read(version)
+        self.fetches.write(_newest(batch), version=version)
+        fetches = self.fetches.changes(below=version + 1)
+        touched = fetches.where(F.col("v") == version).select("id_type", F.col("id").alias("clean_isbn"))
 
         pending = self.spark.read.parquet(self.marked_path)
-        ids = touched.select(F.col("id_type"), F.col("id").alias("clean_isbn"))
-        keys = pending.join(ids, LOOKUP_KEY, "left_semi").select("item_id", "cache_isbn", "rule").distinct()
-        redo = pending.join(keys, ["item_id", "cache_isbn", "rule"], "left_semi")
-        todays = cache_ops.upsert_rows(classify.verdict(classify.enrich(redo, latest)), self.as_of)
+        key = ["item_id", "cache_isbn", "rule"]
+        redo = stored(pending.join(pending.join(touched, LOOKUP_KEY, "left_semi").select(*key), key, "left_semi"), "redo")
+        ids = redo.select("id_type", F.col("clean_isbn").alias("id")).distinct()
+        latest = classify.latest_from_facts(fetches.drop("v").join(ids, resp.LOOKUP_KEY, "left_semi"))
+        todays = stored(cache_ops.upsert_rows(classify.verdict(classify.enrich(redo, latest)), self.as_of), "todays-rows")
 
         base = self.spark.read.schema(schemas.VERDICT_CACHE).parquet(self.base_path)
-        key_cols = keys.select("item_id", F.col("cache_isbn").alias("isbn"), "rule")
-        fallback = (
-            cache_ops.distinct_cache(base).join(key_cols, cache_ops.CACHE_KEY, "left_semi")
-            .join(todays.select(*cache_ops.CACHE_KEY), cache_ops.CACHE_KEY, "left_anti")
-        )
-        prev_cache = self.cache.read(self.cache.newest_below(version))
-        nxt = (
-            prev_cache.join(key_cols, cache_ops.CACHE_KEY, "left_anti")
-            .unionByName(fallback.select(*cache_ops.CACHE_COLUMNS))
-            .unionByName(todays.select(*cache_ops.CACHE_COLUMNS))
-        )
-        self.cache.write(nxt, version=version)
+        keys = redo.select("item_id", F.col("cache_isbn").alias("isbn"), "rule").distinct()
+        rows = cache_ops.upsert(base.join(keys, cache_ops.CACHE_KEY, "left_semi"), todays)
+        changed = keys.join(rows.withColumn("held", F.lit(True)), cache_ops.CACHE_KEY, "left")
+        self.cache.write(changed.select(*_CHANGED.names), version=version)
 
-    def run(self, landing: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, landing: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
         """Consume every landed file not yet processed, then stop."""
         stream = (
             self.spark.readStream.schema(schemas.LOOKUP_RESPONSE)
@@ -125,5 +118,9 @@ class CacheRefresh:
         )
         q.awaitTermination()
 
-    def current(self) -> DataFrame:
-        return self.cache.read()
+    def current(self, version: int | None = None) -> DataFrame:
+        """The cache as the newest version left it, or an earlier ``version``."""
+        changes = self.cache.changes(below=None if version is None else version + 1)
+        values = [c for c in _CHANGED.names if c not in cache_ops.CACHE_KEY]
+        newest = changes.groupBy(*cache_ops.CACHE_KEY).agg(F.max_by(F.struct(*values), "v").alias("r"))
+        return newest.where("r.held").select(*cache_ops.CACHE_KEY, "r.*").select(*cache_ops.CACHE_COLUMNS)
