@@ -7,7 +7,8 @@ lines near it get an exact count of distinct sites.
 
 Copies of a whole document spread its lines over sites too. Finding copies is
 the business of near-duplicate removal, so a line only counts as boilerplate
-if it stands in different documents, told apart by their first and last line.
+if it stands in different documents. They are told apart by a small MinHash of
+their lines: copies agree in it, documents of one template hardly ever do.
 """
 
 from __future__ import annotations
@@ -20,19 +21,21 @@ from catqueue.workspace import stored
 LEAST_SITES = 5
 LEAST_CHARS = 20      # shorter lines ("Yes.") recur by chance and carry layout
 UNSURE = 0.3          # relative distance from the threshold within which sites are counted exactly
-DIFFERENT = 0.5       # least share of a line's occurrences with surroundings of their own
+DIFFERENT = 0.5       # least share of a line's documents with other lines of their own
 SKETCH = 8            # 2**8 registers, a standard error of about 6 %
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    lines = F.split(text_col, "\n")
-    return (
-        docs.select(
-            F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.explode(lines).alias("line"),
-            F.xxhash64(F.element_at(lines, 1), F.element_at(lines, -1)).alias("frame"),
-        )
-        .where(F.length("line") >= LEAST_CHARS).select("id", "site", "frame", F.xxhash64("line").alias("line"))
+    """(id, site, frame, line): each document's distinct lines as hashes, and the
+    MinHash ``frame`` that its copies share."""
+    long_lines = F.filter(F.split(text_col, "\n"), lambda line: F.length(line) >= LEAST_CHARS)
+    hashed = docs.select(
+        F.col(id_col).alias("id"), F.col(site_col).alias("site"),
+        F.array_distinct(F.transform(long_lines, lambda line: F.xxhash64(line))).alias("lines"),
     )
+    again = F.transform("lines", lambda line: F.xxhash64(line))
+    frame = F.xxhash64(F.array_min("lines"), F.array_max("lines"), F.array_min(again), F.array_max(again))
+    return hashed.select("id", "site", frame.alias("frame"), F.explode("lines").alias("line"))
 
 
 def boilerplate(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:

@@ -109,6 +109,15 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
     assert [left.count(f"exactly {n} of") for n in range(2, 9)] == [2, 3, 4, 1, 1, 1, 1]
 
 
+def test_a_template_around_different_texts_is_boilerplate(spark):
+    top, rule, bottom = "Welcome to the network of our newspapers.", "-" * 30, "All rights reserved by the publisher."
+    body = lambda i: f"Text number {i} begins in its own way.\n{rule}\nIt goes on as only text {i} does.\n{rule}\nAnd number {i} ends in its own way."
+    docs = documents(spark, [f"{top}\n{body(i)}\n{bottom}" for i in range(40)], source=lambda i: f"site{i % 20}")
+    result = {r.doc_id: r.text for r in lines.drop_boilerplate(docs).collect()}
+    assert result[0] == f"{top}\n{body(0)}\n{bottom}"
+    assert all(result[i] == body(i).replace(f"{rule}\n", "") for i in range(1, 40))
+
+
 def test_copies_of_a_document_keep_their_lines(spark):
     text = "The first line of a copied document.\nThe second line of a copied document.\nThe last line of it, copied as well."
     docs = documents(spark, [text] * 12, source=lambda i: f"site{i}")
