@@ -3,12 +3,12 @@
 Each line's hash gathers a HyperLogLog sketch of the sites it was seen on.
 Sketches are partial before the shuffle, so a line with very many copies costs
 one sketch per task. An estimate well above or below the threshold decides;
-lines near it get an exact count of distinct sites.
+lines near it get an exact count.
 
 Copies of a whole document spread its lines over sites too. Finding copies is
-the business of near-duplicate removal, so a line only counts as boilerplate
-if it stands in different documents. They are told apart by a small MinHash of
-their lines: copies agree in it, documents of one template hardly ever do.
+the business of near-duplicate removal, so a line must also stand in as many
+different documents as sites. Documents differ if their sets of lines do. Both
+counts only grow with the corpus: no number of copies hides a line.
 """
 
 from __future__ import annotations
@@ -20,41 +20,38 @@ from catqueue.workspace import stored
 
 LEAST_SITES = 5
 LEAST_CHARS = 20      # shorter lines ("Yes.") recur by chance and carry layout
-UNSURE = 0.3          # relative distance from the threshold within which sites are counted exactly
-DIFFERENT = 0.5       # least share of a line's documents with other lines of their own
+UNSURE = 0.3          # relative distance from the threshold within which an exact count decides
 SKETCH = 8            # 2**8 registers, a standard error of about 6 %
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """(id, site, frame, line): each document's distinct lines as hashes, and the
-    MinHash ``frame`` that its copies share."""
+    """(id, site, page, line): each document's distinct lines as hashes, and the
+    hash ``page`` of them all that its copies share."""
     long_lines = F.filter(F.split(text_col, "\n"), lambda line: F.length(line) >= LEAST_CHARS)
     hashed = docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"),
         F.array_distinct(F.transform(long_lines, lambda line: F.xxhash64(line))).alias("lines"),
     )
-    again = F.transform("lines", lambda line: F.xxhash64(line))
-    frame = F.xxhash64(F.array_min("lines"), F.array_max("lines"), F.array_min(again), F.array_max(again))
-    return hashed.select("id", "site", frame.alias("frame"), F.explode("lines").alias("line"))
+    return hashed.select("id", "site", F.xxhash64(F.array_sort("lines")).alias("page"), F.explode("lines").alias("line"))
 
 
 def boilerplate(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """(line, first_id): hashes of lines on ``least_sites`` or more sites, and
-    the least id of a document that has them. A null site is no site."""
+    """(line, first_id): hashes of lines on ``least_sites`` or more sites and as
+    many different pages, and the least id of a document that has them. A null
+    site is no site."""
     seen = stored(
         lines.groupBy("line").agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH)).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("frame", SKETCH)).alias("frames"),
-            F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"),
-        ).where((F.col("sites") >= (1 - UNSURE) * least_sites) & (F.col("frames") >= DIFFERENT * F.col("n"))), "spread-lines",
+            F.least(*(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH)) for c in ("site", "page"))).alias("spread"),
+            F.min("id").alias("first_id"),
+        ).where(F.col("spread") >= (1 - UNSURE) * least_sites), "spread-lines",
     )
-    unsure = seen.where(F.col("sites") < (1 + UNSURE) * least_sites)
+    unsure = seen.where(F.col("spread") < (1 + UNSURE) * least_sites)
     exact = (
-        lines.join(unsure.select("line"), "line", "left_semi").where("site IS NOT NULL")
-        .groupBy("line", "site").agg(F.lit(1).alias("one")).groupBy("line").agg(F.sum("one").alias("sites"))
-        .where(F.col("sites") >= least_sites)
+        lines.join(unsure.select("line"), "line", "left_semi").groupBy("line")
+        .agg(F.least(F.count_distinct("site"), F.count_distinct("page")).alias("spread"))
+        .where(F.col("spread") >= least_sites)
     )
-    sure = seen.where(F.col("sites") >= (1 + UNSURE) * least_sites)
+    sure = seen.where(F.col("spread") >= (1 + UNSURE) * least_sites)
     return sure.select("line", "first_id").union(unsure.join(exact, "line", "left_semi").select("line", "first_id"))
 
 

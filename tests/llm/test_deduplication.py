@@ -118,6 +118,23 @@ def test_a_template_around_different_texts_is_boilerplate(spark):
     assert all(result[i] == body(i).replace(f"{rule}\n", "") for i in range(1, 40))
 
 
+def test_copies_of_one_page_do_not_hide_a_footer(spark):
+    footer = "All rights reserved by the publisher."
+    pages = [f"Text number {i} begins in its own way.\nAnd number {i} ends in its own way.\n{footer}" for i in range(10)]
+    docs = documents(spark, pages + pages[:1] * 40, source=lambda i: f"site{i % 10}")
+    result = {r.doc_id: r.text for r in lines.drop_boilerplate(docs).collect()}
+    assert result[0] == pages[0]
+    assert all(result[i] == (pages + pages[:1] * 40)[i].removesuffix("\n" + footer) for i in range(1, 50))
+
+
+def test_pages_with_little_text_of_their_own_lose_their_template(spark):
+    template = [[f"Entry {k} of the menu of template {t}." for k in range(10)] for t in range(6)]
+    own = lambda i: f"Only page {i} has this line of text."
+    docs = documents(spark, ["\n".join([*template[i % 6], own(i)]) for i in range(300)], source=lambda i: f"site{i // 6 % 20}")
+    result = {r.doc_id: r.text for r in lines.drop_boilerplate(docs).collect()}
+    assert all(result[i] == ("\n".join([*template[i], own(i)]) if i < 6 else own(i)) for i in range(300))
+
+
 def test_copies_of_a_document_keep_their_lines(spark):
     text = "The first line of a copied document.\nThe second line of a copied document.\nThe last line of it, copied as well."
     docs = documents(spark, [text] * 12, source=lambda i: f"site{i}")
