@@ -9,49 +9,58 @@ Copies of a whole document spread its lines over sites too. Finding copies is
 the business of near-duplicate removal, so a line must also stand in as many
 different documents as sites. Documents differ if their sets of lines do. Both
 counts only grow with the corpus: no number of copies hides a line.
+
+Short lines recur by chance ("Yes."), but menu entries are short as well. The
+shorter a line, the more sites and documents it takes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catqueue.workspace import stored
 
 LEAST_SITES = 5
-LEAST_CHARS = 20      # shorter lines ("Yes.") recur by chance and carry layout
+FULL_CHARS = 20       # a line of half the length needs twice the sites; at most 31
 UNSURE = 0.3          # relative distance from the threshold within which an exact count decides
 SKETCH = 8            # 2**8 registers, a standard error of about 6 %
 
 
+def _key(line: Column) -> Column:
+    """A line's hash, with its length up to FULL_CHARS in the lowest five bits."""
+    return F.xxhash64(line).bitwiseAND(F.lit(-32)).bitwiseOR(F.least(F.length(line), F.lit(FULL_CHARS)))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """(id, site, page, line): each document's distinct lines as hashes, and the
-    hash ``page`` of them all that its copies share."""
-    long_lines = F.filter(F.split(text_col, "\n"), lambda line: F.length(line) >= LEAST_CHARS)
+    """(id, site, page, line): each document's distinct lines, blank ones aside,
+    as keys, and the hash ``page`` of them all that its copies share."""
+    filled = F.filter(F.split(text_col, "\n"), lambda line: line.rlike(r"\S"))
     hashed = docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"),
-        F.array_distinct(F.transform(long_lines, lambda line: F.xxhash64(line))).alias("lines"),
+        F.array_distinct(F.transform(filled, _key)).alias("lines"),
     )
     return hashed.select("id", "site", F.xxhash64(F.array_sort("lines")).alias("page"), F.explode("lines").alias("line"))
 
 
 def boilerplate(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """(line, first_id): hashes of lines on ``least_sites`` or more sites and as
+    """(line, first_id): keys of lines on ``least_sites`` or more sites and as
     many different pages, and the least id of a document that has them. A null
-    site is no site."""
+    site is no site. Lines under FULL_CHARS need proportionally more of both."""
+    least = least_sites * FULL_CHARS / F.col("line").bitwiseAND(F.lit(31))
     seen = stored(
         lines.groupBy("line").agg(
             F.least(*(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH)) for c in ("site", "page"))).alias("spread"),
             F.min("id").alias("first_id"),
-        ).where(F.col("spread") >= (1 - UNSURE) * least_sites), "spread-lines",
+        ).where(F.col("spread") >= (1 - UNSURE) * least), "spread-lines",
     )
-    unsure = seen.where(F.col("spread") < (1 + UNSURE) * least_sites)
+    unsure = seen.where(F.col("spread") < (1 + UNSURE) * least)
     exact = (
         lines.join(unsure.select("line"), "line", "left_semi").groupBy("line")
         .agg(F.least(F.count_distinct("site"), F.count_distinct("page")).alias("spread"))
-        .where(F.col("spread") >= least_sites)
+        .where(F.col("spread") >= least)
     )
-    sure = seen.where(F.col("spread") >= (1 + UNSURE) * least_sites)
+    sure = seen.where(F.col("spread") >= (1 + UNSURE) * least)
     return sure.select("line", "first_id").union(unsure.join(exact, "line", "left_semi").select("line", "first_id"))
 
 
@@ -71,7 +80,7 @@ def drop_boilerplate(
         lines.select("id", "line").join(found, "line").where("id > first_id")
         .groupBy(F.col("id").alias("_cleaned")).agg(F.collect_set("line").alias("_lines")), "boilerplate-hits",
     )
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", F.xxhash64(line)) | (F.length(line) < LEAST_CHARS)), "\n")
+    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", _key(line))), "\n")
     text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(left)
     joined = docs.join(hits.hint("merge"), docs[id_col] == hits["_cleaned"], "left").withColumn(text_col, text)
     if "n_chars" in docs.columns:

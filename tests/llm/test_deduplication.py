@@ -118,6 +118,14 @@ def test_a_template_around_different_texts_is_boilerplate(spark):
     assert all(result[i] == body(i).replace(f"{rule}\n", "") for i in range(1, 40))
 
 
+def test_short_lines_need_more_sites(spark):
+    page = lambda i: f"Text number {i} begins in its own way.\nRead more\n\nYes.\nAnd number {i} ends in its own way."
+    for n, left in ((11, "Read more\n\nYes.\n"), (12, "\nYes.\n"), (24, "\nYes.\n"), (25, "\n")):
+        result = {r.doc_id: r.text for r in lines.drop_boilerplate(documents(spark, [page(i) for i in range(n)], source=lambda i: f"site{i}")).collect()}
+        assert result[0] == page(0)
+        assert all(result[i] == page(i).replace("Read more\n\nYes.\n", left) for i in range(1, n))
+
+
 def test_copies_of_one_page_do_not_hide_a_footer(spark):
     footer = "All rights reserved by the publisher."
     pages = [f"Text number {i} begins in its own way.\nAnd number {i} ends in its own way.\n{footer}" for i in range(10)]
