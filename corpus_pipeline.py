@@ -29,8 +29,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return minhash.drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    return minhash.drop_near_duplicates(docs, percent=80)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
