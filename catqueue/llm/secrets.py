@@ -3,8 +3,9 @@
 A tokenizer's vocabulary holds the fragments that people write, so ordinary
 words take few tokens. A random string has no such fragments and falls apart
 into tokens of one to three characters. Strings with fewer characters per
-token than ``DENSE`` are reported, except digests, UUIDs and identifiers made
-of words.
+token than ``DENSE`` are reported, except digests, UUIDs and numbers. In names
+and paths the separators cost tokens too, so one of their long parts must also
+look random by itself.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 HARMLESS = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|[0-9+/_=-]+|[A-Za-z+/_=-]+"  # numbers, and words
-    r"|(?:[A-Za-z]+[0-9]{0,4}|[0-9]+)(?:[+/_-]+(?:[A-Za-z]+[0-9]{0,4}|[0-9]+))*[+/_=-]*"  # paths, names with numbers, dates
+    r"|[0-9+/_=-]+"  # numbers and dates
 )
+NAME = re.compile(r"[+/_-]*(?:[A-Za-z]+[0-9]{0,4}|[0-9]+)(?:[+/_-]+(?:[A-Za-z]+[0-9]{0,4}|[0-9]+))*[+/_=-]*")
+PART = re.compile(r"[A-Za-z0-9]+")
+LONG_PART = 8  # shorter parts of a name are too short to tell
 #: How the rank files of byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,14 +59,21 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _looks_random(string: str, tokens: Callable[[str], list[int]]) -> bool:
+    if HARMLESS.fullmatch(string) or len(string) >= DENSE * len(tokens(string)):
+        return False
+    if not NAME.fullmatch(string):
+        return True
+    parts = (part for part in PART.findall(string) if len(part) >= LONG_PART and not part.isdigit())
+    return any(len(part) < DENSE * len(tokens(part)) for part in parts)
+
+
 def random_spans(text: str, known: list[Span], tokens: Callable[[str], list[int]]) -> list[Span]:
     """Strings outside the known spans that take many tokens for their length."""
     found = []
     for m in CANDIDATE.finditer(text):
         start, end, string = m.start(), m.end(), m[0]
-        if HARMLESS.fullmatch(string) or any(start < k[2] and k[0] < end for k in known):
-            continue
-        if len(string) < DENSE * len(tokens(string)):
+        if not any(start < k[2] and k[0] < end for k in known) and _looks_random(string, tokens):
             found.append((start, 3, end))
     return found
 
