@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catqueue.llm import counting, encoding, exact, lines, minhash, mixing, secrets, sharding, toxicity, vectors
+from catqueue.llm import counting, encoding, exact, lines, minhash, mixing, secrets, sharding, toxicity, vectors, whitening
 
 SHARDS = 8
 #: Target shares of all tokens by the ``quality`` of ``labels``.
@@ -69,3 +69,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of SentencePiece tokens of every document."""
     return counting.count_tokens(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on the four largest principal components, whitened."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
