@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
-NODES = 8          # quadrature points on the upper half of the circle
-ROUNDS = 40
+NODES = 16         # quadrature points on the upper half of the circle
+ROUNDS = 60
 ACCURACY = 1e-14   # residual of an eigenpair, relative to the matrix
 
 
@@ -47,54 +47,65 @@ class Inertia:
         return negative
 
 
-def _lower_bound(inertia: Inertia, count: int, high: float) -> float:
-    """A shift in a gap below the ``count`` largest eigenvalues, or below a few
-    more where these are too close to part; none above ``high``."""
-    size, low = len(inertia.diagonal), -high
-    above = lambda shift: size - inertia.below(shift)
-    a, b = low, high   # above(a) >= count > above(b)
-    while b - a > 1e-6 * high:
-        middle = (a + b) / 2
-        a, b = (middle, b) if above(middle) >= count else (a, middle)
-    # a lies just below the last one wanted: step down until a gap is wide enough to draw the circle through
-    step = 1e-3 * high
-    while above(a - step) != above(a):
-        a -= step
-    return a - step / 2
+def _intervals(inertia: Inertia, count: int, norm: float, least: float) -> list[tuple[float, float, int]]:
+    """Intervals (low, high, eigenvalues inside) from the largest eigenvalue
+    down to the ``count``-th, or to ``least``. Their bounds lie in gaps, so the
+    last one may hold a few more; a low bound is an eighth of the high one or
+    so, since small eigenvalues in a wide circle converge slowly."""
+    above = lambda shift: len(inertia.diagonal) - inertia.below(shift)
 
+    def gap(shift: float) -> float:
+        while shift > least and above(0.99 * shift) != above(shift):
+            shift *= 0.99
+        return 0.995 * shift
 
-def largest_components(a: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` largest eigenvalues of a positive semidefinite matrix,
-    falling, and their unit eigenvectors as columns. Eigenvalues that are zero
-    but for rounding are left out."""
-    size = len(a)
-    high = float(np.abs(a).sum(axis=1).max()) if size else 0.0
-    if not high:
-        return np.empty(0), np.empty((size, 0))
-    high *= 1 + 1e-9
-    inertia = Inertia(a)
-    low = _lower_bound(inertia, min(count, size), high)
-    inside = size - inertia.below(low)
-    centre, radius = (high + low) / 2, (high - low) / 2
+    low, high = least, norm
+    while high > 1.001 * low and above(least) >= count:
+        middle = (low * high) ** 0.5
+        low, high = (middle, high) if above(middle) >= count else (low, middle)
+    low = gap(low)
+    found, high = [], norm
+    while high > low:
+        bound = max(low, gap(high / 8))
+        found.append((bound, high, above(bound) - above(high)))
+        high = bound
+    return [interval for interval in found if interval[2]]
+
+
+def _inside(a: np.ndarray, low: float, high: float, inside: int, accuracy: float) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues between two bounds, of which there are ``inside``, and their vectors."""
+    size, centre, radius = len(a), (high + low) / 2, (high - low) / 2
     points, weights = np.polynomial.legendre.leggauss(NODES)
     turns = np.exp(0.5j * np.pi * (1 - points))
-    shifted = [np.linalg.inv((centre + radius * t) * np.eye(size) - a) for t in turns]
-    space = np.random.default_rng(1).standard_normal((size, min(size, inside + inside // 2 + 2)))
+    solved = [np.linalg.inv((centre + radius * t) * np.eye(size) - a) for t in turns]
+    space = np.random.default_rng(1).standard_normal((size, min(size, 2 * inside + 8)))
     before = np.inf
     for _ in range(ROUNDS):
-        space = sum(w / 2 * radius * (t * (s @ space)).real for w, t, s in zip(weights, turns, shifted, strict=True))
+        space = sum(w / 2 * radius * (t * (s @ space)).real for w, t, s in zip(weights, turns, solved, strict=True))
         space, _ = np.linalg.qr(space)
         values, turned = np.linalg.eigh(space.T @ a @ space)
         space = space @ turned
-        chosen = values > low
-        vectors = space[:, chosen]
-        rest = np.abs(a @ vectors - vectors * values[chosen]).max(initial=0.0)
+        chosen = (values > low) & (values < high)
+        values, vectors = values[chosen], space[:, chosen]
+        rest = np.abs(a @ vectors - vectors * values).max(initial=0.0)
         # rounds go on until rounding errors are all that is left
-        if chosen.sum() == inside and rest <= ACCURACY * high * size and rest >= before / 2:
-            break
+        if len(values) == inside and rest <= accuracy and rest >= before / 2:
+            return values, vectors
         before = rest
-    else:
-        raise ArithmeticError(f"found {chosen.sum()} of {inside} eigenvalues above {low}, residual {rest}")
-    order = np.argsort(-values[chosen], kind="stable")[:count]
-    order = order[values[chosen][order] > np.finfo(float).eps * size * high]
-    return values[chosen][order], vectors[:, order]
+    raise ArithmeticError(f"found {len(values)} of {inside} eigenvalues between {low} and {high}, residual {rest}")
+
+
+def largest_components(a: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest eigenvalues of a positive semidefinite matrix,
+    falling, and their unit eigenvectors as columns. Eigenvalues that are zero
+    but for rounding are left out."""
+    norm = float(np.abs(a).sum(axis=1).max(initial=0.0)) * 1.01
+    if not norm:
+        return np.empty(0), np.empty((len(a), 0))
+    least = np.finfo(float).eps * len(a) * norm
+    found = [_inside(a, *interval, ACCURACY * norm * len(a)) for interval in _intervals(Inertia(a), min(count, len(a)), norm, least)]
+    if not found:
+        return np.empty(0), np.empty((len(a), 0))
+    values, vectors = np.concatenate([v for v, _ in found]), np.concatenate([v for _, v in found], axis=1)
+    order = np.argsort(-values, kind="stable")[:count]
+    return values[order], vectors[:, order]
