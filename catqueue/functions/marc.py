@@ -1,32 +1,15 @@
-"""MARCXML records as nested columns, and the facts the classifier reads.
+"""The facts that classification reads from a MARC record.
 
-Bodies are parsed once with Spark's built-in ``from_xml`` (JVM side, no
-Python worker). Three traps of the default XML options are avoided:
-
-* text is read with ``ignoreSurroundingSpaces=false``, because MARC fixed
-  fields are positional and a blank indicator is a real value;
-* element prefixes are ignored (``ignoreNamespace=true``), so ``marc:leader``
-  and ``leader`` parse alike; the record must still declare the MARC21 slim
-  namespace to count as a MARC record;
-* a ``<collection>`` wrapper is read through a nested ``record`` field.
-
-Well-formedness comes from the parser: a body that does not parse lands in
-``_corrupt_record``. The root element's local name is read with a regular
-expression, which is how a diagnostics document (not found) is told apart
-from a record.
-
-Positions follow MARC: 0-based, so leader/17 is ``substring(leader, 18, 1)``.
+``m`` is the ``marc`` struct that ``marcxml`` makes of a response body; facts
+are expressions of built-in functions over it. Positions follow MARC: 0-based,
+so leader/17 is ``substring(leader, 18, 1)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catqueue.functions.memo import once
-
-MARC_NAMESPACE = "http://www.loc.gov/MARC21/slim"
-
 # Subject-heading fields that count as "has a subject" (657 is deliberately
 # absent and 677 present, as in the catalog's established rule).
 SUBJECT_TAGS = ("600", "610", "611", "650", "651", "654", "655", "656", "658", "677")
@@ -37,113 +20,8 @@ DOCUMENTED_SUBJECT_TAGS = ("600", "610", "611", "650", "651", "652", "654", "655
 # Encoding levels the members_by_level policy reports (' ' is full level).
 REPORTED_LEVELS = ("I", "L", "4", " ")
 
-_FIELDS = (
-    "leader array<string>, "
-    "controlfield array<struct<_tag:string,_VALUE:string>>, "
-    "datafield array<struct<_tag:string,_ind1:string,_ind2:string,"
-    "subfield:array<struct<_code:string,_VALUE:string>>>>"
-)
-XML_SCHEMA = f"{_FIELDS}, record array<struct<{_FIELDS}>>, _corrupt_record string"
-XML_OPTIONS = {
-    "ignoreSurroundingSpaces": "false",
-    "ignoreNamespace": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-
-_NAME = r"[A-Za-z_][\w.\-]*"
-# What may stand before the root element and, without the document type, after it.
-_MISC = r"(?:<\?[\s\S]*?\?>|<!--[\s\S]*?-->|\s+)"
-_PROLOG = rf"^\uFEFF?(?:{_MISC}|<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>)*"
-_ROOT_NAME = rf"{_PROLOG}<(?:{_NAME}:)?({_NAME})"
-# One root element and nothing after it; its first end tag closes it.
-_ONE_ROOT = rf"{_PROLOG}<((?:{_NAME}:)?{_NAME})(?>[^>]*/>|[\s\S]*?</\1\s*>){_MISC}*$"
-_MARC_VALUE = r"\s*=\s*[\"']http://www\.loc\.gov/MARC21/slim[\"']"
-_PREFIXED_LEADER = rf"xmlns:({_NAME}){_MARC_VALUE}[\s\S]*?<\1:leader\b"
-_BEFORE_LEADER = r"^([\s\S]*?)<leader\b"
-_LAST_DEFAULT_NAMESPACE = r"^[\s\S]*\sxmlns\s*=\s*[\"']([^\"']*)[\"']"
-
-# The parser drops text of blanks only, so such text carries a mark through it.
-_BLANK_TEXT = rf"(<(?:{_NAME}:)?(?:leader|controlfield|subfield)\b[^>]*>)(\s+</)"
-_MARK = "\ue000"
-
-
-def _unmarked(text: Column) -> Column:
-    return F.replace(F.coalesce(text, F.lit("")), F.lit(_MARK), F.lit(""))
-
-
-def _norm_controlfields(arr: Column) -> Column:
-    return F.transform(
-        F.coalesce(arr, F.array()),
-        lambda x: F.struct(
-            x["_tag"].alias("tag"), _unmarked(x["_VALUE"]).alias("value")
-        ),
-    )
-
-
-def _norm_datafields(arr: Column) -> Column:
-    return F.transform(
-        F.coalesce(arr, F.array()),
-        lambda d: F.struct(
-            d["_tag"].alias("tag"),
-            d["_ind1"].alias("ind1"),
-            d["_ind2"].alias("ind2"),
-            F.transform(
-                F.coalesce(d["subfield"], F.array()),
-                lambda s: F.struct(
-                    s["_code"].alias("code"), _unmarked(s["_VALUE"]).alias("value")
-                ),
-            ).alias("subfields"),
-        ),
-    )
-
-
-def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``root`` (local name of the root element), ``well_formed`` and
-    ``marc`` (the first record: leader, controlfields, datafields; arrays are
-    empty, never NULL) to a table of response bodies."""
-    gen, root, well_formed, record = once(f"parse:{body}", lambda: _parse_columns(body))
-    # The parse is produced by a one-element generator: a later filter on
-    # anything derived from it (an outcome test, say) then stays above it.
-    # Pushed through a plain projection, such a filter would inline the
-    # parse into every reference and parse each body many times.
-    parsed = df.select("*", gen)
-    return parsed.select(*[F.col(c) for c in df.columns], root, well_formed, record)
-
-
-def _parse_columns(body: str) -> tuple[Column, Column, Column, Column]:
-    x = F.from_xml(F.regexp_replace(body, _BLANK_TEXT, f"$1{_MARK}$2"), XML_SCHEMA, XML_OPTIONS)
-    gen = F.explode(F.array(x)).alias("_x")
-    top_has = F.coalesce(F.size(F.col("_x.leader")), F.lit(-1)) > 0
-    first = F.get(F.col("_x.record"), 0)
-    leader = F.when(top_has, F.get(F.col("_x.leader"), 0)).otherwise(F.get(first["leader"], 0))
-    cfs = F.when(top_has, F.col("_x.controlfield")).otherwise(first["controlfield"])
-    dfs = F.when(top_has, F.col("_x.datafield")).otherwise(first["datafield"])
-    # the namespace that applies to the leader: its prefix's, or the nearest default before it
-    default = F.regexp_extract(F.regexp_extract(body, _BEFORE_LEADER, 1), _LAST_DEFAULT_NAMESPACE, 1)
-    declares = F.coalesce((default == MARC_NAMESPACE) | F.col(body).rlike(_PREFIXED_LEADER), F.lit(False))
-    well_formed = F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull() & F.col(body).rlike(_ONE_ROOT)
-    root = F.regexp_extract(F.coalesce(F.col(body), F.lit("")), _ROOT_NAME, 1).alias("root")
-    record = F.struct(
-        F.when(declares & leader.isNotNull(), _unmarked(leader)).alias("leader"),
-        _norm_controlfields(F.when(declares, cfs)).alias("controlfields"),
-        _norm_datafields(F.when(declares, dfs)).alias("datafields"),
-    ).alias("marc")
-    return gen, root, well_formed.alias("well_formed"), record
-
-
-# Data fields the classifier reads: 040, 042, 050, 090 and the 6xx subjects.
-FACT_TAGS = ("040", "042", "050", "090")
-
-
-def fact_fields(m: Column) -> Column:
-    """The record with only the data fields its facts read (same shape)."""
-    keep = F.filter(
-        m["datafields"],
-        lambda d: F.coalesce(d["tag"].isin(*FACT_TAGS) | d["tag"].startswith("6"), F.lit(False)),
-    )
-    return F.struct(m["leader"].alias("leader"), m["controlfields"].alias("controlfields"),
-                    keep.alias("datafields"))
+# Data fields that the facts read, by the beginning of their tags: 040, 042, 050, 090 and the subjects.
+FACT_TAGS = ("040", "042", "050", "090", "6")
 
 
 # --- facts of one record (``m`` is the ``marc`` struct) -------------------

@@ -17,7 +17,7 @@ KEY = resp.RESPONSE_KEY
 
 def response_outcome(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct fetch labelled found, not_found, failed or malformed."""
-    p = resp.parsed_responses(Inputs(spark, base).responses)
+    p = resp.parsed_responses(Inputs(spark, base).responses, tags=())
     return p.select(*KEY, "outcome").dropDuplicates(KEY)
 
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from catqueue import schemas
 from catqueue.functions import marc
+from catqueue.functions.marcxml import marcxml
 from catqueue.functions.memo import once
 
+ROW_GROUP_BYTES = 8 << 20
 RESPONSE_KEY = ["id_type", "id", "fetched_at"]
 LOOKUP_KEY = ["id_type", "id"]
 
@@ -33,27 +35,25 @@ RECORD_FACTS = [
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Scan landed responses (a Parquet table or folder) with the declared schema.
 
-    Parsing bodies is the costliest step per row, so a scan that yields
-    fewer splits than the cluster has cores (one large file with a single
-    row group, say) is spread round-robin before parsing. A scan of many
-    files already has enough splits and is left alone.
+    Bodies are parsed by the tasks that read them. :func:`land_responses`
+    writes files that many tasks can read.
     """
-    df = spark.read.schema(schemas.LOOKUP_RESPONSE).parquet(path)
-    return spread(df)
+    return spark.read.schema(schemas.LOOKUP_RESPONSE).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores if it has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def land_responses(responses: DataFrame, path: str) -> None:
+    """Add fetched responses to a landing folder, in row groups small enough
+    that a scan is split into many tasks, however few files there are."""
+    responses.write.option("parquet.block.size", ROW_GROUP_BYTES).mode("append").parquet(path)
 
 
-def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``root``, ``well_formed``, ``marc``, ``reason`` and ``outcome``."""
-    p = marc.parse_bodies(responses)
-    return p.select("*", *once("outcome", _outcome_columns))
+def parsed_responses(responses: DataFrame, tags: tuple[str, ...] | None = None) -> DataFrame:
+    """Responses with ``root``, ``well_formed``, ``marc``, ``reason`` and
+    ``outcome``. ``tags`` limits the data fields kept (beginnings of tags)."""
+    # The body is parsed inside a one-element generator: a later filter on what
+    # comes of it stays above, instead of being pushed down with a second parse.
+    parsed = responses.select("*", F.explode(F.array(marcxml("body", tags))).alias("_x")).select(*responses.columns, "_x.*")
+    return parsed.select("*", *once("outcome", _outcome_columns))
 
 
 def _outcome_columns() -> list[Column]:
@@ -64,11 +64,8 @@ def _outcome_columns() -> list[Column]:
     return [reason.alias("reason"), outcome.alias("outcome")]
 
 
-def _fact_columns() -> tuple[Column, list[Column]]:
-    # Narrow each record once to the fields its facts read; the generator
-    # keeps the narrowed record from being re-derived for every fact.
-    gen = F.explode(F.array(marc.fact_fields(F.col("marc")))).alias("_m")
-    m = F.col("_m")
+def _fact_columns() -> list[Column]:
+    m = F.col("marc")
     found = F.col("outcome") == "found"
     facts = {
         **marc.fixed_fields(m),
@@ -80,7 +77,7 @@ def _fact_columns() -> tuple[Column, list[Column]]:
         **marc.subject_flags(m),
         "subject_fields": marc.subject_fields(m),
     }
-    return gen, [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
+    return [F.when(found, facts[name]).alias(name) for name in RECORD_FACTS]
 
 
 def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool = False) -> DataFrame:
@@ -92,8 +89,8 @@ def response_facts(responses: DataFrame, distinct: bool = True, keep_body: bool
     callers that reduce by identifier anyway, saving a shuffle.
     ``keep_body=True`` carries the body along (for storing responses once).
     """
-    gen, cols = once("facts", _fact_columns)
-    p = parsed_responses(responses).select("*", gen)
+    cols = once("facts", _fact_columns)
+    p = parsed_responses(responses, marc.FACT_TAGS)
     facts = p.select(
         *RESPONSE_KEY, "status", "landed_at", "outcome", "reason",
         F.length("body").alias("body_chars"), *cols, *(["body"] if keep_body else []),
@@ -147,7 +144,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
     """Status-200 responses that are neither records nor diagnostics, with the
     first reason found and the body length."""
     return (
-        parsed_responses(responses)
+        parsed_responses(responses, tags=())
         .where(F.col("outcome") == "malformed")
         .select(*RESPONSE_KEY, "reason", F.length("body").alias("body_chars"))
         .dropDuplicates(RESPONSE_KEY)

@@ -36,7 +36,7 @@ def counted_fetches(spark: SparkSession, out: str) -> sinks.SnapshotStore:
 def count_batch(store: sinks.SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     """foreachBatch body: add the fetches of ``batch`` that were not counted before."""
     month = F.coalesce(F.date_format("fetched_at", "yyyy-MM"), F.lit("none"))
-    landed = resp.parsed_responses(batch).select(*resp.RESPONSE_KEY, "outcome", month.alias("month"))
+    landed = resp.parsed_responses(batch, tags=()).select(*resp.RESPONSE_KEY, "outcome", month.alias("month"))
     landed = stored(landed.dropDuplicates(resp.RESPONSE_KEY), "landed")
     months = [r.month for r in landed.select("month").distinct().collect()]
     counted = store.changes(below=batch_id + 1).where(F.col("month").isin(months))

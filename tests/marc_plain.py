@@ -36,7 +36,6 @@ def analyze(status, body, subjects=SUBJECTS) -> dict:
     if root is None:
         out["reason"] = "not_xml"
         return out
-    parent = {c: p for p in root.iter() for c in p}
     leaders = list(root.iter(NS + "leader"))
     if not leaders:
         out["reason"] = "no_leader"
@@ -45,8 +44,7 @@ def analyze(status, body, subjects=SUBJECTS) -> dict:
     if len(leader) < 18:
         out["reason"] = "short_leader"
         return out
-    rec = parent.get(leaders[0], root)
-    cfs = [(c.get("tag"), c.text or "") for c in rec.findall(NS + "controlfield")]
+    cfs = [(c.get("tag"), c.text or "") for c in root.iter(NS + "controlfield")]
     f001 = next((v for t, v in cfs if t == "001"), None)
     f008 = next((v for t, v in cfs if t == "008"), None)
     if f001 is None:
@@ -59,7 +57,7 @@ def analyze(status, body, subjects=SUBJECTS) -> dict:
     dfs = [
         (d.get("tag"), d.get("ind1"), d.get("ind2"),
          [(s.get("code"), s.text or "") for s in d.findall(NS + "subfield")])
-        for d in rec.findall(NS + "datafield")
+        for d in root.iter(NS + "datafield")
     ]
 
     def sub(tag, code):

@@ -4,8 +4,10 @@ hand-built records for each branch of the member rules."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,14 +142,22 @@ FIELDS = (
     "<controlfield tag='008'>" + "x" * 40 + "</controlfield>"
     "<datafield tag='050' ind1=' ' ind2='0'><subfield code='a'> </subfield><subfield code='b'>.A1</subfield></datafield>"
 )
+RECORD = f"<record {MARC}>{FIELDS}</record>"
 # Bodies made up for the test: what surrounds a record decides whether it counts.
 SURROUNDED = {
-    f"<record {MARC}>{FIELDS}</record><!-- end --> ": "found",
-    f"<record {MARC}>{FIELDS}</record>text after it": "malformed",
-    f"<record {MARC}>{FIELDS}</record><record/>": "malformed",
+    f"{RECORD}<!-- end --> ": "found",
+    f"{RECORD}{' ' * 10_000}text after many blanks": "malformed",
+    f"{RECORD}{chr(10) * 10_000}": "found",
+    f"{RECORD}text after it": "malformed",
+    f"{RECORD}<record/>": "malformed",
+    f"<record {MARC}><!-- </record> -->{FIELDS}<note><![CDATA[</record>]]></note></record>": "found",
+    f"<a:response xmlns:a='urn:a'><a:records><a:record><a:data>{RECORD}</a:data></a:record></a:records></a:response>": "found",
+    f"<record>{RECORD}</record>": "found",
     f"<record xmlns='urn:other' xmlns:m='http://www.loc.gov/MARC21/slim'>{FIELDS}</record>": "malformed",
-    f"<collection xmlns='urn:other'><record {MARC}>{FIELDS}</record></collection>": "found",
+    f"<record {MARC}>{FIELDS.replace('<controlfield', '<controlfield xmlns=" + '"urn:other"' + "')}</record>": "malformed",
+    f"<collection xmlns='urn:other'>{RECORD}</collection>": "found",
     "<!DOCTYPE diagnostics><?note a?><!-- b --><diagnostics><message/></diagnostics>": "not_found",
+    f"<!DOCTYPE r [<!ENTITY a 'x'><!ENTITY b '{'&a;' * 1000}'><!ENTITY c '{'&b;' * 1000}'><!ENTITY d '{'&c;' * 1000}'>]><r>&d;</r>": "malformed",
 }
 
 
@@ -157,6 +167,31 @@ def test_what_surrounds_a_record_decides_its_outcome(spark):
     assert {r.body: r.outcome for r in parsed.collect()} == SURROUNDED
 
 
+def _read(spark, body, tags=None):
+    return resp.parsed_responses(spark.createDataFrame([(200, body)], "status int, body string"), tags).first().marc
+
+
 def test_text_of_blanks_is_kept(spark):
-    row = resp.parsed_responses(spark.createDataFrame([(200, next(iter(SURROUNDED)))], "status int, body string")).first()
-    assert [s.value for s in row.marc.datafields[0].subfields] == [" ", ".A1"]
+    assert [s.value for s in _read(spark, RECORD).datafields[0].subfields] == [" ", ".A1"]
+
+
+def test_fields_of_all_records_are_read_in_order(spark):
+    other = RECORD.replace("ocm1", "ocm<!-- two -->2").replace("'050'", "'650'").replace("'a'>", "'a' >&amp;")
+    record = _read(spark, f"<c>{RECORD}<d>{other}</d></c>")
+    assert [c.value for c in record.controlfields if c.tag == "001"] == ["ocm1", "ocm2"]
+    assert [(d.tag, d.ind1, d.ind2, [tuple(s) for s in d.subfields]) for d in record.datafields] == [
+        ("050", " ", "0", [("a", " "), ("b", ".A1")]), ("650", " ", "0", [("a", "& "), ("b", ".A1")])]
+    assert [d.tag for d in _read(spark, f"<c>{RECORD}{other}</c>", ("6",)).datafields] == ["650"]
+
+
+def test_landed_files_are_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(resp, "ROW_GROUP_BYTES", 1 << 16)
+    landed = spark.range(3000).select(
+        F.lit("isbn").alias("id_type"), F.col("id").cast("string"), F.lit(200).alias("status"), F.sha2(F.col("id").cast("string").cast("binary"), 512).alias("body"),
+        F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")).alias("fetched_at"), F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")).alias("landed_at"))
+    resp.land_responses(landed.coalesce(1), f"{scratch}/landing")
+    back = resp.read_responses(spark, f"{scratch}/landing")
+    assert back.count() == 3000
+    groups = [pq.ParquetFile(f).num_row_groups for f in glob.glob(f"{scratch}/landing/part-*")]
+    assert len(groups) == 1 and groups[0] > 3
+    assert "Exchange" not in resp.parsed_responses(back)._jdf.queryExecution().executedPlan().toString()
