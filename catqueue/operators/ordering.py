@@ -2,8 +2,8 @@
 
 ``row_number()`` over ``Window.partitionBy(group)`` sends each group to a
 single task, and one profile may hold a third of all rows. Here the rows
-are globally range-sorted (balanced across tasks by sampling), materialized
-with a reliable checkpoint so every use sees the same order, and numbered
+are globally range-sorted (balanced across tasks by sampling), stored with
+their positions so every use sees the same order, and numbered
 from a table of one row per (partition, group): the group's rows in
 earlier partitions and its first position in this one. That table is
 bounded by the partition and group counts, not by the data.
@@ -14,18 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catqueue.workspace import shared_dir, stored
+from catqueue.workspace import stored
 
 
 def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str = "row_no") -> DataFrame:
     """Add ``name`` = 1, 2, … within each ``group`` following ``order``."""
-    shared_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + order
-    ranked = (
+    ranked = stored(
         df.orderBy(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()), "ordered",
     )
     # position of each row inside its (sorted) partition
     ranked = ranked.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catqueue.operators import cache as cache_ops
 from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
-from catqueue.sources import responses, sinks
+from catqueue.sources import responses, versions
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
 from catqueue.workspace import run_dir, stored
 
@@ -72,7 +72,7 @@ def cache_upsert(spark: SparkSession, base: str) -> DataFrame:
     )
     today = stored(cache_ops.upsert_rows(looked, AS_OF), "verdicts")  # read as replacements and as new rows
     nxt = cache_ops.upsert(inp.cache, today)
-    store = sinks.CacheStore(spark, run_dir(spark, "cache"))
+    store = versions.CacheStore(spark, run_dir(spark, "cache"))
     store.write(nxt)
     return store.read()
 
@@ -86,7 +86,7 @@ def cache_rebuild(spark: SparkSession, base: str) -> DataFrame:
     """A lost cache made anew from landed lookups, written as a snapshot."""
     inp = Inputs(spark, base)
     facts = responses.with_members(responses.response_facts(inp.responses, distinct=False))
-    store = sinks.CacheStore(spark, run_dir(spark, "cache"))
+    store = versions.CacheStore(spark, run_dir(spark, "cache"))
     store.write(cache_ops.rebuilt_rows(routing.candidates(inp.cat, inp.profiles), facts, AS_OF))
     return store.read()
 

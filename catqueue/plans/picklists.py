@@ -5,7 +5,8 @@ routed to all profiles, checked against the verdict cache, and only new or
 stale ones are joined to the newest landed responses. The per-candidate
 verdicts are written once to the run folder; the picklist files, the next
 cache snapshot and the returned rows all read that table, so the expensive
-part of the plan runs once and its lineage is cut.
+part of the plan runs once and its lineage is cut. Tables that a run needs only
+on its way are deleted when it ends.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from catqueue.operators import cache as cache_ops
 from catqueue.operators import classify, holdings, ordering, routing
 from catqueue.operators import picklist as pick
 from catqueue.operators.sizing import broadcast_if_small
-from catqueue.sources import sinks
+from catqueue.sources import sinks, versions
 from catqueue.sources.catalog import Catalog
+from catqueue.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
 class PicklistRun:
     picklist: DataFrame   # report rows of every profile run
     lines: DataFrame      # (profile, line_no, line) as written
-    csv_path: str         # folder with one sub-folder per profile
+    csv_path: str         # folder with one sub-folder and file per profile
     cache_path: str       # the new cache snapshot
 
 
@@ -64,6 +66,12 @@ def run_picklists(spark: SparkSession, cands: DataFrame, profiles: DataFrame,
     Responses come either raw (``responses``, parsed here) or as facts
     stored at ingest (``facts``, see ``sources.responses.ingest_responses``).
     """
+    with temporary_tables():
+        return _run(spark, cands, profiles, responses, cache, as_of, out, max_age, facts)
+
+
+def _run(spark: SparkSession, cands: DataFrame, profiles: DataFrame, responses: DataFrame | None,
+         cache: DataFrame, as_of: dt.date, out: str, max_age: int, facts: DataFrame | None) -> PicklistRun:
     latest = classify.latest_from_facts(facts) if facts is not None else classify.latest_responses(responses)
     marked = cache_ops.mark_freshness(cands, cache, as_of, max_age)
     verdicts = cache_ops.warm_verdicts(marked, latest)
@@ -71,11 +79,12 @@ def run_picklists(spark: SparkSession, cands: DataFrame, profiles: DataFrame,
     v = spark.read.parquet(f"{out}/verdicts")
 
     picklist = pick.project(pick.apply_policy(v))
-    lines = picklist_lines(picklist, profiles, as_of)
+    picklist_lines(picklist, profiles, as_of).write.mode("overwrite").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
     sinks.write_lines(lines, f"{out}/picklists")
 
     new_rows = cache_ops.upsert_rows(v.where(F.col("source") == "lookup"), as_of)
-    store = sinks.CacheStore(spark, f"{out}/cache")
+    store = versions.CacheStore(spark, f"{out}/cache")
     cache_path = store.write(cache_ops.upsert(cache, new_rows))
     return PicklistRun(picklist.select(*pick.PICKLIST_COLUMNS), lines, f"{out}/picklists", cache_path)
 
@@ -86,8 +95,9 @@ def daily_picklists(spark: SparkSession, cat: Catalog, profiles: DataFrame, resp
                     max_age: int = cache_ops.DEFAULT_MAX_AGE, facts: DataFrame | None = None) -> PicklistRun:
     """The picklist job: all profiles, or one profile and an optional item range."""
     chosen = select_profiles(profiles, profile)
-    cands = holdings.in_item_range(routing.candidates(cat, chosen), first, last)
-    return run_picklists(spark, cands, chosen, responses, cache, as_of, out, max_age, facts)
+    with temporary_tables():
+        cands = holdings.in_item_range(routing.candidates(cat, chosen), first, last)
+        return _run(spark, cands, chosen, responses, cache, as_of, out, max_age, facts)
 
 
 # --- extract and lookup as separate runs ------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catqueue import schemas
 from catqueue.operators import trends
+from catqueue.sources.versions import Folder
 
 
 class HistoryStore:
@@ -26,9 +27,13 @@ class HistoryStore:
         """Append today's counts not already recorded; returns the added rows.
 
         At most one row per profile is added, so the rows are gathered before
-        writing: the store is read to decide them and then appended to.
+        writing: the store is read to decide them and then appended to. Each
+        row claims its ``run_seq``, so runs at the same time never share one.
         """
-        rows = trends.new_history_rows(self.read(), counts, as_of).collect()
+        rows, folder, seq = [], Folder(self.spark, self.path), -1
+        for row in trends.new_history_rows(self.read(), counts, as_of).orderBy("run_seq").collect():
+            seq = folder.claim(max(row["run_seq"], seq + 1))
+            rows.append((row["date"], row["count"], row["profile"], seq))
         if rows:
             self.spark.createDataFrame(rows, schemas.COUNT_HISTORY).write.mode("append").parquet(self.path)
         return self.spark.createDataFrame(rows, schemas.COUNT_HISTORY)

@@ -4,20 +4,15 @@
   mark, CR LF, the run date as an extra last heading);
 * the dated backlog snapshot (one partition per run date, replaced on rerun);
 * treemap JSON (one object per language);
-* staged candidates (CSV partitioned by profile, read back with a schema);
-* verdict-cache snapshots (a new folder per write, never overwritten);
-* the count history (append-only).
+* staged candidates (CSV partitioned by profile, read back with a schema).
 
-Picklist lines are written from a range-partitioned, sorted DataFrame, so a
-large profile is written by several tasks as ordered parts (part files in
-name order make up the profile's file); small profiles land in one file.
+A spreadsheet opens one file, so each profile's picklist has one writer. It
+sorts the profile's lines on disk where they exceed memory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +64,17 @@ def picklist_line(with_vendor) -> F.Column:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write (profile, line_no, line) as text, one folder per profile, CR LF.
+    """Write (profile, line_no, line) as text with CR LF, one file per profile.
 
     Only the profiles present are replaced (dynamic partition overwrite).
     """
     (
-        lines.repartitionByRange("profile", "line_no")
+        lines.repartition("profile")
         .sortWithinPartitions("profile", "line_no")
         .select("profile", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 0)
         .option("lineSep", CRLF)
         .partitionBy("profile")
         .text(path)
@@ -172,87 +168,3 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
         for f in schema.fields
     ]
     return raw.select(*cols).select("profile", *STAGE_COLUMNS)
-
-
-# --- verdict-cache snapshots -----------------------------------------------
-
-_SNAPSHOT_DIR = re.compile(r"^v=(\d+)$")
-
-
-class SnapshotStore:
-    """Versioned snapshots of one table under a root: ``v=000001``, …
-
-    Each write goes to its own folder, so a job never overwrites the snapshot
-    it is reading, and the newest complete snapshot (one with a _SUCCESS
-    marker) is the current table. Folder listing uses the session's Hadoop
-    file system, so the root may be on any shared storage Spark writes to.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
-                 partition_by: list[str] | None = None):
-        self.spark = spark
-        self.partition_by = partition_by or []
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p.getFileSystem(conf), p, jvm
-
-    def versions(self) -> list[int]:
-        fs, p, jvm = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            m = _SNAPSHOT_DIR.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def newest_below(self, version: int) -> int | None:
-        below = [v for v in self.versions() if v < version]
-        return below[-1] if below else None
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
-
-    def write(self, df: DataFrame, version: int | None = None) -> str:
-        """Write a snapshot; ``version`` defaults to one past the newest.
-        Rewriting a given version replaces it (a replayed step)."""
-        if version is None:
-            vs = self.versions()
-            version = (vs[-1] + 1) if vs else 1
-        target = self.path(version)
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(target)
-        return target
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            vs = self.versions()
-            if not vs:
-                raise FileNotFoundError(f"no snapshot under {self.root}")
-            version = vs[-1]
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.path(version))
-
-
-    def changes(self, below: int | None = None) -> DataFrame:
-        """Rows of every version (below ``below``), with their version as ``v``:
-        for a table of which each version holds only what it changed."""
-        paths = [self.path(v) for v in self.versions() if below is None or v < below]
-        schema = T.StructType([*self.schema.fields, T.StructField("v", T.LongType())])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-
-
-class CacheStore(SnapshotStore):
-    """Verdict-cache snapshots."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, schemas.VERDICT_CACHE)

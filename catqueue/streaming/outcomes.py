@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from catqueue import schemas
 from catqueue.sources import responses as resp
-from catqueue.sources import sinks
-from catqueue.workspace import stored
+from catqueue.sources import versions
+from catqueue.workspace import stored, temporary_tables
 
 FILES_PER_BATCH = 1000
 
@@ -28,20 +28,21 @@ _COUNTED = T.StructType([
 ])
 
 
-def counted_fetches(spark: SparkSession, out: str) -> sinks.SnapshotStore:
+def counted_fetches(spark: SparkSession, out: str) -> versions.SnapshotStore:
     """The fetches counted so far, one version per micro-batch."""
-    return sinks.SnapshotStore(spark, out, _COUNTED, ["month"])
+    return versions.SnapshotStore(spark, out, _COUNTED, ["month"])
 
 
-def count_batch(store: sinks.SnapshotStore, batch: DataFrame, batch_id: int) -> None:
+def count_batch(store: versions.SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     """foreachBatch body: add the fetches of ``batch`` that were not counted before."""
-    month = F.coalesce(F.date_format("fetched_at", "yyyy-MM"), F.lit("none"))
-    landed = resp.parsed_responses(batch, tags=()).select(*resp.RESPONSE_KEY, "outcome", month.alias("month"))
-    landed = stored(landed.dropDuplicates(resp.RESPONSE_KEY), "landed")
-    months = [r.month for r in landed.select("month").distinct().collect()]
-    counted = store.changes(below=batch_id + 1).where(F.col("month").isin(months))
-    same = [landed[c].eqNullSafe(counted[c]) for c in resp.RESPONSE_KEY]
-    store.write(landed.join(counted, same, "left_anti"), version=batch_id + 1)
+    with temporary_tables():
+        month = F.coalesce(F.date_format("fetched_at", "yyyy-MM"), F.lit("none"))
+        landed = resp.parsed_responses(batch, tags=()).select(*resp.RESPONSE_KEY, "outcome", month.alias("month"))
+        landed = stored(landed.dropDuplicates(resp.RESPONSE_KEY), "landed")
+        months = [r.month for r in landed.select("month").distinct().collect()]
+        counted = store.changes(below=batch_id + 1).where(F.col("month").isin(months))
+        same = [landed[c].eqNullSafe(counted[c]) for c in resp.RESPONSE_KEY]
+        store.write(landed.join(counted, same, "left_anti"), version=batch_id + 1)
 
 
 def run_outcome_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,

@@ -11,9 +11,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder."""
@@ -35,17 +40,35 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage, for a
-    table that several later steps read (a reliable checkpoint: lost
-    executors do not lose it)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, when the block ends, the tables that ``stored`` wrote in it.
+
+    What the block returns must not read them any more: write results first.
+    """
+    made: list[str] = []
+    before = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in made:
+            _delete(path)
+
+
+def _delete(path: str) -> None:
+    sc = SparkSession.active().sparkContext
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(sc._jsc.hadoopConfiguration()).delete(at, True)
 
 
 def stored(df: DataFrame, name: str = "table") -> DataFrame:
-    """Like ``materialize``, but as Parquet: later steps read only the columns
-    they need, and joins are planned from the table's real size."""
+    """Compute ``df`` once into the shared folder and cut its lineage, for a
+    table that several later steps read: lost executors do not lose it, later
+    steps read only the columns they need, and joins are planned from its real
+    size. Within ``temporary_tables`` it lasts as long as the block."""
     path = run_dir(df.sparkSession, name)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,15 +17,16 @@ from catqueue.plans.inputs import AS_OF, Inputs
 from catqueue.plans.trends import HistoryStore
 from catqueue.sources import catalog as catalog_src
 from catqueue.sources import responses as resp
-from catqueue.sources import sinks
+from catqueue.sources import sinks, versions
 from catqueue.workspace import run_dir
 from tests.conftest import data_dir
 from tests.support import duck, rows_of_spark
 
 
 def profile_file(folder: str, profile: str) -> bytes:
-    parts = sorted(glob.glob(os.path.join(folder, f"profile={profile}", "part-*")))
-    return b"".join(open(p, "rb").read() for p in parts)
+    (part,) = glob.glob(os.path.join(folder, f"profile={profile}", "part-*"))
+    with open(part, "rb") as f:
+        return f.read()
 
 
 def expected_csv(rows, with_vendor: bool) -> bytes:
@@ -104,7 +105,7 @@ def test_cache_snapshot_is_new_and_rerun_is_identical(spark, run, tmp_path):
     a = rows_of_spark(spark.read.parquet(r.cache_path))
     b = rows_of_spark(spark.read.parquet(again.cache_path))
     assert a == b
-    store = sinks.CacheStore(spark, f"{tmp_path}/cache")
+    store = versions.CacheStore(spark, f"{tmp_path}/cache")
     assert store.versions() == [1]
     store.write(store.read())
     assert store.versions() == [1, 2]
