@@ -41,25 +41,44 @@ def holdings_join(cat: Catalog, status: int | None = None, uncataloged: bool = F
 
     ``status`` and ``uncataloged`` filter the item-status and holdings sides
     before the joins (the backlog); ``mfhd``/``bibs`` replace those inputs
-    with pre-filtered versions. ``barcodes`` also requires a barcode, one
+    with versions that are filtered or carry further columns, which the rows
+    then have too: a fact of a bib or holdings record belongs there, because
+    one of them may hold a third of all items. ``barcodes`` also requires a barcode, one
     row per barcode; it is joined on the item side, where the three
     ``item_id`` joins share one partitioning. All columns are copied
     unchanged.
     """
+    records = record_bibs(cat, uncataloged, mfhd, bibs)
+    items = status_items(cat, status)
+    cols = HOLDINGS_COLUMNS + [c for c in records.columns if c not in HOLDINGS_COLUMNS]
+    if barcodes:
+        items = items.join(cat.item_barcode.select("item_id", "item_barcode"), "item_id")
+        cols.append("item_barcode")
+    return items.join(records, "mfhd_id").select(*cols)
+
+
+def status_items(cat: Catalog, status: int | None = None) -> DataFrame:
+    """Items with their statuses, or those of one status."""
     st = cat.item_status.select("item_id", "item_status")
     if status is not None:
         st = st.where(F.col("item_status") == status)
+    return st.join(cat.item.select("item_id", "mfhd_id", "create_date"), "item_id")
+
+
+def record_bibs(cat: Catalog, uncataloged: bool = False, mfhd: DataFrame | None = None, bibs: DataFrame | None = None) -> DataFrame:
+    """Holdings records with each of their bibs."""
     mf = mfhd if mfhd is not None else cat.mfhd_master
     if uncataloged:
         mf = mf.where(no_call_number(F.col("normalized_call_no")))
-    bt = bibs if bibs is not None else cat.bib_text
-    holdings_bibs = mf.join(cat.bib_mfhd, "mfhd_id").join(bt, "bib_id")
-    items = st.join(cat.item.select("item_id", "mfhd_id", "create_date"), "item_id")
-    cols = HOLDINGS_COLUMNS + [c for c in bt.columns if c == "pub_place"]
-    if barcodes:
-        items = items.join(cat.item_barcode.select("item_id", "item_barcode"), "item_id")
-        cols.append("item_barcode")
-    return items.join(holdings_bibs, "mfhd_id").select(*cols)
+    return mf.join(cat.bib_mfhd, "mfhd_id").join(bibs if bibs is not None else cat.bib_text, "bib_id")
+
+
+def backlog_records(cat: Catalog, bibs: DataFrame | None = None) -> DataFrame:
+    """The backlog summed up per holdings record and bib: its number of
+    ``rows`` and the ``oldest`` item. Items are counted before they meet their
+    bibs, so a record with very many of them is one row of the join."""
+    items = status_items(cat, IN_PROCESS).groupBy("mfhd_id").agg(F.count(F.lit(1)).alias("rows"), F.min("create_date").alias("oldest"))
+    return items.join(record_bibs(cat, uncataloged=True, bibs=bibs), "mfhd_id")
 
 
 def backlog_rows(cat: Catalog, **kw) -> DataFrame:

@@ -170,14 +170,11 @@ def unrouted_backlog(cat: Catalog, profiles: DataFrame) -> DataFrame:
     Tests of the row itself come first (barcode, suppressed, done), then the
     profiles' tests, each applied to the profiles that passed those before.
     """
-    rows = holdings.backlog_rows(cat).dropDuplicates(["item_id", "bib_id"])
-    marks = {
-        "barcode": cat.item_barcode.select("item_id").distinct(),
-        "done": local_fields.marked_bibs(cat.bib_field),
-        "ordered": cat.order_line.select("bib_id").distinct(),
-    }
-    for name, having in marks.items():
-        rows = rows.join(having.withColumn(name, F.lit(True)), having.columns, "left")
+    bibs = cat.bib_text
+    for name, having in (("done", local_fields.marked_bibs(cat.bib_field)), ("ordered", cat.order_line.select("bib_id").distinct())):
+        bibs = bibs.join(having.withColumn(name, F.lit(True)), "bib_id", "left")
+    rows = holdings.backlog_rows(cat, bibs=bibs).dropDuplicates(["item_id", "bib_id"])
+    rows = rows.join(cat.item_barcode.select("item_id").distinct().withColumn("barcode", F.lit(True)), "item_id", "left")
     language, isbn, bib_format = F.col("language"), F.col("isbn"), F.col("bib_format")
     tests = {
         "location": lambda p: F.array_contains(p["locations"], F.col("location_id")),

@@ -3,9 +3,9 @@
 The weekly backlog profile counts uncataloged items (status 22, holdings
 without a call number, bib not marked done by a local 902$a) per catalog
 language, with the oldest item and the range of the local 904$e dates. It
-applies no location, ISBN, barcode or suppression test. All aggregates are
-partial (map-side) before the shuffle, so a hot language costs one small
-row per task.
+applies no location, ISBN, barcode or suppression test. Items are summed up per
+holdings record before they meet their bibs, and facts of bibs are joined to
+the bibs, so neither a hot record nor a hot language weighs on one task.
 """
 
 from __future__ import annotations
@@ -27,23 +27,26 @@ def language_groups(spark: SparkSession, groups: dict[str, str] | None = None) -
     return spark.createDataFrame(list(groups.items()), "lang string, group string")
 
 
-def treemap_backlog(cat: Catalog, languages: list[str] | None = None) -> DataFrame:
-    """Backlog rows of the treemap: no 902$a, language among the groups' codes."""
+def treemap_bibs(cat: Catalog, languages: list[str] | None = None) -> DataFrame:
+    """Bibs of the treemap: no 902$a, language among the groups' codes."""
     languages = list(params.LANGUAGE_GROUPS) if languages is None else languages
-    rows = holdings.backlog_rows(cat).where(F.col("language").isin(*languages))
-    return local_fields.drop_marked(rows, cat.bib_field)
+    return local_fields.drop_marked(cat.bib_text.where(F.col("language").isin(*languages)), cat.bib_field)
+
+
+def treemap_backlog(cat: Catalog, languages: list[str] | None = None) -> DataFrame:
+    """Backlog rows of the treemap's bibs."""
+    return holdings.backlog_rows(cat, bibs=treemap_bibs(cat, languages))
 
 
 def backlog_by_language(cat: Catalog, as_of: dt.date, languages: list[str] | None = None) -> DataFrame:
     """One row per language: total rows, 904$e range, oldest item and its age."""
-    rows = treemap_backlog(cat, languages)
     f904 = local_fields.first_subfield(cat.bib_field, "904", "e").where(F.col("value") != "")
-    rows = rows.join(f904.withColumnRenamed("value", "f904"), "bib_id", "left")
-    agg = rows.groupBy(F.col("language").alias("lang")).agg(
-        F.count(F.lit(1)).alias("total"),
+    bibs = treemap_bibs(cat, languages).join(f904.withColumnRenamed("value", "f904"), "bib_id", "left")
+    agg = holdings.backlog_records(cat, bibs).groupBy(F.col("language").alias("lang")).agg(
+        F.sum("rows").alias("total"),
         F.max("f904").alias("max904"),
         F.min("f904").alias("min904"),
-        F.min("create_date").alias("_oldest"),
+        F.min("oldest").alias("_oldest"),
     )
     maxdate = F.to_date("_oldest")
     return agg.select(
@@ -56,8 +59,8 @@ def backlog_by_language(cat: Catalog, as_of: dt.date, languages: list[str] | Non
 
 
 def backlog_age(cat: Catalog, as_of: dt.date) -> DataFrame:
-    rows = treemap_backlog(cat)
-    agg = rows.groupBy(F.col("language").alias("lang")).agg(F.min("create_date").alias("_oldest"))
+    rows = holdings.backlog_records(cat, treemap_bibs(cat))
+    agg = rows.groupBy(F.col("language").alias("lang")).agg(F.min("oldest").alias("_oldest"))
     maxdate = F.to_date("_oldest")
     days = days_until(maxdate, as_of)
     return agg.select(
@@ -70,10 +73,8 @@ def treemap_leaves(cat: Catalog, as_of: dt.date, groups: dict[str, str] | None =
     """value, lang, group, age (whole years) and maxdate ('yyyy-MM-dd') per language."""
     spark = cat.item.sparkSession
     mapping = language_groups(spark, groups)
-    rows = treemap_backlog(cat, list((groups or params.LANGUAGE_GROUPS).keys()))
-    agg = rows.groupBy(F.col("language").alias("lang")).agg(
-        F.count(F.lit(1)).alias("value"), F.min("create_date").alias("_oldest")
-    )
+    rows = holdings.backlog_records(cat, treemap_bibs(cat, list(groups or params.LANGUAGE_GROUPS)))
+    agg = rows.groupBy(F.col("language").alias("lang")).agg(F.sum("rows").alias("value"), F.min("oldest").alias("_oldest"))
     oldest = F.to_date("_oldest")
     return agg.join(broadcast_if_small(mapping), "lang").select(
         "value", "lang", "group",

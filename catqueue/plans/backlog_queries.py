@@ -13,7 +13,7 @@ from catqueue.sources import sinks
 from catqueue.plans.sql_common import (
     BACKLOG_CTE, CANDIDATES_CTE, GROUPS_CTE, MARKED_CTE, TREEMAP_BACKLOG_CTE, with_ctes,
 )
-from catqueue.workspace import run_dir
+from catqueue.workspace import run_dir, stored
 
 
 def backlog_by_language(spark: SparkSession, base: str) -> DataFrame:
@@ -103,11 +103,11 @@ def missing_902_join(spark: SparkSession, base: str) -> DataFrame:
     """Backlog rows per language, kept and dropped by the local 902$a mark."""
     cat = Inputs(spark, base).cat
     marked = local_fields.marked_bibs(cat.bib_field).withColumn("_marked", F.lit(True))
-    rows = holdings.backlog_rows(cat).join(marked, "bib_id", "left")
+    rows = holdings.backlog_records(cat, cat.bib_text.join(marked, "bib_id", "left"))
     is_marked = F.coalesce("_marked", F.lit(False))
     return rows.groupBy("language").agg(
-        F.sum(F.when(~is_marked, 1).otherwise(0)).cast("long").alias("rows"),
-        F.sum(F.when(is_marked, 1).otherwise(0)).cast("long").alias("marked_rows"),
+        F.sum(F.when(~is_marked, F.col("rows")).otherwise(0)).alias("rows"),
+        F.sum(F.when(is_marked, F.col("rows")).otherwise(0)).alias("marked_rows"),
     )
 
 
@@ -132,8 +132,11 @@ def bound_with_items(spark: SparkSession, base: str) -> DataFrame:
     links = cat.bib_mfhd.groupBy("mfhd_id").agg(
         F.count(F.lit(1)).alias("bibs"), F.min("bib_id").alias("min_bib_id")
     ).where(F.col("bibs") >= 2)
-    rows = holdings.backlog_rows(cat).groupBy("item_id", "mfhd_id").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(links, "mfhd_id").select("item_id", "mfhd_id", "bibs", "rows", "min_bib_id")
+    # counted per record and stored, so that the join can split a record with very many items
+    records = holdings.record_bibs(cat, uncataloged=True).groupBy("mfhd_id").agg(F.count(F.lit(1)).alias("each"))
+    records = stored(records.join(links, "mfhd_id"), "bound-with-records")
+    items = holdings.status_items(cat, holdings.IN_PROCESS).groupBy("item_id", "mfhd_id").agg(F.count(F.lit(1)).alias("statuses"))
+    return items.join(records, "mfhd_id").select("item_id", "mfhd_id", "bibs", (F.col("statuses") * F.col("each")).alias("rows"), "min_bib_id")
 
 
 def bound_with_groups(spark: SparkSession, base: str) -> DataFrame:
