@@ -78,11 +78,14 @@ def drop_boilerplate(
     found = stored(boilerplate(lines, least_sites), "boilerplate")
     hits = stored(
         lines.select("id", "line").join(found, "line").where("id > first_id")
-        .groupBy(F.col("id").alias("_cleaned")).agg(F.collect_set("line").alias("_lines")), "boilerplate-hits",
+        .groupBy(F.col("id").alias("cleaned")).agg(F.collect_set("line").alias("removed")), "boilerplate-hits",
     )
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", _key(line))), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(left)
-    joined = docs.join(hits.hint("merge"), docs[id_col] == hits["_cleaned"], "left").withColumn(text_col, text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length(text_col)))
-    return joined.select(*docs.columns)
+    # a document travels as one column, so that none of its own can clash
+    doc = F.col("doc")
+    joined = docs.select(F.struct("*").alias("doc")).join(hits.hint("merge"), doc[id_col] == F.col("cleaned"), "left")
+    left = F.array_join(F.filter(F.split(doc[text_col], "\n"), lambda line: ~F.array_contains("removed", _key(line))), "\n")
+    columns = {c: doc[c] for c in docs.columns}
+    changed = {text_col: left} | ({"n_chars": F.length(left)} if "n_chars" in columns else {})
+    for name, value in changed.items():
+        columns[name] = F.when(F.col("removed").isNull(), doc[name]).otherwise(value)
+    return joined.select(*(value.alias(name) for name, value in columns.items()))

@@ -46,6 +46,7 @@ def domain_chances(texts: DataFrame, labelled: DataFrame) -> dict[str, Column]:
 
     ``labelled`` has ``doc_id`` and ``domain``. All labelled documents are
     counted; only the counts, at most BINS per measure and domain, are fetched.
+    Without a labelled document there is no domain and no column.
     """
     known = labelled.where("domain IS NOT NULL").select(F.col("doc_id").alias("labelled"), F.col("domain").cast("string").alias("domain"))
     each = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("bin")) for m in MEASURES))).alias("m")
@@ -53,7 +54,7 @@ def domain_chances(texts: DataFrame, labelled: DataFrame) -> dict[str, Column]:
     seen = {(r["domain"], r["measure"], r["bin"]): r["count"] for r in counts}
     totals = {d: sum(n for (e, m, _), n in seen.items() if e == d and m == MEASURES[0]) for d, _, _ in seen}
     if not totals:
-        raise ValueError("no labelled document has a domain")
+        return {}
     weights = {}
     for domain, total in sorted(totals.items()):
         parts = [F.lit(math.log(total))]
@@ -98,8 +99,12 @@ def fit_rates(cells: DataFrame, domains: list[str], shares: Mapping[str, float],
 
 
 def _rates(texts: DataFrame, labelled: DataFrame, shares: Mapping[str, float], least: float) -> DataFrame:
-    """Chances and rate for each combination of measures, at most BINS ** 3 rows."""
+    """Chances and rate for each combination of measures, at most BINS ** 3
+    rows. Without domains there is nothing to mix, and every rate is 1."""
     chances = domain_chances(texts, labelled)
+    if not chances:
+        alike = texts.select(F.struct(*MEASURES).alias("_of")).distinct()
+        return stored(alike.select("_of", F.create_map().cast("map<string,double>").alias("_chances"), F.lit(1.0).alias("_rate")), "rates")
     cells = texts.groupBy(*MEASURES).agg(F.sum("tokens").alias("tokens")).withColumn("chances", F.array(*chances.values()))
     cells = stored(cells, "cells")
     rate, _ = fit_rates(cells, list(chances), shares, least)
@@ -114,7 +119,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, fl
     ``shares`` gives the target share of tokens by domain; a domain without
     one gets none. Null and empty texts have 0 tokens and the rate of texts
     with the same measures. Rows that repeat an id are mixed like any other.
-    Other columns are ignored; an empty table gives an empty result.
+    Without any labelled document all rates are 1. Other columns are ignored;
+    an empty table gives an empty result.
     """
     texts = stored(docs.select(F.col("doc_id").alias("id"), *(c.alias(m) for m, c in measures().items())), "measured")
     if texts.isEmpty():
@@ -133,8 +139,9 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, flo
     if texts.isEmpty():
         return docs
     rates = _rates(texts, labelled, shares, least)
+    # a document travels as one column, so that none of its own can clash
     own = F.struct(*(c.alias(m) for m, c in measures().items() if m in MEASURES))
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
+    rows = docs.select(F.struct("*").alias("doc"), own.alias("own")).join(F.broadcast(rates), F.col("own") == F.col("_of"))
+    chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 20)) / float(1 << 20)
     copies = F.floor(F.col("_rate") + chance).cast("int")
-    rows = docs.withColumn("_own", own).join(F.broadcast(rates), F.col("_own") == F.col("_of"))
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(1), copies)).alias("copy")).select("doc.*")

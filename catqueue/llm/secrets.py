@@ -70,10 +70,14 @@ def _looks_random(string: str, tokens: Callable[[str], list[int]]) -> bool:
 
 def random_spans(text: str, known: list[Span], tokens: Callable[[str], list[int]]) -> list[Span]:
     """Strings outside the known spans that take many tokens for their length."""
-    found = []
+    found, at, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        start, end, string = m.start(), m.end(), m[0]
-        if not any(start < k[2] and k[0] < end for k in known) and _looks_random(string, tokens):
+        start, end = m.start(), m.end()
+        # known spans are sorted by their start: of those that begin before this string ends, one reaches into it or none
+        while at < len(known) and known[at][0] < end:
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= start and _looks_random(m[0], tokens):
             found.append((start, 3, end))
     return found
 

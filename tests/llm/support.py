@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Names that operators might use for their own columns.
-CLASHING = ("id", "line", "component", "rate", "node", "_own", "_copy", "blocks", "label", "score", "vector")
+CLASHING = (
+    "id", "line", "component", "rate", "node", "_own", "_copy", "blocks", "label", "score", "vector", "toxic", "labelled", "_lines", "_cleaned",
+    "cleaned", "removed", "first_id", "_rate", "_of", "_chances", "_dropped", "doc", "own", "copy", "tokens", "marks", "domain", "member", "_slot",
+)
 
 ODD_TEXTS = [None, "", " \n\t", "one", "ONE", "one", "x" * 60_000, "long word list " * 4000, "naïve 日本語 \U0001F600 \x00 end", "a\nb\na\nb"]
 
