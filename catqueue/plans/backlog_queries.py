@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catqueue.functions.dates import days_until
-from catqueue.operators import graph, holdings, local_fields, routing, summary
+from catqueue.operators import graph, holdings, local_copy, local_fields, routing, summary
 from catqueue.plans import treemap
 from catqueue.plans.inputs import AS_OF, Inputs
 from catqueue.sources import sinks
@@ -139,6 +139,11 @@ def bound_with_items(spark: SparkSession, base: str) -> DataFrame:
     return items.join(records, "mfhd_id").select("item_id", "mfhd_id", "bibs", (F.col("statuses") * F.col("each")).alias("rows"), "min_bib_id")
 
 
+def local_copy_match(spark: SparkSession, base: str) -> DataFrame:
+    """Backlog bibs that the library has already cataloged under some bib."""
+    return local_copy.local_copies(Inputs(spark, base).cat)
+
+
 def bound_with_groups(spark: SparkSession, base: str) -> DataFrame:
     """Bound-with clusters: connected bibs and holdings records."""
     return graph.bound_with_groups(Inputs(spark, base).cat.bib_mfhd)
@@ -245,3 +250,28 @@ SELECT item_id, bib_id, any_value(language), any_value(location_id), any_value(b
             WHEN NOT bool_or(t3) THEN 'format' WHEN NOT bool_or(t4) THEN 'isbn' ELSE 'order' END AS reason
 FROM tested GROUP BY item_id, bib_id
 """
+
+LOCAL_COPY_MATCH_SQL = """
+WITH bare AS (SELECT bib_id, upper(replace(replace(regexp_extract(isbn, '^[^\\s]+'), '-', ''), ':', '')) AS b FROM bib_text),
+num AS (
+  SELECT bib_id, CASE WHEN regexp_full_match(b, '978[0-9]{10}') THEN b[4:12] WHEN regexp_full_match(b, '[0-9]{9}[0-9X]') THEN b[1:9]
+                      WHEN regexp_full_match(b, '[0-9]{13}') THEN b[1:12] END AS number FROM bare
+),
+own AS (
+  SELECT t.bib_id, arg_min(m.normalized_call_no, m.mfhd_id) AS call_number
+  FROM mfhd_master m JOIN bib_mfhd l USING (mfhd_id) JOIN bib_text t USING (bib_id) WHERE m.normalized_call_no <> '' GROUP BY t.bib_id
+),
+marked AS (SELECT bib_id FROM bib_field WHERE tag = '902' AND code = 'a' GROUP BY bib_id HAVING arg_min(value, seq) <> ''),
+waiting AS (
+  SELECT t.bib_id, count(DISTINCT s.item_id) AS items
+  FROM item_status s JOIN item i USING (item_id) JOIN mfhd_master m USING (mfhd_id) JOIN bib_mfhd l USING (mfhd_id) JOIN bib_text t USING (bib_id)
+  WHERE s.item_status = 22 AND coalesce(m.normalized_call_no, '') = '' AND t.bib_id NOT IN (SELECT bib_id FROM marked) GROUP BY t.bib_id
+),
+pairs AS (
+  SELECT w.bib_id, w.items, o.bib_id AS other, o.call_number
+  FROM waiting w JOIN num n ON n.bib_id = w.bib_id JOIN num k ON k.bib_id = w.bib_id OR k.number = n.number JOIN own o ON o.bib_id = k.bib_id
+)
+SELECT bib_id, any_value(items) AS items, count(DISTINCT other) AS cataloged_bibs,
+       arg_min(other, (other <> bib_id, other)) AS match_bib_id, arg_min(call_number, (other <> bib_id, other)) AS call_number
+FROM pairs GROUP BY bib_id
+"""

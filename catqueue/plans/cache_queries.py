@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catqueue.operators import cache as cache_ops
+from catqueue.operators import cache as cache_ops, lifetimes
 from catqueue.operators import classify, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import responses, versions
@@ -77,6 +77,11 @@ def cache_upsert(spark: SparkSession, base: str) -> DataFrame:
     return store.read()
 
 
+def cache_lifetime_replay(spark: SparkSession, base: str) -> DataFrame:
+    """What several cache lifetimes would have spared and hidden in earlier years."""
+    return lifetimes.replay_lifetimes(Inputs(spark, base).verdict_log)
+
+
 def stale_cache_report(spark: SparkSession, base: str) -> DataFrame:
     """Cache rows by rule, freshness and future dating at the run date."""
     return cache_ops.cache_report(Inputs(spark, base).cache, AS_OF, MAX_AGE)
