@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catqueue.operators import cache as cache_ops, lifetimes
-from catqueue.operators import classify, likelihood, ordering, routing
+from catqueue.operators import cache as cache_ops
+from catqueue.operators import classify, lifetimes, likelihood, ordering, routing
 from catqueue.plans.inputs import AS_OF, MAX_AGE, Inputs
 from catqueue.sources import responses, versions
 from catqueue.plans.sql_common import CANDIDATES_CTE, with_ctes
