@@ -1,4 +1,4 @@
-"""Physical plans: no cross joins, no Python evaluation, pushed-down scans.
+"""Physical plans: no cross joins, no Python but the XML reader, pushed-down scans.
 
 Queries are planned (not run) over the smallest data folder and their
 physical plans inspected.
@@ -41,8 +41,16 @@ LAZY = [
     tq.trend_scale, tq.trend_latest,
 ]
 
-FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
+#: Queries whose own plan reads response bodies; the others may not evaluate any Python.
+PARSING = {
+    lq.response_outcome, lq.marc_parse, lq.marc_fixed_fields, lq.call_number_list,
+    lq.call_number_flags, lq.subject_flags, lq.cataloging_language, lq.pcc_flag, lq.lc_copy_flag,
+    lq.member_standard, lq.member_dvd, lq.member_recap, lq.lookup_id_status, lq.lookup_demand_by_day,
+}
+
+FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
+PARSE = "ArrowEvalPython"
 
 
 def physical_plan(df) -> str:
@@ -54,6 +62,7 @@ def test_plan_has_no_cross_join_or_python(spark, query):
     plan = physical_plan(query(spark, data_dir("sf0.001")))
     for bad in FORBIDDEN:
         assert bad not in plan, f"{query.__name__}: {bad}"
+    assert plan.count(PARSE) == (query in PARSING)
 
 
 def test_backlog_scan_prunes_columns_and_pushes_status(spark):
@@ -73,17 +82,17 @@ def test_candidates_are_planned_once_for_all_profiles(spark):
 @pytest.mark.parametrize("query", [lq.marc_parse, lq.response_outcome, lq.pcc_flag], ids=lambda q: q.__name__)
 def test_each_body_is_parsed_once(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_xml(") == 1
+    assert plan.count(PARSE) == 1
 
 
 @pytest.mark.parametrize("query", [lq.copy_verdict, pq.picklist_policy], ids=lambda q: q.__name__)
 def test_classification_parses_each_body_once_and_reads_the_stored_facts(spark, query, monkeypatch):
     plans = []
     monkeypatch.setattr(classify, "stored", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df, name))
-    assert "from_xml(" not in query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    assert [plan.count("from_xml(") for plan in plans] == [1]
+    assert PARSE not in query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(PARSE) for plan in plans] == [1]
 
 
 def test_quarantine_parses_each_body_once(spark):
     df = resp.quarantine(resp.read_responses(spark, f"{data_dir('sf0.001')}/lookup_response.parquet"))
-    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
+    assert df._jdf.queryExecution().optimizedPlan().toString().count(PARSE) == 1
