@@ -11,8 +11,12 @@
 4. Within a family the full sets are compared and only true links are kept.
    Links make components, and the least document id of each one stays.
 
-Large buckets and families are cut into blocks, and each pair of blocks is
-its own unit of work. Tasks return one edge for each document they connect,
+Large buckets are cut into blocks, and each pair of blocks is its own unit of
+work. A large family is cut into blocks as well, but what is connected is not
+compared again: first each block by itself, then one document for each part
+found so far, until that connects little more. Only the documents outside a
+family's largest part then meet all others. A million copies of a text thus
+travel about once each. Tasks return one edge for each document they connect,
 never all pairs. At the threshold a pair is missed by all bands with a chance
 below one in a million, and less above it.
 """
@@ -24,7 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catqueue.llm.prefilter import possible_matches
@@ -159,34 +163,107 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _links(rows: DataFrame, classes: DataFrame, families: DataFrame, percent: int, width: int) -> DataFrame:
-    """Edges between classes whose full sets are similar enough."""
-    members = stored(families.join(classes.select("id", "n_shingles"), F.col("node") == F.col("id")).drop("node"), "members")
-    sizes = stored(
-        members.groupBy(F.col("component").alias("family"))
-        .agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks")), "family-sizes",
+    """Edges that connect the classes whose full sets are similar enough."""
+    members = stored(
+        families.join(classes.select("id", "n_shingles"), F.col("node") == F.col("id"))
+        .select(F.col("id").alias("member"), F.col("component").alias("family"), "n_shingles"), "members",
     )
-    members = stored(members.join(sizes, F.col("component") == F.col("family")).select(F.col("id").alias("member"), "family", "blocks"), "members")
-    # texts are large: only possible members are shuffled, and in the same way at every size
+    members = _dealt(members)
+    links = stored(_compared(_texts(rows, members), percent, width), "family-links")
+    large = members.where("blocks > 1").select("member", "family", "n_shingles")
+    if large.isEmpty():
+        return links
+    texts = stored(_texts(rows, large).select("id", "text"), "large-families")
+    before = large.count()
+    while True:
+        parts = _open_parts(large, links)
+        heads = parts.where("member = part").drop("part").distinct()
+        now = heads.count()
+        if not now:
+            return links
+        if 2 * now > before:
+            return links.union(_compared(_texts(texts, _against_others(parts)), percent, width))
+        before = now
+        links = stored(links.union(_compared(_texts(texts, _dealt(heads)), percent, width)), "family-links")
+
+
+def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of ``members``. Texts are large: only possible members are
+    shuffled, and in the same way at every size."""
     texts = possible_matches(rows, [F.col("id")], members.select("member"))
-    texts = texts.join(members.hint("merge"), F.col("id") == F.col("member")).drop("member")
+    return texts.join(members.hint("merge"), F.col("id") == F.col("member")).drop("member")
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(F.sum(shingles) / FAMILY_BLOCK)
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal each family out to as many blocks as it needs, a member to one of them."""
+    sizes = stored(members.groupBy(F.col("family").alias("of")).agg(_blocks(F.col("n_shingles")).alias("blocks")), "family-sizes")
+    own = F.pmod(F.xxhash64("member", F.lit(1)), F.col("blocks"))
+    return stored(
+        members.join(sizes, F.col("family") == F.col("of")).drop("of")
+        .withColumns({"block_a": own, "block_b": own, "asks": F.lit(True)}), "members",
+    )
+
+
+def _open_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of families that links do not connect yet, with the least
+    member of the ``part`` that they are connected with."""
+    parts = stored(
+        members.join(stored(components(links), "linked"), F.col("member") == F.col("node"), "left")
+        .select("member", "family", "n_shingles", F.coalesce("component", "member").alias("part")), "parts",
+    )
+    several = parts.groupBy(F.col("family").alias("of")).agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    return stored(parts.join(stored(several.select("of"), "open-families"), F.col("family") == F.col("of")).drop("of"), "parts")
+
+
+def _against_others(parts: DataFrame) -> DataFrame:
+    """Deal members out so that all pairs of different parts meet.
+
+    Within the largest part of a family nothing is left to find. Its blocks
+    only meet those of the other parts, which also meet each other.
+    """
+    sizes = parts.groupBy("family", "part").agg(F.sum("n_shingles").alias("size"))
+    largest = stored(sizes.groupBy(F.col("family").alias("of")).agg(F.max_by("part", F.struct("size", "part")).alias("largest")), "largest-parts")
+    sides = stored(parts.join(largest, F.col("family") == F.col("of")).select("member", "family", "n_shingles", (F.col("part") != F.col("largest")).alias("asks")), "sides")
+    counts = stored(
+        sides.groupBy(F.col("family").alias("of")).agg(
+            _blocks(F.when(F.col("asks"), F.col("n_shingles"))).alias("asking"), _blocks(F.when(~F.col("asks"), F.col("n_shingles"))).alias("asked")), "side-sizes",
+    )
+    asks, asking, asked, spread = F.col("asks"), F.col("asking"), F.col("asked"), F.xxhash64("member", F.lit(1))
+    own = F.when(asks, F.pmod(spread, asking)).otherwise(asking + F.pmod(spread, asked))
+    met = F.sequence(F.lit(0).cast("long"), F.when(asks, asking + asked).otherwise(asking) - 1)
+    return stored(
+        sides.join(counts, F.col("family") == F.col("of")).withColumn("own", own)
+        .withColumn("other", F.explode(met)).where("own != other")
+        .select("member", "family", "asks", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b")), "members",
+    )
+
+
+def _compared(texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Edges between the texts that meet in a unit of their family."""
     keys = ["family", "block_a", "block_b"]
-    return by_group(_in_block_pairs(texts, "family", "blocks"), keys).mapInArrow(_confirmed(keys, percent, width), "a long, b long")
+    return by_group(texts, keys).mapInArrow(_confirmed(keys, percent, width), "a long, b long")
 
 
 def _confirmed(keys: list[str], percent: int, width: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in runs(batches, keys):
             ids, texts = table.column("id").to_numpy(), table.column("text").combine_chunks()
+            asks = np.asarray(table.column("asks"))
             found: list[tuple[int, int]] = []
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 sets = [s for c, d in slices(texts[a:b]) for s in shingle_sets(texts[a:b][c:d], width)]
-                found += [(ids[a + i], ids[a + j]) for i, j in stars(_similar(sets, percent))]
+                found += [(ids[a + i], ids[a + j]) for i, j in stars(_similar(sets, asks[a:b], percent))]
             yield _edges(found)
     return compare
 
 
-def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets have ``100 * |A & B| >= percent * |A | B|``; empty ones never do."""
+def _similar(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have ``100 * |A & B| >= percent * |A | B|``, one of them
+    being a set that ``asks``; empty ones never do."""
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     near = np.zeros((len(sets), len(sets)), dtype=bool)
     full = np.flatnonzero(sizes)
@@ -194,10 +271,10 @@ def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.cumsum(sizes) - sizes
         marked = np.zeros(len(distinct), dtype=np.int32)
-        for i in full:
+        for i in full[asks[full]]:
             own = codes[starts[i] : starts[i] + sizes[i]]
             marked[own] = 1
             both = np.add.reduceat(marked[codes], starts[full])
             near[i, full] = 100 * both >= percent * (sizes[i] + sizes[full] - both)
             marked[own] = 0
-    return near
+    return near | near.T

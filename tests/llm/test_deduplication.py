@@ -66,6 +66,30 @@ def test_blocks_find_the_same_near_duplicates(spark, monkeypatch):
     assert sorted(minhash.near_duplicates(docs).collect()) == whole
 
 
+def test_parts_of_a_large_family_meet(spark, monkeypatch):
+    """A chain of edits, many copies of one text, and texts alike but not near: one family of many blocks."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(60):
+        texts.append(" ".join(words + [f"end{rng.randrange(10**6)}"]))
+    for step in range(40):
+        words[step * 5] = f"E{step}"
+        texts.append(" ".join(words))
+    for _ in range(20):
+        other = list(words)
+        for at in rng.sample(range(200), 7):
+            other[at] = f"O{rng.randrange(10**6)}"
+        texts.append(" ".join(other))
+    rng.shuffle(texts)
+    sets = [_shingles(t) for t in texts]
+    expected = _components(range(len(texts)), [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)])
+    assert 1 < len(set(expected.values())) < 30
+    for block in (600, 3000):
+        monkeypatch.setattr(minhash, "FAMILY_BLOCK", block)
+        assert {r.doc_id: r.component_id for r in minhash.near_duplicates(documents(spark, texts)).collect()} == expected
+
+
 def test_one_document_of_each_near_group_stays(spark):
     docs = documents(spark, _near_copies(3))
     kept = {r.doc_id for r in minhash.near_duplicates(docs).where("kept").collect()}
