@@ -174,9 +174,9 @@ def _links(rows: DataFrame, classes: DataFrame, families: DataFrame, percent: in
     if large.isEmpty():
         return links
     texts = stored(_texts(rows, large).select("id", "text"), "large-families")
-    before = large.count()
+    parts, found, before = large.withColumn("part", F.col("member")), links, large.count()
     while True:
-        parts = _open_parts(large, links)
+        parts = _open_parts(parts, found)
         heads = parts.where("member = part").drop("part").distinct()
         now = heads.count()
         if not now:
@@ -184,7 +184,8 @@ def _links(rows: DataFrame, classes: DataFrame, families: DataFrame, percent: in
         if 2 * now > before:
             return links.union(_compared(_texts(texts, _against_others(parts)), percent, width))
         before = now
-        links = stored(links.union(_compared(_texts(texts, _dealt(heads)), percent, width)), "family-links")
+        found = stored(_compared(_texts(texts, _dealt(heads)), percent, width), "family-links")
+        links = links.union(found)
 
 
 def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -208,15 +209,17 @@ def _dealt(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_parts(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of families that links do not connect yet, with the least
-    member of the ``part`` that they are connected with."""
+def _open_parts(parts: DataFrame, found: DataFrame) -> DataFrame:
+    """``parts`` joined by the links just ``found`` between their least members,
+    less those of families that are one part by now."""
+    # edges lead to the least document of a star, so parts only move to lesser ones
+    least = stored(found.where("a < b").groupBy("b").agg(F.min("a").alias("a")), "least")
     parts = stored(
-        members.join(stored(components(links), "linked"), F.col("member") == F.col("node"), "left")
-        .select("member", "family", "n_shingles", F.coalesce("component", "member").alias("part")), "parts",
+        parts.join(least, F.col("part") == F.col("b"), "left")
+        .select("member", "family", "n_shingles", F.coalesce("a", "part").alias("part")), "parts",
     )
     several = parts.groupBy(F.col("family").alias("of")).agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    return stored(parts.join(stored(several.select("of"), "open-families"), F.col("family") == F.col("of")).drop("of"), "parts")
+    return parts.join(stored(several.select("of"), "open-families"), F.col("family") == F.col("of")).drop("of")
 
 
 def _against_others(parts: DataFrame) -> DataFrame:
@@ -245,7 +248,7 @@ def _against_others(parts: DataFrame) -> DataFrame:
 def _compared(texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Edges between the texts that meet in a unit of their family."""
     keys = ["family", "block_a", "block_b"]
-    return by_group(texts, keys).mapInArrow(_confirmed(keys, percent, width), "a long, b long")
+    return by_group(texts, keys, "id").mapInArrow(_confirmed(keys, percent, width), "a long, b long")
 
 
 def _confirmed(keys: list[str], percent: int, width: int):

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def by_group(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Deal rows out so that each task holds whole groups, one after the other."""
-    return df.repartition(*keys).sortWithinPartitions(*keys)
+def by_group(df: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """Deal rows out so that each task holds whole groups, one after the other, each in ``order``."""
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
