@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by product quantization.
 
-A coarse k-means, fitted on a bounded sample, gives inverted lists. Each
-vector is filed in the list of its nearest centre, with its residual from
+A coarse k-means, fitted on a bounded sample, gives inverted lists, as many as
+the square root of the number of vectors. Each vector is filed in the list of its nearest centre, with its residual from
 there coded in ``PARTS`` parts of a few dimensions. As a query, a vector
 visits the ``PROBES`` lists nearest to it. Within a list, distances come from
 tables looked up by code (the query is exact, the filed vector is coded), and
@@ -14,6 +14,7 @@ what they linked, never all pairs. Equal vectors are one until the end.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,23 +27,28 @@ from catqueue.operators.graph import components
 from catqueue.workspace import stored
 
 SAMPLE = 40_000      # vectors that centres and codes are fitted on, at most
-LIST_SIZE = 200      # vectors aimed at for each list, up to MOST_LISTS lists
-MOST_LISTS = 1024
+DISTANCES = 1 << 22  # distances to centres held at once
 PROBES = 12
 PARTS, CODES = 16, 64
 BLOCK = 2048         # rows of a list compared at once
 SLACK = 3.0          # deviations of a coded distance that a candidate may be off
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(1) - 2 * points @ centres.T, axis=1)
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """The ``count`` nearest centres of each point, nearest first."""
+    norms, step = (centres**2).sum(1), max(1, DISTANCES // len(centres))
+    found = []
+    for at in range(0, max(len(points), 1), step):
+        distances = norms - 2 * points[at : at + step] @ centres.T
+        found.append(np.argmin(distances, axis=1)[:, None] if count == 1 else np.argsort(distances, axis=1, kind="stable")[:, :count])
+    return np.concatenate(found)
 
 
 def _centres(points: np.ndarray, number: int, rounds: int = 8) -> np.ndarray:
     """K-means with a start spread over the points; unused centres stay put."""
     centres = points[np.linspace(0, len(points) - 1, number).astype(int)].copy()
     for _ in range(rounds):
-        own = _nearest(points, centres)
+        own = _nearest(points, centres)[:, 0]
         sizes = np.bincount(own, minlength=number)
         order = np.argsort(own, kind="stable")
         used = np.flatnonzero(sizes)
@@ -55,9 +61,9 @@ class Index:
 
     def __init__(self, sample: np.ndarray, lists: int):
         self.centres = _centres(sample, min(lists, len(sample)))
-        rest = self._parts(sample - self.centres[_nearest(sample, self.centres)])
+        rest = self._parts(sample - self.centres[_nearest(sample, self.centres)[:, 0]])
         self.codebooks = [_centres(rest[:, p], min(CODES, len(sample))) for p in range(rest.shape[1])]
-        coded = np.stack([book[_nearest(rest[:, p], book)] for p, book in enumerate(self.codebooks)], axis=1)
+        coded = np.stack([book[_nearest(rest[:, p], book)[:, 0]] for p, book in enumerate(self.codebooks)], axis=1)
         #: How far a coded vector is off in one direction, as a standard deviation.
         self.error = float(np.sqrt(((rest - coded) ** 2).sum((1, 2)).mean() / sample.shape[1]))
 
@@ -69,12 +75,11 @@ class Index:
 
     def probes(self, points: np.ndarray) -> np.ndarray:
         """The nearest lists of each point, nearest first."""
-        distances = (self.centres**2).sum(1) - 2 * points @ self.centres.T
-        return np.argsort(distances, axis=1, kind="stable")[:, :PROBES]
+        return _nearest(points, self.centres, PROBES)
 
     def codes(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
         rest = self._parts(points - self.centres[own])
-        return np.stack([_nearest(rest[:, p], book) for p, book in enumerate(self.codebooks)], axis=1).astype(np.uint8)
+        return np.stack([_nearest(rest[:, p], book)[:, 0] for p, book in enumerate(self.codebooks)], axis=1).astype(np.uint8)
 
     def cosines(self, queries: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Estimated cosines of queries with the coded vectors of list ``at``."""
@@ -113,7 +118,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
         rows.where(F.size("vector") == dims).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     number = alike.count()
     sample = alike.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    index = Index(_unit(sample, dims), min(MOST_LISTS, -(-number // LIST_SIZE)))
+    index = Index(_unit(sample, dims), math.isqrt(number) + 1)
     found = stored(_search(alike, index, dims, least), "vector-links")
     linked = components(found.where("other IS NOT NULL").select("id", "other"))
     counts = found.groupBy(F.col("id").alias("counted")).agg(F.sum("links").alias("links"))
@@ -142,7 +147,7 @@ def _search(alike: DataFrame, index: Index, dims: int, least: float) -> DataFram
     filed = stored(alike.mapInArrow(file, "vector array<double>, id long, copies long, probes array<int>, codes binary"), "filed-vectors")
     sizes = filed.groupBy(F.col("probes")[0].alias("size_of")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     visits = filed.withColumn("list", F.explode("probes"))
-    # lists are at most MOST_LISTS; a visitor is compared with every block of a list's own vectors
+    # there are at most SAMPLE lists; a visitor is compared with every block of a list's own vectors
     visits = visits.join(F.broadcast(stored(sizes, "list-sizes")), F.col("list") == F.col("size_of"))
     visitors = stored(visits.groupBy(F.col("list").alias("visited")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("visitor_blocks")), "visitor-sizes")
     visits = visits.join(F.broadcast(visitors), F.col("list") == F.col("visited"))
