@@ -4,7 +4,9 @@ The new words of a batch are laid end to end and indexed by a suffix array.
 A binary search finds the range of suffixes that begin with each vocabulary
 piece, which gives every match at once. The matches are edges of a lattice;
 sorted by where they end within their word, they are relaxed step by step for
-all words together. Words repeat, so their pieces are remembered.
+all words together. Words repeat, so their pieces are remembered. An encoder
+lives as long as its process, so what it remembers has a fixed limit, and new
+words are indexed a few at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from catqueue.llm.shingles import mixed, slices
 
 REMEMBERED = 300_000
 WIDEST = 16  # characters of a suffix that are sorted; no longer piece is searched
+LEARNED_BYTES = 1 << 16  # new words that are indexed at once
 _ANSWERS = 1 << 21
 
 
@@ -63,7 +66,8 @@ class Encoder:
         if len(self.index) > REMEMBERED:
             self._forget()
         new = list(dict.fromkeys(u for own in units for u in own if u not in self.index))
-        self._learn(new)
+        for a, b in slices(pa.array(new, pa.string()), LEARNED_BYTES):
+            self._learn(new[a:b])
         rows = np.fromiter((self.index[u] for own in units for u in own), dtype=np.int64)
         sizes = self.ends[rows + 1] - self.ends[rows]
         after = np.concatenate(([0], np.cumsum(sizes)))
@@ -137,13 +141,13 @@ class Encoder:
         return start, start + np.repeat(self.lengths, found), np.repeat(self.searched, found)
 
     def _follows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``Pieces.follows`` for many pairs, through a table of earlier answers."""
+        """``Pieces.stands`` for many pairs, through a table of earlier answers."""
         pairs = left << 32 | right
         slots = (mixed(pairs.view(np.uint64)) % np.uint64(_ANSWERS)).astype(np.int64)
         result, unknown = self.answer[slots], np.flatnonzero(self.asked[slots] != pairs)
         if len(unknown):
             distinct, first, back = np.unique(pairs[unknown], return_index=True, return_inverse=True)
-            answers = np.array([self.vocabulary.follows(p >> 32, p & 0xFFFFFFFF) for p in distinct.tolist()])
+            answers = np.array([self.vocabulary.stands(p >> 32, p & 0xFFFFFFFF) for p in distinct.tolist()])
             where = slots[unknown][first]
             self.asked[where], self.answer[where] = distinct, answers
             result[unknown] = answers[back]

@@ -254,11 +254,12 @@ def _compared(texts: DataFrame, percent: int, width: int) -> DataFrame:
 def _confirmed(keys: list[str], percent: int, width: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in runs(batches, keys):
-            ids, texts = table.column("id").to_numpy(), table.column("text").combine_chunks()
+            ids, texts = table.column("id").to_numpy(), table.column("text")
             asks = np.asarray(table.column("asks"))
             found: list[tuple[int, int]] = []
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                sets = [s for c, d in slices(texts[a:b]) for s in shingle_sets(texts[a:b][c:d], width)]
+                own = texts[a:b].combine_chunks()
+                sets = [s for c, d in slices(own) for s in shingle_sets(own[c:d], width)]
                 found += [(ids[a + i], ids[a + j]) for i, j in stars(_similar(sets, asks[a:b], percent))]
             yield _edges(found)
     return compare

@@ -86,14 +86,18 @@ class Pieces:
                 scores[at] = score(parts[at] + parts[at + 1], NEVER)
         return [i for p in parts for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
 
-    def follows(self, left: int, right: int) -> bool:
+    def stands(self, left: int, right: int) -> bool:
         """Whether merging the two pieces' text gives these two pieces again."""
+        return self.merged(self.texts[left] + self.texts[right]) == [left, right]
+
+    def follows(self, left: int, right: int) -> bool:
+        """``stands``, with the answers remembered."""
         pair = left << 32 | right
         known = self._pairs.get(pair)
         if known is None:
             if len(self._pairs) > 2_000_000:
                 self._pairs.clear()
-            known = self._pairs[pair] = self.merged(self.texts[left] + self.texts[right]) == [left, right]
+            known = self._pairs[pair] = self.stands(left, right)
         return known
 
     @functools.cached_property

@@ -45,13 +45,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about SLICE_BYTES of text, or one long text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes of text, or one long text."""
     ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), dtype=np.int64))
     at = 0
     while at < len(texts):
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield at, to
         at = to
 

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -246,17 +247,18 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
 
 
 def _counted(grammar: Grammar):
-    @F.pandas_udf("array<double>")
-    def count(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: grammar.patterns(text))
+    @F.arrow_udf("array<double>")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([grammar.patterns(text.as_py()) for text in texts], pa.list_(pa.float64()))
     return count
 
 
 def toxicity(grammar: Grammar, text: Column | str = "text") -> Column:
     """The grammar's score of a text column; null and empty texts get that of no pattern."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(grammar.score).astype(float)
+    # one text at a time becomes a Python string, not a whole batch
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([grammar.score(text.as_py()) for text in texts], pa.float64())
     return score(text)
 
 

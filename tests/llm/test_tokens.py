@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -59,3 +60,14 @@ def test_a_forgetful_encoder_and_counter_stay_right(monkeypatch, library):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert encoding.encode_documents(docs).count() == counting.count_tokens(docs).count() == 0
+
+
+def test_new_words_take_little_memory(library):
+    text = " ".join(f"w{i * 7919:x}" for i in range(60_000))
+    encoder = encoding.Encoder(pieces(default_model()))
+    tracemalloc.start()
+    ids, _ = encoder.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == library.encode(text)
+    assert peak < 120 * len(text)
